@@ -50,20 +50,27 @@ def assign_sequence(df: DataFrame, order_by: list[Column], out: str, start: int
 
 
 def running_position(df: DataFrame, order_by: list[Column], value: str, position: str,
-                     running: str, partitions: int | None = None) -> DataFrame:
-    """Add a 1-based global ``position`` and the running sum of ``value`` up to it."""
+                     running: str, total: str | None = None,
+                     partitions: int | None = None) -> DataFrame:
+    """Add a 1-based global ``position`` and the running sum of ``value`` up to it.
+
+    ``total`` optionally adds the sum of ``value`` over all rows.
+    """
     ranged = _ranged(df, order_by, partitions)
     totals = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"),
                                         F.sum(value).alias("_s"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_pid",
                             F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off_n"),
-                            F.coalesce(F.sum("_s").over(before), F.lit(0)).alias("_off_s"))
+                            F.coalesce(F.sum("_s").over(before), F.lit(0)).alias("_off_s"),
+                            F.sum("_s").over(Window.partitionBy()).alias("_all"))
     local = Window.partitionBy("_pid").orderBy("_local").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     with_local = ranged.withColumn("_run", F.sum(value).over(local))
     joined = with_local.join(F.broadcast(offsets), "_pid")
-    return (joined
-            .withColumn(position, (F.col("_off_n") + F.col("_local") + F.lit(1)).cast("long"))
-            .withColumn(running, F.col("_off_s") + F.col("_run"))
-            .drop("_pid", "_local", "_off_n", "_off_s", "_run"))
+    result = (joined
+              .withColumn(position, (F.col("_off_n") + F.col("_local") + F.lit(1)).cast("long"))
+              .withColumn(running, F.col("_off_s") + F.col("_run")))
+    if total:
+        result = result.withColumn(total, F.col("_all"))
+    return result.drop("_pid", "_local", "_off_n", "_off_s", "_run", "_all")

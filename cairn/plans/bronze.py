@@ -72,8 +72,12 @@ def text_rule(c: Column, rule: str) -> Column:
     raise ValueError(f"not a text rule: {rule}")
 
 
-def bronze_table(feed: str, df: DataFrame, label: str | None = None) -> DataFrame:
-    """Apply a feed's bronze rules in one projection (no shuffle)."""
+def bronze_table(feed: str, df: DataFrame, label: str | None = None,
+                 keep: tuple[str, ...] = ()) -> DataFrame:
+    """Apply a feed's bronze rules in one projection (no shuffle).
+
+    ``keep`` names extra input columns passed through unchanged.
+    """
     label = label or BRONZE_JOBS[feed]
     cols = []
     for name, rule in BRONZE_RULES[feed]:
@@ -87,7 +91,7 @@ def bronze_table(feed: str, df: DataFrame, label: str | None = None) -> DataFram
             cols.append(parse_text_date(c, rule[5:], where).alias(name))
         else:
             cols.append(text_or_fail(text_rule(c, rule), where).alias(name))
-    return df.select(*cols)
+    return df.select(*cols, *keep)
 
 
 def bronze_crm_customers(feed: DataFrame) -> DataFrame:

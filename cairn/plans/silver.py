@@ -60,10 +60,12 @@ def silver_customers(bronze: DataFrame, load_ts=None) -> DataFrame:
 
 # Order of the versions of one product when validity is rebuilt: start date
 # (NULL first), version id, then the remaining source columns.
+PRODUCT_ORDER_COLUMNS = ("prd_start_date", "prd_id", "prd_key", "prd_nm", "prd_cost", "prd_line",
+                         "prd_end_date")
+
+
 def product_version_order() -> list[Column]:
-    return [F.col(c).asc_nulls_first() for c in
-            ("prd_start_date", "prd_id", "prd_key", "prd_nm", "prd_cost", "prd_line",
-             "prd_end_date")]
+    return [F.col(c).asc_nulls_first() for c in PRODUCT_ORDER_COLUMNS]
 
 
 def silver_products(bronze: DataFrame, load_ts=None, keep_source_key: bool = False) -> DataFrame:
@@ -72,7 +74,8 @@ def silver_products(bronze: DataFrame, load_ts=None, keep_source_key: bool = Fal
     The end date of a version is the day before the next version of the same
     source key (compared ignoring case) starts; the source end date is
     discarded.  ``keep_source_key`` also returns ``source_key``, the folded
-    full key the versions are grouped by.
+    full key the versions are grouped by, and the bronze ordering columns
+    prefixed ``_o_``.
     """
     rebuilt = rebuild_validity(bronze, fold(F.col("prd_key")), product_version_order(),
                                "prd_start_date", "_end")
@@ -87,6 +90,7 @@ def silver_products(bronze: DataFrame, load_ts=None, keep_source_key: bool = Fal
     ]
     if keep_source_key:
         cols.append(fold(F.col("prd_key")).alias("source_key"))
+        cols += [F.col(c).alias(f"_o_{c}") for c in PRODUCT_ORDER_COLUMNS]
     return rebuilt.select(*cols)
 
 

@@ -45,19 +45,26 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._cached: list[dict] | None = None
 
     # -- log -------------------------------------------------------------
     @property
     def log_dir(self) -> str:
         return f"{self.root}/_log"
 
-    def log(self) -> list[dict]:
-        """All log records (metadata only: one row per table write)."""
-        try:
-            rows = self.spark.read.schema(LOG_SCHEMA).json(self.log_dir).collect()
-        except AnalysisException:
-            return []
-        return [r.asDict() for r in rows]
+    def log(self, refresh: bool = False) -> list[dict]:
+        """All log records (metadata only: one row per table write).
+
+        Records are cached by this object and refreshed after its own
+        appends; pass ``refresh`` to see another writer's records.
+        """
+        if self._cached is None or refresh:
+            try:
+                rows = self.spark.read.schema(LOG_SCHEMA).json(self.log_dir).collect()
+            except AnalysisException:
+                rows = []
+            self._cached = [r.asDict() for r in rows]
+        return list(self._cached)
 
     def _append(self, records: list[dict]) -> None:
         start = max((r["seq"] for r in self.log()), default=0) + 1
@@ -65,6 +72,7 @@ class TableStore:
         rows = [dict(rec, seq=start + i, written_at=now) for i, rec in enumerate(records)]
         df = self.spark.createDataFrame(rows, LOG_SCHEMA)
         df.coalesce(1).write.mode("append").json(self.log_dir)
+        self._cached = self._cached + rows
 
     # -- writes ----------------------------------------------------------
     def stage(self, table: str, df: DataFrame, run_id: str, meta: dict | None = None) -> dict:
@@ -101,6 +109,11 @@ class TableStore:
                 latest[rec["table"]] = rec
         return latest
 
+    def history(self, table: str) -> list[dict]:
+        """Every committed entry of ``table``, oldest first."""
+        return [r for r in sorted(self.log(), key=lambda r: r["seq"])
+                if r["kind"] == "commit" and r["table"] == table]
+
     def has(self, table: str) -> bool:
         return table in self.current()
 
