@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -111,11 +112,23 @@ class _Run:
         if table not in self.entries:
             self.entries[table] = self.store.stage(table, build(), self.run_id, self.params)
 
+    def steps(self, builders: dict) -> None:
+        """Run independent steps concurrently; Spark schedules their jobs side by side."""
+        todo = {t: b for t, b in builders.items() if t not in self.entries}
+        if len(todo) <= 1:
+            for table, build in todo.items():
+                self.step(table, build)
+            return
+        with ThreadPoolExecutor(max_workers=len(todo)) as pool:
+            futures = [pool.submit(self.step, t, b) for t, b in todo.items()]
+            for future in futures:
+                future.result()
+
     def bronze(self) -> None:
         p = self.params
-        for feed, table in BRONZE_STEPS:
-            self.step(table, lambda f=feed: bronze.bronze_table(
-                f, read_feed(self.spark, p["feeds_dir"], f, p["fmt"])))
+        self.steps({table: (lambda f=feed: bronze.bronze_table(
+            f, read_feed(self.spark, p["feeds_dir"], f, p["fmt"])))
+            for feed, table in BRONZE_STEPS})
 
     def silver(self) -> None:
         p = self.params
@@ -133,16 +146,17 @@ class _Run:
             "silver_erp_categories": lambda: silver.silver_erp_categories(
                 self.read("bronze_erp_categories"), p["load_ts"]),
         }
-        for table, _ in SILVER_STEPS:
-            self.step(table, builders[table])
+        self.steps(builders)
 
     def gold(self) -> None:
-        self.step("dim_customers", lambda: gold.dim_customers(
-            self.read("silver_customers"), self.read("silver_erp_customers"),
-            self.read("silver_erp_locations")))
-        self.step("dim_products", lambda: gold.dim_products(
-            self.read("silver_products"), self.read("silver_erp_categories"),
-            category_rows=self.rows("silver_erp_categories")))
+        self.steps({
+            "dim_customers": lambda: gold.dim_customers(
+                self.read("silver_customers"), self.read("silver_erp_customers"),
+                self.read("silver_erp_locations")),
+            "dim_products": lambda: gold.dim_products(
+                self.read("silver_products"), self.read("silver_erp_categories"),
+                category_rows=self.rows("silver_erp_categories")),
+        })
         self.step("fact_sales", lambda: gold.fact_sales(
             self.read("silver_sales"), self.read("dim_products"), self.read("dim_customers"),
             product_rows=self.rows("dim_products"), customer_rows=self.rows("dim_customers")))
@@ -233,6 +247,7 @@ def ensure_warehouse(spark: SparkSession, feeds_dir: str, root: str | None = Non
     current = store.current()
     if not all(t in current and _same_params(current[t], params) for t in TABLE_ORDER):
         build_warehouse(spark, feeds_dir, root, as_of, load_ts, fmt)
+        store.log(refresh=True)
     else:
         store.publish(SQL_VIEWS)
     return store

@@ -1,7 +1,335 @@
 """Plain SQL statements of what some jobs return, for cross-checking.
 
-Each statement runs over the six feed tables registered under their own
-names and restates a job's result independently of the DataFrame code.
+Each statement runs in DuckDB over the six feed tables registered as views
+under their feed names, with the default parameters (as_of 2025-01-01,
+load time 2025-01-01 00:00:00).  The statements follow the written rules
+directly (string length tests, floating-point rounding, global row
+numbers) rather than the DataFrame code's techniques, so agreement checks
+both.
 """
 
-ALL: dict[str, str] = {}
+from __future__ import annotations
+
+LOAD_TS = "TIMESTAMP '2025-01-01 00:00:00'"
+AS_OF = "DATE '2025-01-01'"
+
+
+def _date(text: str, fmt: str, pattern: str) -> str:
+    value = f"NULLIF(trim({text}), '')"
+    return (f"CASE WHEN {value} IS NULL THEN NULL "
+            f"WHEN regexp_full_match({value}, '{pattern}') "
+            f"THEN CAST(strptime({value}, '{fmt}') AS DATE) "
+            f"ELSE error('bad date') END")
+
+
+def _customer_date(text: str) -> str:
+    return _date(text, "%d-%m-%Y", r"\d{1,2}-\d{1,2}-\d{4}")
+
+
+def _iso_date(text: str) -> str:
+    return _date(text, "%Y-%m-%d", r"\d{4}-\d{2}-\d{2}")
+
+
+def _number_date(col: str) -> str:
+    return (f"CASE WHEN {col} IS NULL OR {col} <= 0 OR length(CAST({col} AS VARCHAR)) <> 8 "
+            f"THEN NULL ELSE CAST(strptime(CAST({col} AS VARCHAR), '%Y%m%d') AS DATE) END")
+
+
+def _blank(col: str) -> str:
+    return f"NULLIF(trim({col}), '')"
+
+
+CTES = {
+    "b_customers": f"""
+        SELECT CAST(cst_id AS INTEGER) AS cst_id, {_blank('cst_key')} AS cst_key,
+               trim(cst_firstname) AS cst_firstname, trim(cst_lastname) AS cst_lastname,
+               cst_maritial_status, NULLIF(cst_gender, '') AS cst_gender,
+               {_customer_date('cst_create_date')} AS cst_create_date
+        FROM crm_cust_info""",
+    "b_products": f"""
+        SELECT CAST(prd_id AS INTEGER) AS prd_id, {_blank('prd_key')} AS prd_key,
+               {_blank('prd_nm')} AS prd_nm, CAST(prd_cost AS INTEGER) AS prd_cost,
+               {_blank('prd_line')} AS prd_line,
+               {_iso_date('prd_start_date')} AS prd_start_date,
+               {_iso_date('prd_end_date')} AS prd_end_date
+        FROM crm_prd_info""",
+    "b_sales": f"""
+        SELECT {_blank('sls_ord_num')} AS sls_ord_num, {_blank('sls_prd_key')} AS sls_prd_key,
+               CAST(sls_cust_id AS INTEGER) AS sls_cust_id,
+               CAST(sls_order_dt AS INTEGER) AS sls_order_dt,
+               CAST(sls_ship_dt AS INTEGER) AS sls_ship_dt,
+               CAST(sls_due_dt AS INTEGER) AS sls_due_dt,
+               CAST(sls_sales AS INTEGER) AS sls_sales, CAST(sls_quant AS INTEGER) AS sls_quant,
+               CAST(sls_price AS INTEGER) AS sls_price
+        FROM crm_sales_details""",
+    "b_erp": f"""
+        SELECT {_blank('cid')} AS cid, {_iso_date('bdate')} AS bdate, {_blank('gen')} AS gen
+        FROM erp_cust_az12""",
+    "b_locations": f"""
+        SELECT {_blank('cid')} AS cid, {_blank('cntry')} AS cntry FROM erp_loca101""",
+    "b_categories": f"""
+        SELECT {_blank('id')} AS id, {_blank('cat')} AS cat, {_blank('subcat')} AS subcat,
+               {_blank('maintenace')} AS maintenace
+        FROM erp_px_cat_g1v2""",
+    "s_customers": f"""
+        SELECT cst_id, cst_key, trim(cst_firstname) AS cst_firstname,
+               trim(cst_lastname) AS cst_lastname,
+               CASE upper(trim(cst_maritial_status)) WHEN 'S' THEN 'Single'
+                    WHEN 'M' THEN 'Married' ELSE 'n/a' END AS cst_maritial_status,
+               CASE upper(trim(cst_gender)) WHEN 'F' THEN 'Female' WHEN 'M' THEN 'Male'
+                    ELSE 'n/a' END AS cst_gender,
+               cst_create_date, {LOAD_TS} AS dwh_create_date
+        FROM (SELECT *, row_number() OVER (
+                  PARTITION BY cst_id
+                  ORDER BY cst_create_date DESC NULLS LAST, cst_key ASC NULLS FIRST,
+                           cst_firstname ASC NULLS FIRST, cst_lastname ASC NULLS FIRST,
+                           cst_maritial_status ASC NULLS FIRST, cst_gender ASC NULLS FIRST) AS rn
+              FROM b_customers WHERE cst_id IS NOT NULL) t
+        WHERE rn = 1""",
+    "s_products": f"""
+        SELECT prd_id, replace(substr(prd_key, 1, 5), '-', '_') AS cat_id,
+               substr(prd_key, 7) AS prd_key, trim(prd_nm) AS prd_nm,
+               CAST(coalesce(prd_cost, 0) AS INTEGER) AS prd_cost,
+               CASE upper(trim(prd_line)) WHEN 'M' THEN 'Mountain' WHEN 'R' THEN 'Road'
+                    WHEN 'S' THEN 'other sales' WHEN 'T' THEN 'touring' ELSE 'n/a' END AS prd_line,
+               prd_start_date,
+               CAST(lead(prd_start_date) OVER (
+                   PARTITION BY lower(prd_key)
+                   ORDER BY prd_start_date ASC NULLS FIRST, prd_id ASC NULLS FIRST,
+                            prd_key ASC NULLS FIRST, prd_nm ASC NULLS FIRST,
+                            prd_cost ASC NULLS FIRST, prd_line ASC NULLS FIRST,
+                            prd_end_date ASC NULLS FIRST) - 1 AS DATE) AS prd_end_date,
+               {LOAD_TS} AS dwh_create_date
+        FROM b_products""",
+    "s_sales": f"""
+        SELECT sls_ord_num, sls_prd_key, sls_cust_id,
+               {_number_date('sls_order_dt')} AS sls_order_dt,
+               {_number_date('sls_ship_dt')} AS sls_ship_dt,
+               {_number_date('sls_due_dt')} AS sls_due_dt,
+               CAST(CASE WHEN sls_price IS NULL OR sls_price <= 0
+                              OR sls_sales <> sls_quant * abs(sls_price)
+                         THEN abs(sls_price) * sls_quant ELSE sls_sales END AS INTEGER)
+                   AS sls_sales,
+               CAST(NULLIF(sls_quant, 0) AS INTEGER) AS sls_quant,
+               CAST(CASE WHEN sls_price IS NULL OR sls_price < 0
+                         THEN round(CAST(sls_sales AS DOUBLE) / NULLIF(sls_quant, 0))
+                         ELSE sls_price END AS INTEGER) AS sls_price,
+               {LOAD_TS} AS dwh_create_date
+        FROM b_sales""",
+    "s_erp": f"""
+        SELECT CASE WHEN upper(cid) LIKE 'NAS%' THEN substr(cid, 4) ELSE cid END AS cid,
+               CASE WHEN bdate > {AS_OF} THEN NULL ELSE bdate END AS bdate,
+               CASE WHEN upper(trim(gen)) IN ('F', 'FEMALE') THEN 'Female'
+                    WHEN upper(trim(gen)) IN ('M', 'MALE') THEN 'Male' ELSE 'N/A' END AS gen,
+               {LOAD_TS} AS dwh_create_date
+        FROM b_erp""",
+    "s_locations": f"""
+        SELECT replace(cid, '-', '') AS cid,
+               CASE WHEN lower(trim(cntry)) IN ('us', 'usa') THEN 'United states'
+                    WHEN lower(trim(cntry)) = 'de' THEN 'Germany'
+                    WHEN cntry IS NULL OR trim(cntry) = '' THEN 'n/a'
+                    ELSE trim(cntry) END AS cntry,
+               {LOAD_TS} AS dwh_create_date
+        FROM b_locations""",
+    "s_categories": f"""
+        SELECT id, cat, subcat, maintenace, {LOAD_TS} AS dwh_create_date FROM b_categories""",
+    "g_customers": """
+        SELECT row_number() OVER (ORDER BY customer_id NULLS FIRST, customer_number NULLS FIRST,
+                   first_name NULLS FIRST, last_name NULLS FIRST, country NULLS FIRST,
+                   marital_status NULLS FIRST, gender NULLS FIRST, birthdate NULLS FIRST,
+                   create_date NULLS FIRST) AS customer_key, *
+        FROM (SELECT c.cst_id AS customer_id, c.cst_key AS customer_number,
+                     c.cst_firstname AS first_name, c.cst_lastname AS last_name,
+                     l.cntry AS country, c.cst_maritial_status AS marital_status,
+                     CASE WHEN lower(c.cst_gender) <> 'n/a' THEN c.cst_gender
+                          ELSE coalesce(e.gen, 'n/a') END AS gender,
+                     e.bdate AS birthdate, c.cst_create_date AS create_date
+              FROM s_customers c
+              JOIN s_erp e ON lower(c.cst_key) = lower(e.cid)
+              JOIN s_locations l ON lower(e.cid) = lower(l.cid)) j""",
+    "g_products": """
+        SELECT row_number() OVER (ORDER BY product_number NULLS FIRST,
+                   product_start_date NULLS FIRST, product_id NULLS FIRST,
+                   category_id NULLS FIRST, product_name NULLS FIRST, product_line NULLS FIRST,
+                   product_cost NULLS FIRST, product_maintenance NULLS FIRST,
+                   subproduct_category NULLS FIRST) AS product_key,
+               product_id, category_id, product_number, product_name, product_line,
+               product_start_date, product_cost, product_maintenance, subproduct_category
+        FROM (SELECT p.prd_id AS product_id, p.cat_id AS category_id,
+                     p.prd_key AS product_number, p.prd_nm AS product_name,
+                     p.prd_line AS product_line, p.prd_start_date AS product_start_date,
+                     p.prd_cost AS product_cost, g.maintenace AS product_maintenance,
+                     g.subcat AS subproduct_category
+              FROM s_products p JOIN s_categories g ON lower(p.cat_id) = lower(g.id)
+              WHERE p.prd_end_date IS NULL) j""",
+    "g_fact": """
+        SELECT s.sls_ord_num, p.product_key, c.customer_key, s.sls_order_dt, s.sls_ship_dt,
+               s.sls_due_dt, s.sls_sales, s.sls_quant, s.sls_price
+        FROM s_sales s
+        JOIN g_products p ON lower(s.sls_prd_key) = lower(p.product_number)
+        JOIN g_customers c ON s.sls_cust_id = c.customer_id""",
+    "g_star": """
+        SELECT f.*, c.country, c.gender, c.marital_status, c.birthdate, c.customer_id,
+               p.product_line, p.category_id, p.subproduct_category, p.product_number,
+               p.product_name
+        FROM g_fact f JOIN g_customers c USING (customer_key)
+        JOIN g_products p USING (product_key)""",
+}
+
+# CTEs each one needs, in dependency order.
+_NEEDS = {
+    "b_customers": [], "b_products": [], "b_sales": [], "b_erp": [], "b_locations": [],
+    "b_categories": [],
+    "s_customers": ["b_customers"], "s_products": ["b_products"], "s_sales": ["b_sales"],
+    "s_erp": ["b_erp"], "s_locations": ["b_locations"], "s_categories": ["b_categories"],
+    "g_customers": ["s_customers", "s_erp", "s_locations"],
+    "g_products": ["s_products", "s_categories"],
+    "g_fact": ["s_sales", "g_products", "g_customers"],
+    "g_star": ["g_fact", "g_customers", "g_products"],
+}
+
+
+def _closure(names: list[str]) -> list[str]:
+    ordered: list[str] = []
+
+    def visit(name: str) -> None:
+        for dep in _NEEDS[name]:
+            visit(dep)
+        if name not in ordered:
+            ordered.append(name)
+
+    for name in names:
+        visit(name)
+    return ordered
+
+
+def statement(select: str, *uses: str) -> str:
+    """``select`` preceded by the CTEs it uses (and theirs)."""
+    parts = [f"{name} AS ({CTES[name]})" for name in _closure(list(uses))]
+    return "WITH " + ",\n".join(parts) + "\n" + select
+
+
+ALL: dict[str, str] = {
+    "bronze_crm_customers": statement("SELECT * FROM b_customers", "b_customers"),
+    "bronze_crm_products": statement("SELECT * FROM b_products", "b_products"),
+    "bronze_crm_sales": statement("SELECT * FROM b_sales", "b_sales"),
+    "bronze_erp_customers": statement("SELECT * FROM b_erp", "b_erp"),
+    "bronze_erp_locations": statement("SELECT * FROM b_locations", "b_locations"),
+    "bronze_erp_categories": statement("SELECT * FROM b_categories", "b_categories"),
+    "silver_customers": statement("SELECT * FROM s_customers", "s_customers"),
+    "silver_products": statement("SELECT * FROM s_products", "s_products"),
+    "silver_sales": statement("SELECT * FROM s_sales", "s_sales"),
+    "silver_erp_customers": statement("SELECT * FROM s_erp", "s_erp"),
+    "silver_erp_locations": statement("SELECT * FROM s_locations", "s_locations"),
+    "silver_erp_categories": statement("SELECT * FROM s_categories", "s_categories"),
+    "dim_customers": statement("SELECT * FROM g_customers", "g_customers"),
+    "dim_products": statement("SELECT * FROM g_products", "g_products"),
+    "fact_sales": statement("SELECT * FROM g_fact", "g_fact"),
+    "check_customer_keys": statement("""
+        SELECT cst_id, count(*) AS row_count FROM b_customers GROUP BY cst_id
+        HAVING count(*) > 1 OR cst_id IS NULL""", "b_customers"),
+    "review_latest_customers": statement("""
+        SELECT * FROM (SELECT *, row_number() OVER (
+                  PARTITION BY cst_id
+                  ORDER BY cst_create_date DESC NULLS LAST, cst_key ASC NULLS FIRST,
+                           cst_firstname ASC NULLS FIRST, cst_lastname ASC NULLS FIRST,
+                           cst_maritial_status ASC NULLS FIRST, cst_gender ASC NULLS FIRST) AS rn
+              FROM b_customers) t WHERE rn = 1""", "b_customers"),
+    "check_first_name_spaces": """
+        SELECT cst_firstname FROM crm_cust_info WHERE cst_firstname <> trim(cst_firstname)""",
+    "check_last_name_spaces": """
+        SELECT cst_lastname FROM crm_cust_info WHERE cst_lastname <> trim(cst_lastname)""",
+    "check_product_ids": statement("""
+        SELECT prd_id, count(*) AS row_count FROM b_products GROUP BY prd_id
+        HAVING count(*) > 1""", "b_products"),
+    "number_product_versions": statement("""
+        SELECT prd_id, prd_key, row_number() OVER (
+                   PARTITION BY lower(prd_key)
+                   ORDER BY prd_id NULLS FIRST, prd_key NULLS FIRST, prd_nm NULLS FIRST,
+                            prd_cost NULLS FIRST, prd_line NULLS FIRST,
+                            prd_start_date NULLS FIRST, prd_end_date NULLS FIRST) AS a
+        FROM b_products""", "b_products"),
+    "check_product_cost": statement("""
+        SELECT prd_cost, prd_id, prd_key FROM b_products
+        WHERE prd_cost < 0 OR prd_cost IS NULL""", "b_products"),
+    "check_product_dates": statement("""
+        SELECT * FROM b_products WHERE prd_end_date < prd_start_date""", "b_products"),
+    "check_erp_customer_ids": statement("""
+        SELECT min(cid) AS cid, count(*) AS row_count FROM b_erp GROUP BY lower(cid)
+        HAVING count(*) > 1""", "b_erp"),
+    "audit_gender_mapping": statement("""
+        SELECT min(gen) AS gen_raw,
+               CASE WHEN upper(min(gen)) IN ('F', 'FEMALE') THEN 'Female'
+                    WHEN upper(min(gen)) IN ('M', 'MALE') THEN 'Male' ELSE 'N/A' END AS gen_clean
+        FROM b_erp GROUP BY lower(gen)""", "b_erp"),
+    "audit_country_mapping": """
+        SELECT cntry AS cntry_raw,
+               CASE WHEN lower(trim(cntry)) IN ('us', 'usa') THEN 'United states'
+                    WHEN lower(trim(cntry)) = 'de' THEN 'Germany'
+                    WHEN cntry IS NULL OR trim(cntry) = '' THEN 'n/a'
+                    ELSE trim(cntry) END AS cntry_clean,
+               count(*) AS rows
+        FROM erp_loca101 GROUP BY 1, 2""",
+    "duplicate_sales_lines": """
+        SELECT *, count(*) AS copies FROM crm_sales_details GROUP BY ALL HAVING count(*) > 1""",
+    "check_fact_integrity": statement("""
+        SELECT s.sls_ord_num, s.sls_prd_key, s.sls_cust_id, s.sls_order_dt, s.sls_ship_dt,
+               s.sls_due_dt, s.sls_sales, s.sls_quant, s.sls_price, 'customer' AS missing_dimension
+        FROM s_sales s WHERE NOT EXISTS (
+            SELECT 1 FROM g_customers c WHERE c.customer_id = s.sls_cust_id)
+        UNION ALL
+        SELECT s.sls_ord_num, s.sls_prd_key, s.sls_cust_id, s.sls_order_dt, s.sls_ship_dt,
+               s.sls_due_dt, s.sls_sales, s.sls_quant, s.sls_price, 'product'
+        FROM s_sales s WHERE NOT EXISTS (
+            SELECT 1 FROM g_products p WHERE lower(p.product_number) = lower(s.sls_prd_key))""",
+        "s_sales", "g_customers", "g_products"),
+    "current_products": statement("""
+        SELECT prd_id, cat_id, prd_key, prd_nm, prd_start_date, prd_cost,
+               EXISTS (SELECT 1 FROM s_categories g WHERE lower(g.id) = lower(p.cat_id))
+                   AS category_found
+        FROM s_products p WHERE prd_end_date IS NULL""", "s_products", "s_categories"),
+    "revenue_by_country_product_line": statement("""
+        SELECT n.country, s.product_line, CAST(sum(sls_sales) AS BIGINT) AS revenue,
+               CAST(sum(sls_quant) AS BIGINT) AS quantity,
+               count(DISTINCT sls_ord_num) AS orders, count(*) AS lines
+        FROM g_star s
+        JOIN (SELECT lower(country) AS k, min(country) AS country FROM g_star GROUP BY 1) n
+          ON lower(s.country) = n.k
+        GROUP BY n.country, s.product_line""", "g_star"),
+    "monthly_sales": statement("""
+        SELECT CAST(date_trunc('month', sls_order_dt) AS DATE) AS order_month,
+               CAST(sum(sls_sales) AS BIGINT) AS revenue, CAST(sum(sls_quant) AS BIGINT) AS quantity,
+               count(DISTINCT sls_ord_num) AS orders, count(DISTINCT customer_key) AS customers,
+               count(*) AS lines
+        FROM g_star GROUP BY 1""", "g_star"),
+    "shipping_performance": statement("""
+        SELECT CAST(date_trunc('month', sls_order_dt) AS DATE) AS order_month, count(*) AS dated_lines,
+               avg(sls_ship_dt - sls_order_dt) AS avg_ship_days,
+               max(sls_ship_dt - sls_order_dt) AS max_ship_days,
+               count(*) FILTER (WHERE sls_due_dt IS NOT NULL AND sls_ship_dt > sls_due_dt)
+                   AS late_lines,
+               count(*) FILTER (WHERE sls_ship_dt < sls_order_dt) AS early_lines
+        FROM s_sales WHERE sls_order_dt IS NOT NULL AND sls_ship_dt IS NOT NULL
+        GROUP BY 1""", "s_sales"),
+    "customer_rfm": statement("""
+        SELECT customer_key, any_value(customer_id) AS customer_id,
+               min(sls_order_dt) AS first_order_date, max(sls_order_dt) AS last_order_date,
+               CAST(DATE '2025-01-01' - max(sls_order_dt) AS INTEGER) AS recency_days,
+               count(DISTINCT sls_ord_num) AS frequency,
+               CAST(sum(sls_sales) AS BIGINT) AS monetary,
+               CAST(sum(sls_sales) AS DOUBLE) / NULLIF(count(DISTINCT sls_ord_num), 0)
+                   AS avg_order_value
+        FROM g_star GROUP BY customer_key""", "g_star"),
+    "order_value_stats": statement("""
+        SELECT order_year, count(*) AS orders, CAST(sum(total) AS BIGINT) AS total_revenue,
+               avg(total) AS mean_order,
+               max(total) FILTER (WHERE rk = (n + 1) // 2) AS median_order,
+               max(total) FILTER (WHERE rk = (9 * n + 9) // 10) AS p90_order
+        FROM (SELECT *, row_number() OVER (PARTITION BY order_year ORDER BY total) AS rk,
+                     count(*) OVER (PARTITION BY order_year) AS n
+              FROM (SELECT sls_ord_num, CAST(sum(sls_sales) AS BIGINT) AS total,
+                           year(min(sls_order_dt)) AS order_year
+                    FROM g_star WHERE sls_ord_num IS NOT NULL GROUP BY sls_ord_num) o
+              WHERE total IS NOT NULL) r
+        GROUP BY order_year""", "g_star"),
+}

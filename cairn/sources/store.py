@@ -12,18 +12,20 @@ Layout below ``root``::
     data/<table>/<version>/   Parquet files of one write
     _log/                     JSON records, one file per record batch
 
-Log records are small (one row per table write) and are written with the
-DataFrame writer, whose job commit makes each record file appear whole.  One
-writer per store is assumed.
+Log records are small (one line per table write).  Each record file is
+written under a hidden temporary name through the Hadoop FileSystem API and
+then renamed into place, so it appears whole on any storage Spark can
+write to.  One writer per store is assumed; threads of that writer share a
+lock.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import json
+import threading
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -46,6 +48,7 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._cached: list[dict] | None = None
+        self._lock = threading.Lock()
 
     # -- log -------------------------------------------------------------
     @property
@@ -58,21 +61,52 @@ class TableStore:
         Records are cached by this object and refreshed after its own
         appends; pass ``refresh`` to see another writer's records.
         """
-        if self._cached is None or refresh:
+        with self._lock:
+            if self._cached is None or refresh:
+                self._cached = self._read_records()
+            return list(self._cached)
+
+    def _fs(self, path: str):
+        jvm = self.spark.sparkContext._jvm
+        jpath = jvm.org.apache.hadoop.fs.Path(path)
+        return jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+    def _read_records(self) -> list[dict]:
+        fs, directory = self._fs(self.log_dir)
+        if not fs.exists(directory):
+            return []
+        jvm = self.spark.sparkContext._jvm
+        records = []
+        for status in fs.listStatus(directory):
+            name = status.getPath().getName()
+            if name.startswith(".") or not name.endswith(".json"):
+                continue
+            stream = fs.open(status.getPath())
             try:
-                rows = self.spark.read.schema(LOG_SCHEMA).json(self.log_dir).collect()
-            except AnalysisException:
-                rows = []
-            self._cached = [r.asDict() for r in rows]
-        return list(self._cached)
+                text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+            finally:
+                stream.close()
+            records += [json.loads(line) for line in text.splitlines() if line.strip()]
+        return records
 
     def _append(self, records: list[dict]) -> None:
-        start = max((r["seq"] for r in self.log()), default=0) + 1
-        now = _dt.datetime.now(_dt.timezone.utc).isoformat()
-        rows = [dict(rec, seq=start + i, written_at=now) for i, rec in enumerate(records)]
-        df = self.spark.createDataFrame(rows, LOG_SCHEMA)
-        df.coalesce(1).write.mode("append").json(self.log_dir)
-        self._cached = self._cached + rows
+        self.log()
+        with self._lock:
+            start = max((r["seq"] for r in self._cached), default=0) + 1
+            now = _dt.datetime.now(_dt.timezone.utc).isoformat()
+            rows = [dict(rec, seq=start + i, written_at=now) for i, rec in enumerate(records)]
+            text = "".join(json.dumps(r, sort_keys=True) + "\n" for r in rows)
+            name = f"{start:012d}-{uuid.uuid4().hex[:8]}.json"
+            fs, final = self._fs(f"{self.log_dir}/{name}")
+            _, temporary = self._fs(f"{self.log_dir}/.{name}.tmp")
+            out = fs.create(temporary, False)
+            try:
+                out.write(bytearray(text.encode("utf-8")))
+            finally:
+                out.close()
+            if not fs.rename(temporary, final):
+                raise OSError(f"could not publish log record {final}")
+            self._cached = self._cached + rows
 
     # -- writes ----------------------------------------------------------
     def stage(self, table: str, df: DataFrame, run_id: str, meta: dict | None = None) -> dict:
