@@ -42,20 +42,20 @@ def _spelling(df: DataFrame, col: str, key: str) -> DataFrame:
 
 
 def revenue_by_country_product_line(s: DataFrame) -> DataFrame:
-    """Revenue, quantity, orders and lines by country (ignoring case) and product line."""
-    by_exact = (s.groupBy(fold(F.col("country")).alias("_c"), "country", "product_line")
-                .agg(F.sum("sls_sales").alias("revenue"), F.sum("sls_quant").alias("quantity"),
-                     F.count(F.lit(1)).alias("lines")))
-    orders = (s.groupBy(fold(F.col("country")).alias("_c"), "product_line")
-              .agg(F.countDistinct("sls_ord_num").alias("orders")))
-    named = _spelling(by_exact, "country", "_c")
-    totals = (named.groupBy("_c", "country", "product_line")
-              .agg(F.sum("revenue").alias("revenue"), F.sum("quantity").alias("quantity"),
-                   F.sum("lines").alias("lines")))
-    joined = totals.join(orders, ["_c", "product_line"], "inner")
-    return joined.select("country", "product_line", F.col("revenue").cast("long"),
-                         F.col("quantity").cast("long"), F.col("orders").cast("long"),
-                         F.col("lines").cast("long"))
+    """Revenue, quantity, orders and lines by country (ignoring case) and product line.
+
+    One aggregation over the star; the country's reported spelling (the
+    smallest among its rows) is then taken over the few aggregated rows.
+    """
+    per = (s.groupBy(fold(F.col("country")).alias("_c"), "product_line")
+           .agg(F.min("country").alias("country"),
+                _sum_or_null("sls_sales").alias("revenue"),
+                _sum_or_null("sls_quant").alias("quantity"),
+                F.countDistinct("sls_ord_num").alias("orders"),
+                F.count(F.lit(1)).alias("lines")))
+    named = _spelling(per, "country", "_c")
+    return named.select("country", "product_line", "revenue", "quantity",
+                        F.col("orders").cast("long"), F.col("lines").cast("long"))
 
 
 def monthly_sales(s: DataFrame) -> DataFrame:
@@ -239,7 +239,8 @@ def product_lifecycle(silver_products: DataFrame, silver_sales: DataFrame) -> Da
                 .agg(F.count(F.lit(1)).alias("versions"),
                      F.min("prd_start_date").alias("first_start_date"),
                      F.max("prd_start_date").alias("latest_start_date"),
-                     F.max_by("prd_cost", F.struct("prd_start_date", "prd_id")).alias("latest_cost")))
+                     F.max_by("prd_cost", F.struct("prd_start_date", "prd_id", "prd_cost"))
+                     .alias("latest_cost")))
     sales = (silver_sales.filter(F.col("sls_prd_key").isNotNull())
              .groupBy(F.upper("sls_prd_key").alias("product_number"))
              .agg(F.min("sls_order_dt").alias("first_order_date"),
@@ -256,15 +257,13 @@ def product_lifecycle(silver_products: DataFrame, silver_sales: DataFrame) -> Da
 def yoy_growth_by_category(s: DataFrame) -> DataFrame:
     """Revenue per subcategory and year with growth over the previous year."""
     per = (s.filter(F.col("sls_order_dt").isNotNull())
-           .groupBy(fold(F.col("category_id")).alias("_k"), "category_id",
+           .groupBy(fold(F.col("category_id")).alias("_k"),
                     F.year("sls_order_dt").alias("order_year"))
-           .agg(F.sum("sls_sales").alias("revenue"), F.count(F.lit(1)).alias("_lines")))
-    named = _spelling(per, "category_id", "_k")
-    yearly = (named.groupBy("_k", "category_id", "order_year")
-              .agg(_sum_or_null("revenue").alias("revenue")))
+           .agg(F.min("category_id").alias("category_id"),
+                _sum_or_null("sls_sales").alias("revenue")))
+    yearly = _spelling(per, "category_id", "_k")
     prev = yearly.select("_k", (F.col("order_year") + 1).alias("order_year"),
-                         F.col("revenue").alias("prev_revenue"),
-                         F.lit(True).alias("_had_rows"))
+                         F.col("revenue").alias("prev_revenue"))
     joined = yearly.join(prev, ["_k", "order_year"], "left")
     growth = F.when(F.col("prev_revenue").isNotNull() & (F.col("prev_revenue") != 0),
                     (F.col("revenue") - F.col("prev_revenue")) / F.col("prev_revenue"))
@@ -275,12 +274,11 @@ def yoy_growth_by_category(s: DataFrame) -> DataFrame:
 def running_revenue_by_country(s: DataFrame) -> DataFrame:
     """Monthly revenue per country with the running total since its first month."""
     per = (s.filter(F.col("sls_order_dt").isNotNull())
-           .groupBy(fold(F.col("country")).alias("_k"), "country",
+           .groupBy(fold(F.col("country")).alias("_k"),
                     month_of(F.col("sls_order_dt")).alias("order_month"))
-           .agg(F.sum("sls_sales").alias("revenue")))
-    named = _spelling(per, "country", "_k")
-    monthly = (named.groupBy("_k", "country", "order_month")
-               .agg(F.coalesce(F.sum("revenue"), F.lit(0)).cast("long").alias("revenue")))
+           .agg(F.min("country").alias("country"),
+                F.coalesce(F.sum("sls_sales"), F.lit(0)).cast("long").alias("revenue")))
+    monthly = _spelling(per, "country", "_k")
     w = Window.partitionBy("_k").orderBy("order_month").rowsBetween(Window.unboundedPreceding,
                                                                     Window.currentRow)
     return monthly.select("country", "order_month", "revenue",

@@ -206,7 +206,10 @@ def _closure(names: list[str]) -> list[str]:
 def statement(select: str, *uses: str) -> str:
     """``select`` preceded by the CTEs it uses (and theirs)."""
     parts = [f"{name} AS ({CTES[name]})" for name in _closure(list(uses))]
-    return "WITH " + ",\n".join(parts) + "\n" + select
+    body = select.strip()
+    if body.upper().startswith("WITH "):
+        return "WITH " + ",\n".join(parts) + ",\n" + body[5:]
+    return "WITH " + ",\n".join(parts) + "\n" + body
 
 
 ALL: dict[str, str] = {
@@ -332,4 +335,188 @@ ALL: dict[str, str] = {
                     FROM g_star WHERE sls_ord_num IS NOT NULL GROUP BY sls_ord_num) o
               WHERE total IS NOT NULL) r
         GROUP BY order_year""", "g_star"),
+    "running_revenue_by_country": statement("""
+        SELECT n.country, m.order_month, m.revenue,
+               CAST(sum(m.revenue) OVER (PARTITION BY m.k ORDER BY m.order_month) AS BIGINT)
+                   AS cumulative_revenue
+        FROM (SELECT lower(country) AS k, CAST(date_trunc('month', sls_order_dt) AS DATE)
+                         AS order_month, CAST(coalesce(sum(sls_sales), 0) AS BIGINT) AS revenue
+              FROM g_star WHERE sls_order_dt IS NOT NULL GROUP BY 1, 2) m
+        JOIN (SELECT lower(country) AS k, min(country) AS country FROM g_star
+              WHERE sls_order_dt IS NOT NULL GROUP BY 1) n USING (k)""", "g_star"),
+    "yoy_growth_by_category": statement("""
+        WITH y AS (SELECT lower(category_id) AS k, year(sls_order_dt) AS order_year,
+                          CAST(sum(sls_sales) AS BIGINT) AS revenue
+                   FROM g_star WHERE sls_order_dt IS NOT NULL GROUP BY 1, 2),
+             n AS (SELECT lower(category_id) AS k, min(category_id) AS category_id FROM g_star
+                   WHERE sls_order_dt IS NOT NULL GROUP BY 1)
+        SELECT n.category_id, CAST(y.order_year AS INTEGER) AS order_year, y.revenue,
+               p.revenue AS prev_revenue,
+               CASE WHEN p.revenue IS NULL OR p.revenue = 0 THEN NULL
+                    ELSE CAST(y.revenue - p.revenue AS DOUBLE) / p.revenue END AS growth
+        FROM y JOIN n USING (k)
+        LEFT JOIN y p ON p.k = y.k AND p.order_year = y.order_year - 1""", "g_star"),
+    "new_vs_returning_revenue": statement("""
+        WITH m AS (SELECT customer_key,
+                          CAST(date_trunc('month', sls_order_dt) AS DATE) AS order_month,
+                          coalesce(sum(sls_sales), 0) AS revenue
+                   FROM g_star WHERE sls_order_dt IS NOT NULL GROUP BY 1, 2),
+             f AS (SELECT customer_key, min(order_month) AS first_month FROM m GROUP BY 1)
+        SELECT order_month,
+               count(*) FILTER (WHERE order_month = first_month) AS new_customers,
+               CAST(coalesce(sum(revenue) FILTER (WHERE order_month = first_month), 0) AS BIGINT)
+                   AS new_revenue,
+               count(*) FILTER (WHERE order_month > first_month) AS returning_customers,
+               CAST(coalesce(sum(revenue) FILTER (WHERE order_month > first_month), 0) AS BIGINT)
+                   AS returning_revenue
+        FROM m JOIN f USING (customer_key) GROUP BY order_month""", "g_star"),
+    "repeat_purchase_rate": statement("""
+        SELECT order_year, count(*) AS customers,
+               count(*) FILTER (WHERE n >= 2) AS repeat_customers,
+               CAST(count(*) FILTER (WHERE n >= 2) AS DOUBLE) / count(*) AS repeat_rate
+        FROM (SELECT year(sls_order_dt) AS order_year, customer_key,
+                     count(DISTINCT sls_ord_num) AS n
+              FROM g_star WHERE sls_order_dt IS NOT NULL GROUP BY 1, 2) t
+        GROUP BY order_year""", "g_star"),
+    "customer_cohort_retention": statement("""
+        WITH a AS (SELECT DISTINCT customer_key,
+                          CAST(date_trunc('month', sls_order_dt) AS DATE) AS m
+                   FROM g_star WHERE sls_order_dt IS NOT NULL),
+             c AS (SELECT customer_key, min(m) AS cohort_month FROM a GROUP BY 1),
+             z AS (SELECT cohort_month, count(*) AS cohort_size FROM c GROUP BY 1)
+        SELECT c.cohort_month,
+               CAST(date_diff('month', c.cohort_month, a.m) AS INTEGER) AS months_since,
+               count(*) AS active_customers, any_value(z.cohort_size) AS cohort_size,
+               CAST(count(*) AS DOUBLE) / any_value(z.cohort_size) AS retention
+        FROM a JOIN c USING (customer_key) JOIN z USING (cohort_month)
+        GROUP BY 1, 2""", "g_star"),
+    "sales_by_category": statement("""
+        SELECT min(category_id) AS category_id, min(subproduct_category) AS subproduct_category,
+               CAST(sum(sls_sales) AS BIGINT) AS revenue, CAST(sum(sls_quant) AS BIGINT) AS quantity,
+               count(*) AS lines,
+               CAST(sum(sls_sales) AS DOUBLE) / NULLIF(sum(sum(sls_sales)) OVER (), 0)
+                   AS revenue_share
+        FROM g_star GROUP BY lower(category_id)""", "g_star"),
+    "top_products_per_category": statement("""
+        SELECT category_id, product_key, product_number, product_name, revenue,
+               CAST(rnk AS INTEGER) AS rank
+        FROM (SELECT *, rank() OVER (PARTITION BY lower(category_id) ORDER BY revenue DESC) AS rnk
+              FROM (SELECT product_key, any_value(category_id) AS category_id,
+                           any_value(product_number) AS product_number,
+                           any_value(product_name) AS product_name,
+                           CAST(sum(sls_sales) AS BIGINT) AS revenue
+                    FROM g_star GROUP BY product_key) p
+              WHERE revenue IS NOT NULL) r
+        WHERE rnk <= 5""", "g_star"),
+    "customer_revenue_pareto": statement("""
+        SELECT customer_key, customer_id, revenue, position,
+               CAST(sum(revenue) OVER (ORDER BY position) AS DOUBLE) / sum(revenue) OVER ()
+                   AS cumulative_share
+        FROM (SELECT *, row_number() OVER (ORDER BY revenue DESC, customer_key) AS position
+              FROM (SELECT customer_key, any_value(customer_id) AS customer_id,
+                           CAST(sum(sls_sales) AS BIGINT) AS revenue
+                    FROM g_star GROUP BY 1) t WHERE revenue IS NOT NULL) r""", "g_star"),
+    "sales_by_demographics": statement("""
+        SELECT gender, marital_status,
+               CASE WHEN birthdate IS NULL OR sls_order_dt IS NULL THEN 'unknown'
+                    WHEN date_sub('year', birthdate, sls_order_dt) >= 65 THEN '65+'
+                    WHEN date_sub('year', birthdate, sls_order_dt) >= 55 THEN '55-64'
+                    WHEN date_sub('year', birthdate, sls_order_dt) >= 45 THEN '45-54'
+                    WHEN date_sub('year', birthdate, sls_order_dt) >= 35 THEN '35-44'
+                    WHEN date_sub('year', birthdate, sls_order_dt) >= 25 THEN '25-34'
+                    ELSE 'under 25' END AS age_band,
+               CAST(sum(sls_sales) AS BIGINT) AS revenue, CAST(sum(sls_quant) AS BIGINT) AS quantity,
+               count(DISTINCT customer_key) AS customers, count(*) AS lines
+        FROM g_star GROUP BY 1, 2, 3""", "g_star"),
+    "product_lifecycle": statement("""
+        WITH p AS (SELECT upper(prd_key) AS product_number, count(*) AS versions,
+                          min(prd_start_date) AS first_start_date,
+                          max(prd_start_date) AS latest_start_date,
+                          arg_max(prd_cost, (prd_start_date IS NOT NULL, prd_start_date, prd_id IS NOT NULL,
+                                           prd_id, prd_cost)) AS latest_cost
+                   FROM s_products WHERE prd_key IS NOT NULL AND prd_key <> '' GROUP BY 1),
+             s AS (SELECT upper(sls_prd_key) AS product_number,
+                          min(sls_order_dt) AS first_order_date,
+                          max(sls_order_dt) AS last_order_date, count(*) AS lines,
+                          CAST(sum(sls_sales) AS BIGINT) AS revenue
+                   FROM s_sales WHERE sls_prd_key IS NOT NULL GROUP BY 1)
+        SELECT p.product_number, versions, first_start_date, latest_start_date,
+               CAST(latest_cost AS INTEGER) AS latest_cost, first_order_date, last_order_date,
+               coalesce(lines, 0) AS lines, revenue
+        FROM p LEFT JOIN s USING (product_number)""", "s_products", "s_sales"),
+    "landing_latency": """
+        SELECT CAST(landed_at AS DATE) AS landing_date, count(*) AS lines,
+               count(*) FILTER (WHERE o IS NULL) AS undated_lines,
+               avg(CAST(landed_at AS DATE) - o) AS mean_lag_days,
+               max(CAST(landed_at AS DATE) - o) AS max_lag_days,
+               count(*) FILTER (WHERE CAST(landed_at AS DATE) - o > 2) AS late_lines
+        FROM (SELECT landed_at,
+                     CASE WHEN sls_order_dt IS NULL OR sls_order_dt <= 0
+                               OR length(CAST(sls_order_dt AS VARCHAR)) <> 8 THEN NULL
+                          ELSE CAST(strptime(CAST(sls_order_dt AS VARCHAR), '%Y%m%d') AS DATE)
+                     END AS o
+              FROM crm_sales_details) t
+        GROUP BY 1""",
+    "sales_at_version_cost": statement("""
+        SELECT s.sls_ord_num, s.sls_prd_key, s.sls_cust_id, s.sls_order_dt, s.sls_ship_dt,
+               s.sls_due_dt, s.sls_sales, s.sls_quant, s.sls_price, p.prd_id, p.cat_id,
+               p.prd_cost AS unit_cost,
+               CAST(s.sls_sales AS BIGINT) - CAST(s.sls_quant AS BIGINT) * p.prd_cost AS margin
+        FROM s_sales s LEFT JOIN s_products p
+          ON lower(s.sls_prd_key) = lower(p.prd_key) AND p.prd_start_date <= s.sls_order_dt
+         AND (p.prd_end_date IS NULL OR s.sls_order_dt <= p.prd_end_date)""",
+        "s_sales", "s_products"),
+    "customer_history_scd2": statement("""
+        SELECT cst_id, CAST(version AS INTEGER) AS version, cst_create_date AS valid_from,
+               CAST(nxt - 1 AS DATE) AS valid_to, is_last AS is_current, cst_key,
+               trim(cst_firstname) AS cst_firstname, trim(cst_lastname) AS cst_lastname,
+               CASE upper(trim(cst_maritial_status)) WHEN 'S' THEN 'Single'
+                    WHEN 'M' THEN 'Married' ELSE 'n/a' END AS cst_maritial_status,
+               CASE upper(trim(cst_gender)) WHEN 'F' THEN 'Female' WHEN 'M' THEN 'Male'
+                    ELSE 'n/a' END AS cst_gender
+        FROM (SELECT *,
+                     row_number() OVER w AS version, lead(cst_create_date) OVER w AS nxt,
+                     row_number() OVER w = count(*) OVER (PARTITION BY cst_id) AS is_last
+              FROM (SELECT DISTINCT * FROM b_customers
+                    WHERE cst_id IS NOT NULL AND cst_create_date IS NOT NULL) d
+              WINDOW w AS (PARTITION BY cst_id ORDER BY cst_create_date,
+                           cst_key NULLS FIRST, cst_firstname NULLS FIRST,
+                           cst_lastname NULLS FIRST, cst_maritial_status NULLS FIRST,
+                           cst_gender NULLS FIRST)) v""", "b_customers"),
+    "sales_repair_audit": statement("""
+        SELECT rule, line_count, total_lines FROM (
+            SELECT count(*) AS total_lines,
+                   count(*) FILTER (WHERE b.sls_sales IS DISTINCT FROM s.sls_sales) AS sales_changed,
+                   count(*) FILTER (WHERE b.sls_quant IS DISTINCT FROM s.sls_quant) AS quantity_changed,
+                   count(*) FILTER (WHERE b.sls_price IS DISTINCT FROM s.sls_price) AS price_changed,
+                   count(*) FILTER (WHERE b.sls_order_dt IS NOT NULL AND s.sls_order_dt IS NULL)
+                       AS order_date_nulled,
+                   count(*) FILTER (WHERE b.sls_ship_dt IS NOT NULL AND s.sls_ship_dt IS NULL)
+                       AS ship_date_nulled,
+                   count(*) FILTER (WHERE b.sls_due_dt IS NOT NULL AND s.sls_due_dt IS NULL)
+                       AS due_date_nulled
+            FROM (SELECT *, row_number() OVER () AS i FROM b_sales) b
+            JOIN (SELECT *, row_number() OVER () AS i FROM s_sales) s USING (i))
+        UNPIVOT (line_count FOR rule IN (sales_changed, quantity_changed, price_changed,
+                                         order_date_nulled, ship_date_nulled,
+                                         due_date_nulled))""", "b_sales", "s_sales"),
+    "customer_key_crosswalk": statement("""
+        WITH c AS (SELECT upper(cst_key) AS k, count(*) AS n FROM s_customers
+                   WHERE cst_key IS NOT NULL GROUP BY 1),
+             e AS (SELECT upper(cid) AS k, count(*) AS n FROM s_erp WHERE cid IS NOT NULL GROUP BY 1),
+             l AS (SELECT upper(cid) AS k, count(*) AS n FROM s_locations
+                   WHERE cid IS NOT NULL GROUP BY 1),
+             d AS (SELECT upper(customer_number) AS k, count(*) AS n FROM g_customers GROUP BY 1),
+             ids AS (SELECT k FROM c UNION SELECT k FROM e UNION SELECT k FROM l)
+        SELECT ids.k AS customer_number, coalesce(c.n, 0) AS crm_rows, coalesce(e.n, 0) AS erp_rows,
+               coalesce(l.n, 0) AS location_rows, coalesce(d.n, 0) AS dim_rows
+        FROM ids LEFT JOIN c USING (k) LEFT JOIN e USING (k) LEFT JOIN l USING (k)
+        LEFT JOIN d USING (k)""", "s_customers", "s_erp", "s_locations", "g_customers"),
+    "audit_gender_sources": statement("""
+        SELECT DISTINCT c.cst_gender, e.gen,
+               CASE WHEN lower(c.cst_gender) <> 'n/a' THEN c.cst_gender
+                    ELSE coalesce(e.gen, 'n/a') END AS new_gen
+        FROM s_customers c JOIN s_erp e ON lower(c.cst_key) = lower(e.cid)
+        JOIN s_locations l ON lower(e.cid) = lower(l.cid)""",
+        "s_customers", "s_erp", "s_locations"),
 }
