@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql.types import DataType, StructField, StructType
 
 from cairn.session import shared_dir
 
@@ -36,3 +38,25 @@ def cut(df: DataFrame) -> DataFrame:
     """The rows written to the shared checkpoint folder and read from there."""
     shared_dir(df.sparkSession)
     return df.checkpoint()
+
+
+def fresh(df: DataFrame, name: str) -> str:
+    """The name, with underscores added until no column has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def _append(batches: Iterator[pa.RecordBatch], at: int, make: Callable[[list[str]], pa.Array],
+            names: list[str]) -> Iterator[pa.RecordBatch]:
+    for batch in text_slices(batches, at):
+        yield pa.RecordBatch.from_arrays([*batch.columns, make(texts_of(batch, at))], names)
+
+
+def with_made(df: DataFrame, text: str, name: str, kind: DataType,
+              make: Callable[[list[str]], pa.Array]) -> DataFrame:
+    """All columns and one more, which ``make`` computes from the texts of a slice."""
+    names = [*df.columns, name]
+    return df.mapInArrow(partial(_append, at=df.columns.index(text), make=make, names=names),
+                         StructType([*df.schema.fields, StructField(name, kind)]))
