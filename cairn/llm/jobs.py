@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.llm import bpe, mixing, pii, quality, simhash, toxicity, vectors
+from cairn.llm import bpe, mixing, pii, quality, repeats, simhash, toxicity, vectors
 
 #: Score from which a document counts as toxic.
 TOXIC = 0.7
@@ -40,6 +40,13 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
                          F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without strings of 100 bytes that occurred before."""
+    kept = repeats.without_repeats(read_table(spark, folder, "documents"), length=100)
+    return kept.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+                       F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def repetition_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Repetition counts of every document and whether it is fit to keep."""
     return quality.repetition_coverage(read_table(spark, folder, "documents"))
