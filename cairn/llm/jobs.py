@@ -84,6 +84,6 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and places of personal data in every document."""
     found = pii.personal_data(read_table(spark, folder, "documents"))
     base = F.filter("spans", lambda s: s["kind"].isin(*pii.BASE))
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in pii.BASE]
+    counts = [(F.size("spans") - F.size(F.array_remove("spans.kind", k))).cast("long").alias(f"n_{k}") for k in pii.BASE]
     return found.select("doc_id", *counts, F.sha2(_written(base), 256).alias("base_sha256"),
                         _written(F.col("spans")).alias("spans"))
