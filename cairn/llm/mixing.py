@@ -124,7 +124,7 @@ def take(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: int = 3,
          source: str = "source", text: str = "text") -> DataFrame:
     """The documents of the mix, each as often as :func:`mix` says, with all their columns.
 
-    Texts are not shuffled: only the limits of the sources are joined to them.
+    The choice is made with the limits of the sources, one row for each.
     """
     limits = _limits(_sized(docs, doc_id, source, text), weights, most)
     copy = fresh(docs, "copy")

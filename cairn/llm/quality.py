@@ -32,8 +32,8 @@ class Rules:
     #: Words of a repeated window, and their largest share in percent.
     window: int = 8
     max_window_percent: int = 30
-    #: By n-gram length: largest share of characters in repeated n-grams.
-    max_covered: dict[int, float] = field(default_factory=lambda: {5: 0.15, 6: 0.14, 7: 0.13, 8: 0.12, 9: 0.11, 10: 0.10})
+    #: By n-gram length: largest share of characters in repeated n-grams.  A short text may repeat one line.
+    max_covered: dict[int, float] = field(default_factory=lambda: {5: 0.20, 6: 0.18, 7: 0.17, 8: 0.16, 9: 0.15, 10: 0.14})
     #: Largest share of characters in lines that repeat an earlier one.
     max_line_chars: float = 0.20
 
