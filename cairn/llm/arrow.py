@@ -14,7 +14,7 @@ from pyspark.sql.types import DataType, StructField, StructType
 from cairn.session import shared_dir
 
 #: Characters of text handled together; longer texts make a slice of their own.
-SLICE_CHARS = 4_000_000
+SLICE_CHARS = 1_500_000
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: int = 1) -> Iterator[pa.RecordBatch]:

@@ -82,17 +82,17 @@ class Regression:
 
 
 def _fit(batches: Iterator[pa.RecordBatch], how: Learning) -> Iterator[pa.RecordBatch]:
-    seen: list[tuple[np.ndarray, int]] = []
-    bias = np.array([2**how.bits], np.int32)
+    seen: list[tuple[np.ndarray, np.ndarray, list[int]]] = []
     for batch in text_slices(batches):
         found, doc = features(texts_of(batch), how)
-        order = np.argsort(doc, kind="stable")
-        parts = np.split(found[order].astype(np.int32), np.searchsorted(doc[order], np.arange(1, batch.num_rows)))
-        seen += [(np.append(np.unique(p), bias), y) for p, y in zip(parts, batch.column(2).to_pylist())]
+        pairs = np.unique(doc << how.bits | found)
+        bounds = np.searchsorted(pairs, np.arange(batch.num_rows + 1) << how.bits)
+        seen.append(((pairs & 2**how.bits - 1).astype(np.int32), bounds, batch.column(2).to_pylist()))
     model = Regression(how)
     for _ in range(how.passes):
-        for at, label in seen:
-            model.learn(at, label)
+        for found, bounds, labels in seen:
+            for start, stop, label in zip(bounds[:-1], bounds[1:], labels):
+                model.learn(np.append(found[start:stop], 2**how.bits), label)
     weights = model.weights(np.arange(len(model.z)))
     kept = np.flatnonzero(weights)
     yield pa.RecordBatch.from_arrays([pa.array(kept), pa.array(weights[kept])], ["bucket", "weight"])
