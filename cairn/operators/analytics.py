@@ -310,7 +310,7 @@ def customer_revenue_pareto(s: DataFrame) -> DataFrame:
     ranked = running_position(per, [F.col("revenue").desc(), F.col("customer_key").asc()],
                               "revenue", "position", "_running", total="_total")
     return ranked.select("customer_key", F.col("customer_id").cast("int"), "revenue", "position",
-                         (F.col("_running") / F.col("_total")).alias("cumulative_share"))
+                         F.try_divide("_running", "_total").alias("cumulative_share"))
 
 
 def landing_latency(raw_sales: DataFrame, late_after_days: int = 2) -> DataFrame:

@@ -46,7 +46,7 @@ def basket_pairs(silver_sales: DataFrame, min_orders: int = 3) -> DataFrame:
         (F.col("orders_both") / F.col("n")).alias("support"),
         (F.col("orders_both") / F.col("orders_a")).alias("confidence_a_b"),
         (F.col("orders_both") / F.col("orders_b")).alias("confidence_b_a"),
-        (F.col("orders_both") * F.col("n") / (F.col("orders_a") * F.col("orders_b")))
+        (F.col("orders_both").cast("double") * F.col("n") / (F.col("orders_a").cast("double") * F.col("orders_b")))
         .alias("lift"))
 
 

@@ -7,8 +7,10 @@ folder, so a stopped job restarts where it left off.  Sinks are
 exactly-once: Parquet file sinks keep a log of committed batches, and the
 upserted daily totals record the last batch applied.
 
-Every job runs to the end of the available input (``availableNow``) unless
-a trigger interval is given, and returns the sink's contents.
+Every job runs to the end of the available input (``availableNow``) and
+returns the sink's contents.  With a trigger interval it keeps running, and the
+job returns the running query (or queries).  Results don't depend on the order
+in which files land or on how many a micro-batch takes.
 """
 
 from __future__ import annotations
@@ -59,7 +61,11 @@ def _run(writer, trigger_interval: str | None, checkpoint_dir: str, timeout: flo
     if trigger_interval:
         return writer.trigger(processingTime=trigger_interval).start()
     query = writer.trigger(availableNow=True).start()
-    query.awaitTermination(timeout)
+    if timeout is None:
+        query.awaitTermination()
+    elif not query.awaitTermination(timeout):
+        query.stop()
+        raise TimeoutError(f"the stream had more input after {timeout} seconds; a restart goes on from {checkpoint_dir}")
     return query
 
 
@@ -74,28 +80,31 @@ def stream_silver_sales(spark: SparkSession, landing_dir: str, target_dir: str,
     """
     lines = clean_lines(read_landing(spark, landing_dir, max_files_per_trigger), "stream_silver_sales")
     out = lines.withColumn("dwh_create_date", F.localtimestamp())
-    _run(out.writeStream.format("parquet").option("path", target_dir).outputMode("append"),
-         trigger_interval, checkpoint_dir, timeout)
-    return spark.read.parquet(target_dir)
+    query = _run(out.writeStream.format("parquet").option("path", target_dir).outputMode("append"),
+                 trigger_interval, checkpoint_dir, timeout)
+    return query if trigger_interval else spark.read.schema(out.schema).parquet(target_dir)
 
 
 def stream_dedup_sales(spark: SparkSession, landing_dir: str, target_dir: str,
                        checkpoint_dir: str, max_files_per_trigger: int | None = None,
-                       delay: str = "1 day", trigger_interval: str | None = None,
+                       delay: str | None = None, trigger_interval: str | None = None,
                        timeout: float | None = None) -> DataFrame:
     """Keep each distinct landed line once.
 
     Copies share every raw column, ``landed_at`` included, so the duplicate
-    key contains the event-time column and the watermark (``delay`` behind
-    the latest landing time) bounds the de-duplication state.
+    key contains the event-time column.  All lines seen are remembered, so a
+    line counts however late its file comes.  Where files are sure to come
+    within ``delay`` of the newest landing time, setting it bounds the state;
+    lines further behind are then dropped.
     """
     raw = read_landing(spark, landing_dir, max_files_per_trigger)
     timed = raw.withColumn("_event", event_time(F.col("landed_at")))
-    distinct = timed.withWatermark("_event", delay).dropDuplicates(RAW_COLUMNS + ["_event"])
+    bounded = timed.withWatermark("_event", delay) if delay else timed
+    distinct = bounded.dropDuplicates(RAW_COLUMNS + ["_event"])
     out = clean_lines(distinct, "stream_dedup_sales")
-    _run(out.writeStream.format("parquet").option("path", target_dir).outputMode("append"),
-         trigger_interval, checkpoint_dir, timeout)
-    return spark.read.parquet(target_dir)
+    query = _run(out.writeStream.format("parquet").option("path", target_dir).outputMode("append"),
+                 trigger_interval, checkpoint_dir, timeout)
+    return query if trigger_interval else spark.read.schema(out.schema).parquet(target_dir)
 
 
 def stream_fact_sales(spark: SparkSession, landing_dir: str, dim_customers: DataFrame,
@@ -111,9 +120,9 @@ def stream_fact_sales(spark: SparkSession, landing_dir: str, dim_customers: Data
     joined = (lines.join(p, equals_ignoring_case(lines["sls_prd_key"], p["product_number"]))
               .join(c, F.col("sls_cust_id") == c["customer_id"]))
     out = joined.select(*FACT_COLUMNS)
-    _run(out.writeStream.format("parquet").option("path", target_dir).outputMode("append"),
-         trigger_interval, checkpoint_dir, timeout)
-    return spark.read.parquet(target_dir)
+    query = _run(out.writeStream.format("parquet").option("path", target_dir).outputMode("append"),
+                 trigger_interval, checkpoint_dir, timeout)
+    return query if trigger_interval else spark.read.schema(out.schema).parquet(target_dir)
 
 
 def _upsert_daily(store: TableStore):
@@ -123,13 +132,14 @@ def _upsert_daily(store: TableStore):
                 for r in store.log() if r["kind"] == "commit"]
         if done and max(done) >= batch_id:
             return
-        updated = batch.select("order_date", "revenue", "lines")
+        updated = batch.select("order_date", "revenue", "lines").persist()  # read twice below
         if store.has("daily_on_time"):
             kept = store.table("daily_on_time").join(updated, "order_date", "left_anti")
             merged = kept.unionByName(updated)
         else:
             merged = updated
         store.write({"daily_on_time": merged}, meta={"batch_id": batch_id})
+        updated.unpersist()
     return apply
 
 
@@ -140,36 +150,30 @@ def stream_daily_revenue(spark: SparkSession, landing_dir: str, state_dir: str,
     """Daily revenue by order date, counting lines that land too late.
 
     A line is on time when it lands at most ``lateness_days`` after midnight
-    of its order date.  On-time lines feed a stateful aggregation keyed by
-    order date with an event-time watermark of ``lateness_days``: a date's
-    state is dropped once no on-time line can still arrive for it.  Because
-    lines land in order, an on-time line is never behind the watermark.
-    Late lines are not dropped: a second query appends them to their own
-    table, and the result adds their count per date.  Undated lines are
-    ignored.
+    of its order date.  On-time lines feed a stateful aggregation by order
+    date.  Its state is one row for each date and is kept, so no odd date can
+    push out lines of another.  Late lines are not dropped: a second query
+    appends them to their own table, and the result adds their count per date.
+    Undated lines are ignored.
     """
     lines = clean_lines(read_landing(spark, landing_dir, max_files_per_trigger),
                         "stream_daily_revenue")
     dated = (lines.filter(F.col("sls_order_dt").isNotNull())
              .withColumn("late", F.col("landed_at") > F.col("sls_order_dt").cast("timestamp_ntz")
-                         + F.expr(f"interval {lateness_days} days"))
-             .withColumn("order_ts", event_time(F.col("sls_order_dt").cast("timestamp_ntz"))))
+                         + F.expr(f"interval {lateness_days} days")))
     on_time = (dated.filter(~F.col("late"))
-               .withWatermark("order_ts", f"{lateness_days} days")
-               .groupBy("order_ts")
+               .groupBy(F.col("sls_order_dt").alias("order_date"))
                .agg(F.coalesce(F.sum("sls_sales"), F.lit(0)).cast("long").alias("revenue"),
-                    F.count(F.lit(1)).alias("lines"))
-               .select(F.col("order_ts").cast("timestamp_ntz").cast("date").alias("order_date"),
-                       "revenue", "lines"))
+                    F.count(F.lit(1)).alias("lines")))
     store = TableStore(spark, f"{state_dir}/on_time")
-    _run(on_time.writeStream.outputMode("update").foreachBatch(_upsert_daily(store)),
-         trigger_interval, f"{state_dir}/_checkpoint_on_time", timeout)
+    counted = _run(on_time.writeStream.outputMode("update").foreachBatch(_upsert_daily(store)),
+                   trigger_interval, f"{state_dir}/_checkpoint_on_time", timeout)
     late = dated.filter(F.col("late")).select(F.col("sls_order_dt").alias("order_date"),
                                                *SILVER_STREAM_COLUMNS, "landed_at")
     late_dir = f"{state_dir}/late_lines"
-    _run(late.writeStream.format("parquet").option("path", late_dir).outputMode("append"),
-         trigger_interval, f"{state_dir}/_checkpoint_late", timeout)
-    return daily_revenue_result(spark, state_dir)
+    kept = _run(late.writeStream.format("parquet").option("path", late_dir).outputMode("append"),
+                trigger_interval, f"{state_dir}/_checkpoint_late", timeout)
+    return (counted, kept) if trigger_interval else daily_revenue_result(spark, state_dir)
 
 
 def daily_revenue_result(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -177,11 +181,11 @@ def daily_revenue_result(spark: SparkSession, state_dir: str) -> DataFrame:
     store = TableStore(spark, f"{state_dir}/on_time")
     on_time = (store.table("daily_on_time") if store.has("daily_on_time") else
                spark.createDataFrame([], "order_date date, revenue bigint, lines bigint"))
-    late_schema = "order_date date"
-    try:
-        late = spark.read.parquet(f"{state_dir}/late_lines").select("order_date")
-    except Exception:
-        late = spark.createDataFrame([], late_schema)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(f"{state_dir}/late_lines")
+    if folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
+        late = spark.read.schema("order_date date").parquet(f"{state_dir}/late_lines")
+    else:
+        late = spark.createDataFrame([], "order_date date")
     late_counts = late.groupBy("order_date").agg(F.count(F.lit(1)).alias("late_lines"))
     joined = on_time.join(late_counts, "order_date", "full_outer")
     return joined.select("order_date",

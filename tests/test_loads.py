@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from cairn.plans import incremental, warehouse
@@ -88,6 +89,29 @@ def test_stream_dedup_and_daily_revenue(spark, scratch):
     assert got == expected
 
 
+@pytest.mark.parametrize("files_per_batch", [1, 10])
+def test_streams_lose_no_line(spark, scratch, files_per_batch):
+    """A future order date and files out of landing order change nothing."""
+    rows = _feed_rows() + _line(90, 2500, 1)
+    landing = os.path.join(scratch, "landing")
+    for part in (rows[-1:], rows[20:-1], rows[:20]):
+        _write_landing(spark, part, landing, 1)
+    dedup = streams.stream_dedup_sales(spark, landing, os.path.join(scratch, "dedup"),
+                                       os.path.join(scratch, "chk"), max_files_per_trigger=files_per_batch)
+    assert dedup.count() == len(set(rows))
+    daily = streams.stream_daily_revenue(spark, landing, os.path.join(scratch, "daily"),
+                                         max_files_per_trigger=files_per_batch)
+    assert daily.selectExpr("sum(lines + late_lines)").first()[0] == len(rows)
+
+
+def test_stream_timeout_raises(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    _write_landing(spark, _feed_rows(), landing, 4)
+    with pytest.raises(TimeoutError):
+        streams.stream_silver_sales(spark, landing, os.path.join(scratch, "out"), os.path.join(scratch, "chk"),
+                                    max_files_per_trigger=1, timeout=0.01)
+
+
 def test_sales_increments_and_rerun(spark, scratch):
     rows = _feed_rows()
     feed = spark.createDataFrame(rows, feed_schema("crm_sales_details"))
