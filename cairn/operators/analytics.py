@@ -1,7 +1,7 @@
 """Analytics over the star schema and the silver tables.
 
-The star is the sales fact joined to both dimensions on their surrogate
-keys.  Aggregations run map-side first (partial aggregation), so a customer
+The star is the sales fact joined on surrogate keys to those dimension columns
+that a report uses.  Aggregations run map-side first (partial aggregation), so a customer
 or product holding a large share of the lines does not load one task.
 """
 
@@ -18,12 +18,9 @@ from cairn.operators.sequence import assign_sequence, running_position
 from cairn.plans.silver import as_of_lit
 
 
-def star(fact: DataFrame, dim_customers: DataFrame, dim_products: DataFrame,
-         customer_rows: int | None = None, product_rows: int | None = None) -> DataFrame:
-    """Fact rows with every dimension attribute (inner joins on surrogate keys)."""
-    c = broadcast_if_bounded(dim_customers, customer_rows)
-    p = broadcast_if_bounded(dim_products, product_rows)
-    return fact.join(c, "customer_key", "inner").join(p, "product_key", "inner")
+def with_dimension(fact: DataFrame, dimension: DataFrame, key: str, rows: int | None = None) -> DataFrame:
+    """Fact rows with the columns of a dimension, joined on its surrogate key."""
+    return fact.join(broadcast_if_bounded(dimension, rows), key, "inner")
 
 
 def month_of(c: Column) -> Column:

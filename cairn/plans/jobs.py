@@ -11,6 +11,7 @@ shared folder.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,11 +35,19 @@ def _table(spark: SparkSession, feeds_dir: str, name: str) -> DataFrame:
     return _store(spark, feeds_dir).table(name)
 
 
-def _star(spark: SparkSession, feeds_dir: str) -> DataFrame:
+def _star(spark: SparkSession, feeds_dir: str, customers: Sequence[str] = (),
+          products: Sequence[str] = ()) -> DataFrame:
+    """The fact with the named dimension columns; a dimension without any isn't joined.
+
+    Keys are unique and every fact row has its match, so leaving out a join
+    changes no row.
+    """
     store = _store(spark, feeds_dir)
-    return analytics.star(store.table("fact_sales"), store.table("dim_customers"),
-                          store.table("dim_products"), store.rows("dim_customers"),
-                          store.rows("dim_products"))
+    fact = store.table("fact_sales")
+    for table, key, columns in (("dim_customers", "customer_key", customers), ("dim_products", "product_key", products)):
+        if columns:
+            fact = analytics.with_dimension(fact, store.table(table).select(key, *columns), key, store.rows(table))
+    return fact
 
 
 def _scratch(spark: SparkSession, name: str) -> str:
@@ -270,7 +279,7 @@ def merge_sales_increment(spark, feeds_dir, batches: int = 4):
 # -- analytics over the star -------------------------------------------------
 
 def revenue_by_country_product_line(spark, feeds_dir):
-    return analytics.revenue_by_country_product_line(_star(spark, feeds_dir))
+    return analytics.revenue_by_country_product_line(_star(spark, feeds_dir, customers=["country"], products=["product_line"]))
 
 
 def monthly_sales(spark, feeds_dir):
@@ -278,15 +287,15 @@ def monthly_sales(spark, feeds_dir):
 
 
 def sales_by_category(spark, feeds_dir):
-    return analytics.sales_by_category(_star(spark, feeds_dir))
+    return analytics.sales_by_category(_star(spark, feeds_dir, products=["category_id", "subproduct_category"]))
 
 
 def top_products_per_category(spark, feeds_dir):
-    return analytics.top_products_per_category(_star(spark, feeds_dir))
+    return analytics.top_products_per_category(_star(spark, feeds_dir, products=["category_id", "product_number", "product_name"]))
 
 
 def customer_rfm(spark, feeds_dir):
-    return analytics.customer_rfm(_star(spark, feeds_dir))
+    return analytics.customer_rfm(_star(spark, feeds_dir, customers=["customer_id"]))
 
 
 def customer_cohort_retention(spark, feeds_dir):
@@ -302,7 +311,7 @@ def shipping_performance(spark, feeds_dir):
 
 
 def sales_by_demographics(spark, feeds_dir):
-    return analytics.sales_by_demographics(_star(spark, feeds_dir))
+    return analytics.sales_by_demographics(_star(spark, feeds_dir, customers=["marital_status", "gender", "birthdate"]))
 
 
 def order_value_stats(spark, feeds_dir):
@@ -315,11 +324,11 @@ def product_lifecycle(spark, feeds_dir):
 
 
 def yoy_growth_by_category(spark, feeds_dir):
-    return analytics.yoy_growth_by_category(_star(spark, feeds_dir))
+    return analytics.yoy_growth_by_category(_star(spark, feeds_dir, products=["category_id"]))
 
 
 def running_revenue_by_country(spark, feeds_dir):
-    return analytics.running_revenue_by_country(_star(spark, feeds_dir))
+    return analytics.running_revenue_by_country(_star(spark, feeds_dir, customers=["country"]))
 
 
 def new_vs_returning_revenue(spark, feeds_dir):
@@ -327,7 +336,7 @@ def new_vs_returning_revenue(spark, feeds_dir):
 
 
 def customer_revenue_pareto(spark, feeds_dir):
-    return analytics.customer_revenue_pareto(_star(spark, feeds_dir))
+    return analytics.customer_revenue_pareto(_star(spark, feeds_dir, customers=["customer_id"]))
 
 
 def landing_latency(spark, feeds_dir):
@@ -355,7 +364,7 @@ def approx_top_products(spark, feeds_dir):
 
 
 def customer_segments(spark, feeds_dir):
-    return models.customer_segments(analytics.customer_rfm(_star(spark, feeds_dir)))
+    return models.customer_segments(analytics.customer_rfm(_star(spark, feeds_dir, customers=["customer_id"])))
 
 
 def monthly_demand_forecast(spark, feeds_dir):

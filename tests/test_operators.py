@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from cairn.operators import analytics, basket, sketches
 from cairn.operators.sequence import assign_sequence, running_position
+from cairn.plans import jobs
+from tests.conftest import data_dir
 
 
 def test_sequence_is_gap_free_and_ordered(spark):
@@ -104,3 +106,11 @@ def test_sketches_close_to_exact(spark):
             assert product not in top
     distinct = sketches.approx_distinct_customers_by_month(sales).first().customers
     assert abs(distinct - 300) <= 0.05 * 300
+
+
+def test_reports_read_only_the_dimensions_they_use(spark):
+    feeds = data_dir("sf0.001")
+    for job, tables in ((jobs.monthly_sales, ()), (jobs.repeat_purchase_rate, ()), (jobs.new_vs_returning_revenue, ()),
+                        (jobs.sales_by_category, ("dim_products",)), (jobs.running_revenue_by_country, ("dim_customers",))):
+        read = " ".join(job(spark, feeds).inputFiles())
+        assert [t for t in ("dim_customers", "dim_products") if t in read] == list(tables), job.__name__
