@@ -1,6 +1,7 @@
 """Column expressions on small rows built here, including odd values."""
 
 import datetime as dt
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
@@ -10,6 +11,7 @@ from cairn.functions import (CRM_GENDER, ERP_GENDER, MARITAL_STATUS, PRODUCT_LIN
                              parse_number_date, parse_text_date, repair_sales_measures,
                              split_product_key, standardize_country, strip_prefix_ci)
 from cairn.operators.joins import prefer_source
+from cairn.session import shared_dir
 
 # (sales, quantity, price) in and out.
 REPAIRS = [
@@ -89,3 +91,9 @@ def test_prefer_source(spark):
                                 ("N/A", None)], "a string, b string")
     got = [r[0] for r in df.select(prefer_source(F.col("a"), F.col("b"))).collect()]
     assert got == ["Male", "Female", "N/A", "n/a"]
+
+
+def test_a_cluster_needs_a_shared_folder():
+    context = SimpleNamespace(master="local-cluster[2,1,1024]", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError):
+        shared_dir(SimpleNamespace(conf={}, sparkContext=context))
