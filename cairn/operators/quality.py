@@ -6,6 +6,9 @@ Checks return the offending rows and never stop a load, except
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -200,38 +203,39 @@ def validate_feeds(feeds: dict[str, DataFrame]) -> DataFrame:
     return result
 
 
-def _profile(feed: str, df: DataFrame) -> DataFrame:
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    specs = []
+def profile_columns(df: DataFrame, **text_checks: Callable[[Column], Column]) -> DataFrame:
+    """Per column: rows, nulls, texts that pass each of the checks, and distinct values.
+
+    Every column has its own pruned scan, which is combined to counts of
+    distinct values before the shuffle.
+    """
+    parts = []
     for field in df.schema.fields:
-        c = F.col(field.name)
-        i = len(specs)
+        c, n = F.col("value"), F.col("n")
         text = field.dataType.typeName() == "string"
-        aggs += [F.count(F.when(c.isNull(), 1)).alias(f"n{i}"),
-                 (F.count(F.when(is_blank(c), 1)) if text else F.lit(0)).alias(f"b{i}"),
-                 (F.count(F.when(~is_blank(c) & has_outer_spaces(c), 1)) if text
-                  else F.lit(0)).alias(f"p{i}"),
-                 F.countDistinct(c).alias(f"d{i}")]
-        specs.append(field.name)
-    stats = df.agg(*aggs)
-    rows = F.array(*[F.struct(F.lit(name).alias("column_name"),
-                              F.col(f"n{i}").cast("long").alias("nulls"),
-                              F.col(f"b{i}").cast("long").alias("blanks"),
-                              F.col(f"p{i}").cast("long").alias("padded"),
-                              F.col(f"d{i}").cast("long").alias("distinct_values"))
-                     for i, name in enumerate(specs)])
-    return stats.select(F.lit(feed).alias("feed"), F.col("_rows").alias("rows"),
-                        F.inline(rows)).select("feed", "column_name", "rows", "nulls", "blanks",
-                                               "padded", "distinct_values")
+        counts = {"rows": n, "nulls": F.when(c.isNull(), n),
+                  **{name: F.when(check(c), n) if text else F.lit(0) for name, check in text_checks.items()}}
+        values = df.groupBy(F.col(field.name).alias("value")).agg(F.count("*").alias("n"))
+        parts.append(values.agg(
+            F.lit(field.name).alias("column_name"),
+            *(F.coalesce(F.sum(v), F.lit(0)).cast("long").alias(name) for name, v in counts.items()),
+            F.count("value").alias("distinct_values")))
+    return reduce(DataFrame.union, parts)
 
 
 def profile_feeds(feeds: dict[str, DataFrame]) -> DataFrame:
     """Per feed and column: rows, NULLs, blanks, padded values and distinct values."""
-    parts = [_profile(feed, df) for feed, df in feeds.items()]
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
-    return result
+    parts = [profile_columns(df, blanks=is_blank, padded=lambda c: ~is_blank(c) & has_outer_spaces(c))
+             .select(F.lit(feed).alias("feed"), "*") for feed, df in feeds.items()]
+    return reduce(DataFrame.union, parts)
+
+
+def profile_tables(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per table and column: row_count, nulls, empties (texts of length 0) and distinct_values."""
+    parts = [profile_columns(df, empties=lambda c: c == "")
+             .select(F.lit(table).alias("table_name"), "column_name", F.col("rows").alias("row_count"), "nulls", "empties",
+                     "distinct_values") for table, df in tables.items()]
+    return reduce(DataFrame.union, parts)
 
 
 def customer_key_crosswalk(silver_crm: DataFrame, silver_erp: DataFrame, silver_loc: DataFrame,

@@ -32,7 +32,8 @@ def _store(spark: SparkSession, feeds_dir: str) -> TableStore:
 
 
 def _table(spark: SparkSession, feeds_dir: str, name: str) -> DataFrame:
-    return _store(spark, feeds_dir).table(name)
+    """One table; feeds that it doesn't depend on aren't looked at."""
+    return ensure_warehouse(spark, feeds_dir, tables=[name]).table(name)
 
 
 def _star(spark: SparkSession, feeds_dir: str, customers: Sequence[str] = (),
@@ -269,6 +270,8 @@ def merge_sales_increment(spark, feeds_dir, batches: int = 4):
     feed = read_feed(spark, feeds_dir, "crm_sales_details")
     low, high = feed.agg(F.min("landed_at"), F.max("landed_at")).first()
     root = _scratch(spark, "sales-increment")
+    if high is None:
+        return incremental.read_increments(spark, root)
     result = None
     for i in range(1, batches + 1):
         cutoff = high if i == batches else low + (high - low) * i / batches

@@ -1,43 +1,67 @@
 """Warehouse refresh: feeds to bronze, silver and gold in one atomic commit.
 
 Every table of a refresh is written to a fresh folder and recorded as
-staged; the fifteen tables become visible together in one commit record.
-Readers therefore see either the previous refresh or the new one, never a
-mix, and a failed refresh leaves the previous tables readable.  Writes
-validate as they go: a value the bronze tables cannot hold fails the job
-before anything is committed.
-
-A stopped refresh can be resumed: staged tables of the stopped run with the
-same inputs and parameters are complete (a table is recorded only after
-its write finished) and are kept; folders without a record are partial and
-are never read.  The remaining steps run in layer order and the run commits
-as if uninterrupted.
+staged; the tables become visible together in one commit record.  Readers
+therefore see either the previous refresh or the new one, never a mix, and a
+failed refresh leaves the previous tables readable.  Writes validate as they
+go: a value the bronze tables cannot hold, or a column that differs from the
+declared schema, fails the table before anything is committed.
+
+With each table goes a signature of all that it was made from: its rules'
+version, the run's parameters and the signatures of its sources, down to the
+feed files.  A stored table whose signature still holds is not built again, so
+a changed feed rebuilds the tables that depend on it and a stopped refresh
+goes on where it ended.
 """
 
 from __future__ import annotations
 
 import hashlib
 import json
+from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cairn.plans import bronze, gold, silver
+from cairn.schemas import BRONZE_DDL, GOLD_DDL, SILVER_DDL, ddl_schema
 from cairn.session import shared_dir
 from cairn.sources.feeds import feed_path, read_feed
 from cairn.sources.store import TableStore, new_run_id
 
-BRONZE_STEPS = list(bronze.BRONZE_JOBS.items())          # (feed, table)
-SILVER_STEPS = [
-    ("silver_customers", "bronze_crm_customers"),
-    ("silver_products", "bronze_crm_products"),
-    ("silver_sales", "bronze_crm_sales"),
-    ("silver_erp_customers", "bronze_erp_customers"),
-    ("silver_erp_locations", "bronze_erp_locations"),
-    ("silver_erp_categories", "bronze_erp_categories"),
-]
+# Silver table for each feed.
+SILVER_TABLES = {
+    "crm_cust_info": "silver_customers",
+    "crm_prd_info": "silver_products",
+    "crm_sales_details": "silver_sales",
+    "erp_cust_az12": "silver_erp_customers",
+    "erp_loca101": "silver_erp_locations",
+    "erp_px_cat_g1v2": "silver_erp_categories",
+}
 GOLD_TABLES = ["dim_customers", "dim_products", "fact_sales"]
-TABLE_ORDER = [t for _, t in BRONZE_STEPS] + [t for t, _ in SILVER_STEPS] + GOLD_TABLES
+TABLE_ORDER = [*bronze.BRONZE_JOBS.values(), *SILVER_TABLES.values(), *GOLD_TABLES]
+
+# What each table is made from: a feed or other tables.
+SOURCES = {
+    **{table: [feed] for feed, table in bronze.BRONZE_JOBS.items()},
+    **{table: [bronze.BRONZE_JOBS[feed]] for feed, table in SILVER_TABLES.items()},
+    "dim_customers": ["silver_customers", "silver_erp_customers", "silver_erp_locations"],
+    "dim_products": ["silver_products", "silver_erp_categories"],
+    "fact_sales": ["silver_sales", "dim_customers", "dim_products"],
+}
+# Tables of one step don't depend on each other.
+STEPS = [list(bronze.BRONZE_JOBS.values()), list(SILVER_TABLES.values()), GOLD_TABLES[:2], GOLD_TABLES[2:]]
+
+# Versions of the tables' rules.  Raise a table's number when its rules change,
+# so that results stored under the old rules are built again.
+RULES = dict.fromkeys(TABLE_ORDER, 1)
+
+SCHEMAS = {
+    **{table: ddl_schema(BRONZE_DDL[feed]) for feed, table in bronze.BRONZE_JOBS.items()},
+    **{table: ddl_schema(SILVER_DDL[feed]) for feed, table in SILVER_TABLES.items()},
+    **{table: ddl_schema(GOLD_DDL[table]) for table in GOLD_TABLES},
+}
 
 # SQL names under which the stored tables are published.
 SQL_VIEWS = {
@@ -59,29 +83,11 @@ SQL_VIEWS = {
 }
 
 
-def feeds_fingerprint(spark: SparkSession, feeds_dir: str, fmt: str = "parquet") -> str:
-    """Digest of the feed files' paths, sizes and modification times."""
-    parts = []
-    try:
-        jvm = spark.sparkContext._jvm
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        for feed, _ in BRONZE_STEPS:
-            path = jvm.org.apache.hadoop.fs.Path(feed_path(feeds_dir, feed, fmt))
-            fs = path.getFileSystem(conf)
-            for status in fs.listStatus(path):
-                parts.append(f"{status.getPath().toString()}|{status.getLen()}|"
-                             f"{status.getModificationTime()}")
-    except Exception:
-        return ""
-    return hashlib.sha1("\n".join(sorted(parts)).encode()).hexdigest()
-
-
-def run_params(spark: SparkSession, feeds_dir: str, as_of=None, load_ts=None,
-               fmt: str = "parquet") -> dict:
-    return {"feeds_dir": feeds_dir.rstrip("/"), "fmt": fmt,
-            "as_of": str(as_of or silver.DEFAULT_AS_OF),
-            "load_ts": str(load_ts or silver.DEFAULT_LOAD_TS),
-            "fingerprint": feeds_fingerprint(spark, feeds_dir, fmt)}
+def feed_fingerprint(spark: SparkSession, feeds_dir: str, feed: str, fmt: str = "parquet") -> str:
+    """Number and digest of a feed's files by path, size and modification time; contents aren't read."""
+    files = spark.read.format("binaryFile").load(feed_path(feeds_dir, feed, fmt))
+    digest = F.xxhash64("path", "length", "modificationTime").cast("decimal(20,0)")
+    return "-".join(str(v) for v in files.agg(F.count("*"), F.sum(digest)).first())
 
 
 def default_root(spark: SparkSession, feeds_dir: str, fmt: str = "parquet") -> str:
@@ -90,164 +96,155 @@ def default_root(spark: SparkSession, feeds_dir: str, fmt: str = "parquet") -> s
     return f"{shared_dir(spark)}/cairn-warehouse/{digest}"
 
 
-def _row_counts(spark: SparkSession, counts: list[tuple[str, int]]) -> DataFrame:
-    return spark.createDataFrame(counts, "table_name string, row_count bigint")
-
-
-class _Run:
-    """One refresh attempt: stages tables, reusing complete ones when resuming."""
-
-    def __init__(self, spark, store: TableStore, params: dict, run_id: str,
-                 reuse: dict[str, dict] | None = None):
-        self.spark, self.store, self.params, self.run_id = spark, store, params, run_id
-        self.entries: dict[str, dict] = dict(reuse or {})
-
-    def read(self, table: str) -> DataFrame:
+class Refresh:
+    """One refresh attempt of some tables and of all that they are made from."""
+
+    def __init__(self, spark: SparkSession, feeds_dir: str, root: str | None = None, as_of=None,
+                 load_ts=None, fmt: str = "parquet"):
+        self.spark, self.feeds_dir, self.fmt = spark, feeds_dir.rstrip("/"), fmt
+        self.as_of = str(as_of or silver.DEFAULT_AS_OF)
+        self.load_ts = str(load_ts or silver.DEFAULT_LOAD_TS)
+        self.store = TableStore(spark, root or default_root(spark, feeds_dir, fmt), SCHEMAS)
+        self.run_id = new_run_id()
+        self.entries: dict[str, dict] = {}
+        self.rebuilt: list[str] = []
+        self._signatures: dict[str, str] = {}
+
+    def signature(self, name: str) -> str:
+        """Digest of all that a table, or a feed, is made from."""
+        if name not in self._signatures:
+            if name in SOURCES:
+                parts = [name, RULES[name], *map(self.signature, SOURCES[name])]
+                if name in SILVER_TABLES.values():
+                    parts += [self.as_of, self.load_ts]
+                self._signatures[name] = hashlib.sha1(json.dumps(parts).encode()).hexdigest()
+            else:
+                self._signatures[name] = feed_fingerprint(self.spark, self.feeds_dir, name, self.fmt)
+        return self._signatures[name]
+
+    def _read(self, table: str) -> DataFrame:
         return self.store.table(table, self.entries[table])
 
-    def rows(self, table: str) -> int:
+    def _rows(self, table: str) -> int:
         return int(self.entries[table]["rows"])
 
-    def step(self, table: str, build) -> None:
-        if table not in self.entries:
-            self.entries[table] = self.store.stage(table, build(), self.run_id, self.params)
-
-    def steps(self, builders: dict) -> None:
-        """Run independent steps concurrently; Spark schedules their jobs side by side."""
-        todo = {t: b for t, b in builders.items() if t not in self.entries}
-        if len(todo) <= 1:
-            for table, build in todo.items():
-                self.step(table, build)
-            return
-        with ThreadPoolExecutor(max_workers=len(todo)) as pool:
-            futures = [pool.submit(self.step, t, b) for t, b in todo.items()]
-            for future in futures:
-                future.result()
-
-    def bronze(self) -> None:
-        p = self.params
-        self.steps({table: (lambda f=feed: bronze.bronze_table(
-            f, read_feed(self.spark, p["feeds_dir"], f, p["fmt"])))
-            for feed, table in BRONZE_STEPS})
-
-    def silver(self) -> None:
-        p = self.params
-        builders = {
-            "silver_customers": lambda: silver.silver_customers(
-                self.read("bronze_crm_customers"), p["load_ts"]),
-            "silver_products": lambda: silver.silver_products(
-                self.read("bronze_crm_products"), p["load_ts"]),
-            "silver_sales": lambda: silver.silver_sales(
-                self.read("bronze_crm_sales"), p["load_ts"]),
-            "silver_erp_customers": lambda: silver.silver_erp_customers(
-                self.read("bronze_erp_customers"), p["as_of"], p["load_ts"]),
-            "silver_erp_locations": lambda: silver.silver_erp_locations(
-                self.read("bronze_erp_locations"), p["load_ts"]),
-            "silver_erp_categories": lambda: silver.silver_erp_categories(
-                self.read("bronze_erp_categories"), p["load_ts"]),
-        }
-        self.steps(builders)
-
-    def gold(self) -> None:
-        self.steps({
-            "dim_customers": lambda: gold.dim_customers(
-                self.read("silver_customers"), self.read("silver_erp_customers"),
-                self.read("silver_erp_locations")),
-            "dim_products": lambda: gold.dim_products(
-                self.read("silver_products"), self.read("silver_erp_categories"),
-                category_rows=self.rows("silver_erp_categories")),
-        })
-        self.step("fact_sales", lambda: gold.fact_sales(
-            self.read("silver_sales"), self.read("dim_products"), self.read("dim_customers"),
-            product_rows=self.rows("dim_products"), customer_rows=self.rows("dim_customers")))
-
-    def commit(self, tables: list[str]) -> list[tuple[str, int]]:
-        self.store.commit(self.run_id, [self.entries[t] for t in tables], self.params)
+    def _plan(self, table: str) -> DataFrame:
+        if table in bronze.BRONZE_JOBS.values():
+            feed = SOURCES[table][0]
+            return bronze.bronze_table(feed, read_feed(self.spark, self.feeds_dir, feed, self.fmt))
+        inputs = [self._read(source) for source in SOURCES[table]]
+        if table == "silver_erp_customers":
+            return silver.silver_erp_customers(*inputs, self.as_of, self.load_ts)
+        if table in SILVER_TABLES.values():
+            return getattr(silver, table)(*inputs, self.load_ts)
+        if table == "dim_customers":
+            return gold.dim_customers(*inputs)
+        if table == "dim_products":
+            return gold.dim_products(*inputs, category_rows=self._rows("silver_erp_categories"))
+        sales, customers, products = inputs
+        return gold.fact_sales(sales, products, customers, product_rows=self._rows("dim_products"),
+                               customer_rows=self._rows("dim_customers"))
+
+    def _build(self, table: str, stored: dict[str, dict]) -> None:
+        """Keep the stored table if it was made from the same, else build it."""
+        made_from = {"signature": self.signature(table)}
+        if table in stored and json.loads(stored[table]["meta"] or "{}") == made_from:
+            self.entries[table] = stored[table]
+        else:
+            self.entries[table] = self.store.stage(table, self._plan(table), self.run_id, made_from)
+            self.rebuilt.append(table)
+
+    def build(self, stored: dict[str, dict], tables: Iterable[str] = TABLE_ORDER) -> list[Exception]:
+        """Bring the tables up to date, those of one step side by side; returns what went wrong.
+
+        An error stops only the tables that depend on the one it occurred in.
+        """
+        needed = set(tables)
+        if needed & set(GOLD_TABLES):
+            needed |= set(GOLD_TABLES)      # the fact holds the keys of its dimensions
+        for step in reversed(STEPS):
+            needed |= {source for table in step if table in needed for source in SOURCES[table] if source in SOURCES}
+        errors = []
+        for step in STEPS:
+            ready = [t for t in step if t in needed and all(s in self.entries or s not in SOURCES for s in SOURCES[t])]
+            with ThreadPoolExecutor(max_workers=len(step)) as pool:
+                done = [pool.submit(self._build, table, stored) for table in ready]
+            errors += [f.exception() for f in done if f.exception()]
+        return errors
+
+    def commit(self) -> None:
+        """Make the tables built visible together; gold tables only if all three are up to date."""
+        whole = all(t in self.entries for t in GOLD_TABLES)
+        ready = [t for t in TABLE_ORDER if t in self.entries and (whole or t not in GOLD_TABLES)]
         current = self.store.current()
-        self.store.publish({v: t for v, t in SQL_VIEWS.items() if t in current})
-        return [(t, self.rows(t)) for t in tables]
+        new = [self.entries[t] for t in ready if current.get(t, {}).get("path") != self.entries[t]["path"]]
+        if new:
+            self.store.commit(self.run_id, new)
+        self.store.publish({v: t for v, t in SQL_VIEWS.items() if t in ready})
+
+    def finish(self, stored: dict[str, dict], shown: Iterable[str] = TABLE_ORDER) -> DataFrame:
+        """Build and commit all tables or, after any error, none; returns row counts."""
+        errors = self.build(stored)
+        if errors:
+            raise errors[0]
+        self.commit()
+        return self.spark.createDataFrame([(t, self._rows(t)) for t in shown], "table_name string, row_count bigint")
 
 
 def build_warehouse(spark: SparkSession, feeds_dir: str, root: str | None = None,
                     as_of=None, load_ts=None, fmt: str = "parquet") -> DataFrame:
     """Full refresh of all fifteen tables; returns ``(table_name, row_count)``."""
-    root = root or default_root(spark, feeds_dir, fmt)
-    params = run_params(spark, feeds_dir, as_of, load_ts, fmt)
-    run = _Run(spark, TableStore(spark, root), params, new_run_id())
-    run.bronze()
-    run.silver()
-    run.gold()
-    return _row_counts(spark, run.commit(TABLE_ORDER))
-
-
-def _same_params(entry: dict, params: dict) -> bool:
-    return bool(params["fingerprint"]) and json.loads(entry["meta"] or "{}") == params
+    return Refresh(spark, feeds_dir, root, as_of, load_ts, fmt).finish({})
 
 
 def resume_warehouse_build(spark: SparkSession, feeds_dir: str, root: str | None = None,
                            as_of=None, load_ts=None, fmt: str = "parquet") -> DataFrame:
-    """Finish the latest stopped refresh with the same inputs and parameters.
+    """Finish a stopped refresh with the same inputs and parameters.
 
-    Complete staged tables of that run are kept; everything else is rebuilt
-    in layer order; then all fifteen tables are committed together.  With
-    no stopped run this is a full refresh.
+    Tables that stopped refreshes completed are kept if they were made from
+    the same; everything else is rebuilt in layer order; then all fifteen
+    tables are committed together.  With no stopped run this is a full refresh.
     """
-    root = root or default_root(spark, feeds_dir, fmt)
-    params = run_params(spark, feeds_dir, as_of, load_ts, fmt)
-    store = TableStore(spark, root)
-    log = sorted(store.log(), key=lambda r: r["seq"])
-    committed_runs = {r["run_id"] for r in log if r["kind"] == "commit"}
-    stopped = [r for r in log if r["kind"] == "staged" and r["run_id"] not in committed_runs
-               and _same_params(r, params)]
-    if stopped:
-        run_id = stopped[-1]["run_id"]
-        reuse = {r["table"]: r for r in stopped if r["run_id"] == run_id}
-    else:
-        run_id, reuse = new_run_id(), {}
-    run = _Run(spark, store, params, run_id, reuse)
-    run.bronze()
-    run.silver()
-    run.gold()
-    return _row_counts(spark, run.commit(TABLE_ORDER))
+    refresh = Refresh(spark, feeds_dir, root, as_of, load_ts, fmt)
+    log = sorted(refresh.store.log(), key=lambda r: r["seq"])
+    committed = {r["path"] for r in log if r["kind"] == "commit"}
+    return refresh.finish({r["table"]: r for r in log if r["path"] not in committed})
 
 
 def refresh_gold(spark: SparkSession, feeds_dir: str, root: str | None = None,
                  as_of=None, load_ts=None, fmt: str = "parquet") -> DataFrame:
     """Rebuild and republish both dimensions and the fact together.
 
-    Reads the committed silver tables built from these feeds and parameters;
-    when there are none, bronze and silver are built first and committed
-    with the gold tables.
+    Committed bronze and silver tables are used as they are if they were made
+    from these feeds and parameters, else rebuilt and committed as well.
+    """
+    refresh = Refresh(spark, feeds_dir, root, as_of, load_ts, fmt)
+    stored = {t: e for t, e in refresh.store.current().items() if t not in GOLD_TABLES}
+    return refresh.finish(stored, GOLD_TABLES)
+
+
+def refresh_changed(spark: SparkSession, feeds_dir: str, root: str | None = None,
+                    as_of=None, load_ts=None, fmt: str = "parquet") -> DataFrame:
+    """Rebuild the tables whose feeds, sources, rules or parameters changed.
+
+    Returns ``(table_name, rebuilt, row_count)``.  A faulty feed stops only the
+    tables that depend on it: the others are committed, then its error is raised.
     """
-    root = root or default_root(spark, feeds_dir, fmt)
-    params = run_params(spark, feeds_dir, as_of, load_ts, fmt)
-    store = TableStore(spark, root)
-    current = store.current()
-    silver_tables = [t for t, _ in SILVER_STEPS]
-    reuse = {}
-    if all(t in current and _same_params(current[t], params) for t in silver_tables):
-        reuse = {t: current[t] for t in silver_tables}
-    run = _Run(spark, store, params, new_run_id(), reuse)
-    tables = list(GOLD_TABLES)
-    if not reuse:
-        run.bronze()
-        run.silver()
-        tables = TABLE_ORDER
-    run.gold()
-    counts = run.commit(tables)
-    return _row_counts(spark, [c for c in counts if c[0] in GOLD_TABLES])
-
-
-def ensure_warehouse(spark: SparkSession, feeds_dir: str, root: str | None = None,
-                     as_of=None, load_ts=None, fmt: str = "parquet") -> TableStore:
-    """The store holding a refresh of these feeds and parameters, built if missing."""
-    root = root or default_root(spark, feeds_dir, fmt)
-    params = run_params(spark, feeds_dir, as_of, load_ts, fmt)
-    store = TableStore(spark, root)
-    current = store.current()
-    if not all(t in current and _same_params(current[t], params) for t in TABLE_ORDER):
-        build_warehouse(spark, feeds_dir, root, as_of, load_ts, fmt)
-        store.log(refresh=True)
-    else:
-        store.publish(SQL_VIEWS)
-    return store
+    refresh = Refresh(spark, feeds_dir, root, as_of, load_ts, fmt)
+    errors = refresh.build(refresh.store.current())
+    refresh.commit()
+    if errors:
+        raise errors[0]
+    rows = [(t, t in refresh.rebuilt, int(refresh.entries[t]["rows"])) for t in TABLE_ORDER]
+    return spark.createDataFrame(rows, "table_name string, rebuilt boolean, row_count bigint")
+
+
+def ensure_warehouse(spark: SparkSession, feeds_dir: str, root: str | None = None, as_of=None,
+                     load_ts=None, fmt: str = "parquet", tables: Iterable[str] = TABLE_ORDER) -> TableStore:
+    """The store with the named tables up to date; only they and their sources are looked at."""
+    refresh = Refresh(spark, feeds_dir, root, as_of, load_ts, fmt)
+    errors = refresh.build(refresh.store.current(), tables)
+    if errors:
+        raise errors[0]
+    refresh.commit()
+    return refresh.store

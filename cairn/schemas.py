@@ -1,8 +1,7 @@
 """Fixed schemas of the six feeds and of the bronze, silver and gold tables.
 
 Feeds are bound by position.  The Parquet extracts carry the types in
-``FEED_COLUMNS``; a CSV extract is read with every field as text and coerced
-the same way.  Schemas are never inferred.
+``FEED_COLUMNS``; the fields of a CSV extract are coerced to the same types.  Schemas are never inferred.
 """
 
 from __future__ import annotations
@@ -100,12 +99,9 @@ def _struct(pairs: list[tuple[str, str]]) -> T.StructType:
     return T.StructType([T.StructField(n, _TYPES[t](), True) for n, t in pairs])
 
 
-def feed_schema(feed: str, as_text: bool = False) -> T.StructType:
-    """StructType of a feed; ``as_text`` gives the all-string CSV form."""
-    pairs = FEED_COLUMNS[feed]
-    if as_text:
-        pairs = [(n, "string") for n, _ in pairs]
-    return _struct(pairs)
+def feed_schema(feed: str) -> T.StructType:
+    """StructType of a feed."""
+    return _struct(FEED_COLUMNS[feed])
 
 
 def ddl_schema(ddl: str) -> T.StructType:

@@ -1,9 +1,12 @@
 """Feed scans.
 
 A feed is one extract of a source table, read with its fixed schema.  The
-extracts are Parquet files named after the feed (``<dir>/<feed>.parquet``);
-comma-separated extracts with a header row, unquoted and bound by position,
-are read with ``fmt="csv"``.  No schema is inferred.
+extracts are Parquet files named after the feed (``<dir>/<feed>.parquet``).
+
+Comma-separated extracts are read with ``fmt="csv"``: a header line, whose names
+don't matter, CRLF line ends and no quoting.  ``\\N`` means NULL, and a backslash
+stands before each comma, backslash, CR or LF inside a value.  Lines with
+missing or extra fields fail the load.  No schema is inferred.
 """
 
 from __future__ import annotations
@@ -19,24 +22,39 @@ def feed_path(feeds_dir: str, feed: str, fmt: str = "parquet") -> str:
     return f"{feeds_dir.rstrip('/')}/{feed}.{suffix}"
 
 
-def _typed_from_text(df: DataFrame, feed: str) -> DataFrame:
-    """Coerce an all-text CSV feed to the extract types.
+def csv_columns(feed: str) -> list[tuple[str, str]]:
+    """Columns of a feed's comma-separated extract; it has no landing time."""
+    return [(name, kind) for name, kind in FEED_COLUMNS[feed] if name != "landed_at"]
+
+
+def _read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Column ``line``: the lines of CSV files but the first of each, escapes and commas as they are."""
+    # No line holds the separator, so that each is one field.
+    return spark.read.schema("line string").options(
+        header=True, sep="\x01", quote="", lineSep="\r\n", mode="FAILFAST", ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False).csv(path)
+
 
-    ``\\N`` means NULL.  A numeric field that is not a whole number fails the
-    job; blank numeric fields are NULL.
-    """
-    cols = []
-    for name, type_name in FEED_COLUMNS[feed]:
-        raw = F.when(F.col(name) != F.lit("\\N"), F.col(name))
-        if type_name == "string":
-            cols.append(raw.alias(name))
-            continue
-        text = F.nullif(F.trim(raw), F.lit(""))
-        value = text.try_cast(type_name)
-        message = F.concat(F.lit(f"{feed}.{name}: not a {type_name}: "), text)
-        cols.append(F.when(text.isNotNull() & value.isNull(), F.raise_error(message).cast(type_name))
-                    .otherwise(value).alias(name))
-    return df.select(*cols)
+def _read_csv(spark: SparkSession, path: str, feed: str) -> DataFrame:
+    """Split lines into typed fields; a broken line or number fails the job."""
+    columns = csv_columns(feed)
+    # Every field follows a comma; a backslash takes the next character with it.
+    fields = F.regexp_extract_all(F.concat(F.lit(","), "line"), F.lit(r"(?s),((?:[^\\,]++|\\.)*+)"), F.lit(1))
+    whole = (F.size("fields") == len(columns)) & (F.array_join("fields", ",") == F.col("line"))
+    broken = F.raise_error(F.concat(F.lit(f"{feed}: not {len(columns)} fields: "), "line")).cast("array<string>")
+    checked = (_read_lines(spark, path).select("line", fields.alias("fields"))
+               .select(F.when(whole, F.col("fields")).otherwise(broken).alias("fields")))
+    made = {}
+    for i, (name, kind) in enumerate(columns):
+        field = F.get("fields", F.lit(i))
+        text = F.when(field != "\\N", F.regexp_replace(field, r"(?s)\\(.)", "$1"))
+        if kind != "string":
+            digits = F.nullif(F.trim(text), F.lit(""))
+            value = digits.try_cast(kind)
+            wrong = F.raise_error(F.concat(F.lit(f"{feed}.{name}: not a {kind}: "), digits)).cast(kind)
+            text = F.when(digits.isNotNull() & value.isNull(), wrong).otherwise(value)
+        made[name] = text
+    return checked.select(*(made.get(name, F.lit(None).cast(kind)).alias(name) for name, kind in FEED_COLUMNS[feed]))
 
 
 def read_feed(spark: SparkSession, feeds_dir: str, feed: str, fmt: str = "parquet") -> DataFrame:
@@ -48,12 +66,7 @@ def read_feed(spark: SparkSession, feeds_dir: str, feed: str, fmt: str = "parque
         df = spark.read.schema(feed_schema(feed)).parquet(path)
         return df.select(*[name for name, _ in FEED_COLUMNS[feed]])
     if fmt == "csv":
-        df = (spark.read.schema(feed_schema(feed, as_text=True))
-              .options(header=True, quote="", escape="", mode="FAILFAST",
-                       ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
-                       nullValue=None, emptyValue="")
-              .csv(path))
-        return _typed_from_text(df, feed)
+        return _read_csv(spark, path, feed)
     raise ValueError(f"unsupported feed format {fmt!r}")
 
 

@@ -42,11 +42,16 @@ LOG_SCHEMA = T.StructType([
 
 
 class TableStore:
-    """Tables under ``root`` with an append-only commit log."""
+    """Tables under ``root`` with an append-only commit log.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``schemas`` declares the columns of tables by name: other columns can't be
+    written to them, and reading them infers nothing.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schemas: dict[str, T.StructType] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.schemas = schemas or {}
         self._cached: list[dict] | None = None
         self._lock = threading.Lock()
 
@@ -111,6 +116,8 @@ class TableStore:
     # -- writes ----------------------------------------------------------
     def stage(self, table: str, df: DataFrame, run_id: str, meta: dict | None = None) -> dict:
         """Write ``df`` to a new folder and record it as staged (not yet visible)."""
+        if table in self.schemas:
+            require_schema(df, self.schemas[table], table)
         version = f"{run_id}-{uuid.uuid4().hex[:8]}"
         path = f"{self.root}/data/{table}/{version}"
         df.write.mode("errorifexists").parquet(path)
@@ -156,7 +163,8 @@ class TableStore:
         entry = entry or self.current().get(table)
         if entry is None:
             raise KeyError(f"table {table!r} has no committed version in {self.root}")
-        return self.spark.read.parquet(entry["path"])
+        reader = self.spark.read.schema(self.schemas[table]) if table in self.schemas else self.spark.read
+        return reader.parquet(entry["path"])
 
     def rows(self, table: str) -> int:
         return int(self.current()[table]["rows"])
@@ -168,6 +176,13 @@ class TableStore:
             self.table(table, current[table]).createOrReplaceTempView(view)
 
 
+def require_schema(df: DataFrame, schema: T.StructType, table: str) -> None:
+    """Raise unless the columns have the declared names, order and types."""
+    found, declared = ([(f.name, f.dataType.simpleString()) for f in s] for s in (df.schema, schema))
+    if found != declared:
+        raise ValueError(f"{table}: columns {found} differ from the declared {declared}")
+
+
 def new_run_id() -> str:
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
     return f"{stamp}-{uuid.uuid4().hex[:6]}"

@@ -142,10 +142,9 @@ def test_upsert_customers(spark, scratch):
 
 def test_resume_matches_full_refresh(spark, scratch):
     feeds = data_dir("sf0.001")
-    params = warehouse.run_params(spark, feeds)
     root = os.path.join(scratch, "wh")
-    stopped = warehouse._Run(spark, TableStore(spark, root), params, "stopped-run")
-    stopped.bronze()
+    stopped = warehouse.Refresh(spark, feeds, root)
+    assert stopped.build({}, ["silver_products", "bronze_crm_sales"]) == []
     # A partial folder left by the stopped run must never be read.
     read_feed(spark, feeds, "crm_sales_details").limit(5).write.parquet(
         f"{root}/data/silver_sales/stopped-run-partial")
@@ -158,8 +157,9 @@ def test_resume_matches_full_refresh(spark, scratch):
     store, fresh = TableStore(spark, root), TableStore(spark, full_root)
     for table in ("silver_sales", "fact_sales", "dim_customers"):
         assert rows_of(store.table(table)) == rows_of(fresh.table(table))
-    staged = [r for r in store.log() if r["kind"] == "commit"]
-    assert {r["run_id"] for r in staged} == {"stopped-run"}
+    current = store.current()
+    assert {t for t, e in current.items() if e["path"] in [s["path"] for s in stopped.entries.values()]} == {
+        "bronze_crm_products", "silver_products", "bronze_crm_sales"}
 
 
 def test_failed_load_keeps_previous_tables(spark, scratch):
