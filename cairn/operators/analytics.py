@@ -12,7 +12,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cairn.functions import fold
+from cairn.functions import fold, repair_sales_measures
 from cairn.operators.joins import broadcast_if_bounded
 from cairn.operators.sequence import assign_sequence, running_position
 from cairn.plans.silver import as_of_lit
@@ -324,3 +324,99 @@ def landing_latency(raw_sales: DataFrame, late_after_days: int = 2) -> DataFrame
                  F.avg(lag).alias("mean_lag_days"),
                  F.max(lag).cast("int").alias("max_lag_days"),
                  F.count(F.when(lag > late_after_days, 1)).alias("late_lines")))
+
+
+# Order years with a column of their own in the country and month comparison.
+PIVOT_YEARS = range(2019, 2025)
+
+
+def sales_by_country_month_pivot(s: DataFrame) -> DataFrame:
+    """Revenue per country and calendar month, one column per order year.
+
+    ``revenue_other`` holds all other years and rows without an order date.
+    """
+    year, sales = F.year("sls_order_dt"), F.col("sls_sales")
+    own = [F.sum(F.when(year == y, sales)).cast("long").alias(f"revenue_{y}") for y in PIVOT_YEARS]
+    other = F.sum(F.when(~F.coalesce(year.isin(*PIVOT_YEARS), F.lit(False)), sales)).cast("long").alias("revenue_other")
+    per = (s.groupBy(fold(F.col("country")).alias("_c"), F.month("sls_order_dt").alias("order_month"))
+           .agg(F.min("country").alias("country"), *own, other))
+    return _spelling(per, "country", "_c").select("country", "order_month", *(f"revenue_{y}" for y in PIVOT_YEARS),
+                                                  "revenue_other")
+
+
+def order_backlog(silver_sales: DataFrame) -> DataFrame:
+    """Lines, orders and value open on each day, and lines past their due date.
+
+    A line is open from its order date up to the day before its ship date.
+    Every line adds a change on its first day and one after its last; the
+    running sums of all changes are the backlog, so that long open lines cost
+    no more than short ones.
+    """
+    lines = (silver_sales.where("sls_order_dt < sls_ship_dt")
+             .select("sls_ord_num", F.col("sls_order_dt").alias("start"), F.col("sls_ship_dt").alias("end"),
+                     F.date_add("sls_due_dt", 1).alias("late_from"), F.coalesce("sls_sales", F.lit(0)).cast("long").alias("value")))
+    # Of each order's lines only the days that no earlier line covers count.
+    earlier = Window.partitionBy("sls_ord_num").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
+    orders = (lines.where("sls_ord_num is not null").select("sls_ord_num", "start", "end").distinct()
+              .select(F.greatest("start", F.max("end").over(earlier)).alias("start"), "end"))
+    late = lines.where("late_from is not null").select(F.greatest("start", "late_from").alias("start"), "end")
+    measures = ["open_lines", "open_orders", "open_value", "overdue_lines"]
+
+    def changes(spans: DataFrame, **amounts: str) -> DataFrame:
+        amount = [F.col(amounts[m]) if m in amounts else F.lit(0).cast("long") for m in measures]
+        edges = F.array(F.struct(F.col("start").alias("day"), *(a.alias(m) for a, m in zip(amount, measures))),
+                        F.struct(F.col("end").alias("day"), *((-a).alias(m) for a, m in zip(amount, measures))))
+        return spans.where(F.col("start") < F.col("end")).select(F.inline(edges))
+
+    one = F.lit(1).cast("long").alias("one")
+    daily = (changes(lines.select("*", one), open_lines="one", open_value="value")
+             .union(changes(orders.select("*", one), open_orders="one"))
+             .union(changes(late.select("*", one), overdue_lines="one"))
+             .groupBy("day").agg(*(F.sum(m).alias(m) for m in measures)))
+    # One row per calendar day with a change: a window over all of them stays small.
+    by_day = Window.orderBy("day")
+    running = daily.select("day", F.lead("day").over(by_day).alias("next"), *(F.sum(m).over(by_day).alias(m) for m in measures))
+    return (running.where("open_lines > 0")
+            .select(F.explode(F.sequence("day", F.date_sub("next", 1))).alias("day"), *measures))
+
+
+def reconcile_sales_revenue(bronze_sales: DataFrame, silver_customers: DataFrame, silver_erp_customers: DataFrame,
+                            silver_erp_locations: DataFrame, silver_products: DataFrame, dim_customers: DataFrame,
+                            dim_products: DataFrame) -> DataFrame:
+    """What becomes of the sales lines' revenue on the way to the fact, by outcome.
+
+    Outcomes, first match wins: the customer is unknown, isn't in the ERP
+    master or has no location; the product is unknown or has no category; the
+    line is loaded once or repeated.
+    """
+    def present(df: DataFrame, column: str, flag: str) -> DataFrame:
+        return df.select(fold(F.col(column)).alias("number")).where("number is not null").distinct().withColumn(flag, F.lit(True))
+
+    customers = (silver_customers.select(F.col("cst_id").alias("sls_cust_id"), fold(F.col("cst_key")).alias("number"))
+                 .join(present(silver_erp_customers, "cid", "in_erp"), "number", "left")
+                 .join(present(silver_erp_locations, "cid", "located"), "number", "left")
+                 .join(dim_customers.groupBy(F.col("customer_id").alias("sls_cust_id")).agg(F.count("*").alias("as_customer")),
+                       "sls_cust_id", "left")
+                 .select("sls_cust_id", "in_erp", "located", "as_customer", F.lit(True).alias("customer")))
+    products = (present(silver_products, "prd_key", "product")
+                .join(dim_products.groupBy(fold(F.col("product_number")).alias("number")).agg(F.count("*").alias("as_product")),
+                      "number", "left"))
+    # Few distinct keys and amounts: lines are combined before they meet the customers and products.
+    repaired, _, _ = repair_sales_measures(F.col("sls_sales"), F.col("sls_quant"), F.col("sls_price"), "silver_sales")
+    lines = (bronze_sales.select("sls_cust_id", fold(F.col("sls_prd_key")).alias("number"), F.col("sls_sales").alias("source"),
+                                 repaired.alias("silver"))
+             .groupBy("sls_cust_id", "number").agg(F.count("*").alias("lines"), F.sum("source").alias("source"),
+                                                   F.sum("silver").alias("silver")))
+    outcome = (F.when(F.col("customer").isNull(), "customer_unknown").when(F.col("in_erp").isNull(), "customer_not_in_erp")
+               .when(F.col("located").isNull(), "customer_not_located").when(F.col("product").isNull(), "product_unknown")
+               .when(F.col("as_product").isNull(), "product_uncategorised")
+               .when(F.col("as_customer") * F.col("as_product") == 1, "loaded").otherwise("repeated"))
+    copies = F.coalesce(F.col("as_customer") * F.col("as_product"), F.lit(0))
+
+    def total(c: Column, name: str) -> Column:
+        return F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(name)
+
+    return (lines.join(customers, "sls_cust_id", "left").join(products, "number", "left")
+            .groupBy(outcome.alias("outcome"))
+            .agg(total(F.col("lines"), "lines"), total(F.col("source"), "source_revenue"), total(F.col("silver"), "silver_revenue"),
+                 total(F.col("lines") * copies, "fact_rows"), total(F.col("silver") * copies, "fact_revenue")))

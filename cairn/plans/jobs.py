@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.operators import analytics, basket, history, models, quality, sketches
-from cairn.plans import incremental
+from cairn.plans import catalog, incremental
 from cairn.plans import silver as silver_plan
 from cairn.plans.warehouse import (build_warehouse as _build, ensure_warehouse,
                                    refresh_gold as _refresh_gold,
@@ -147,6 +147,11 @@ def refresh_gold(spark, feeds_dir):
     return _refresh_gold(spark, feeds_dir)
 
 
+def publish_warehouse_catalog(spark, feeds_dir, database: str = "warehouse"):
+    """Publish the silver and gold tables of the current refresh in a named database."""
+    return catalog.publish(spark, _store(spark, feeds_dir), database)
+
+
 # -- checks and audits -------------------------------------------------------
 
 def check_customer_keys(spark, feeds_dir):
@@ -342,6 +347,21 @@ def customer_revenue_pareto(spark, feeds_dir):
     return analytics.customer_revenue_pareto(_star(spark, feeds_dir, customers=["customer_id"]))
 
 
+def sales_by_country_month_pivot(spark, feeds_dir):
+    return analytics.sales_by_country_month_pivot(_star(spark, feeds_dir, customers=["country"]))
+
+
+def order_backlog(spark, feeds_dir):
+    return analytics.order_backlog(_table(spark, feeds_dir, "silver_sales"))
+
+
+def reconcile_sales_revenue(spark, feeds_dir):
+    store = _store(spark, feeds_dir)
+    return analytics.reconcile_sales_revenue(*map(store.table, (
+        "bronze_crm_sales", "silver_customers", "silver_erp_customers", "silver_erp_locations", "silver_products",
+        "dim_customers", "dim_products")))
+
+
 def landing_latency(spark, feeds_dir):
     return analytics.landing_latency(read_feed(spark, feeds_dir, "crm_sales_details"))
 

@@ -519,4 +519,40 @@ ALL: dict[str, str] = {
         FROM s_customers c JOIN s_erp e ON lower(c.cst_key) = lower(e.cid)
         JOIN s_locations l ON lower(e.cid) = lower(l.cid)""",
         "s_customers", "s_erp", "s_locations"),
+    "order_backlog": statement("""
+        WITH o AS (SELECT unnest(generate_series(sls_order_dt, sls_ship_dt - 1, INTERVAL 1 DAY))::DATE AS day,
+                          sls_ord_num, sls_sales, sls_due_dt
+                   FROM s_sales WHERE sls_order_dt < sls_ship_dt)
+        SELECT day, count(*) AS open_lines, count(DISTINCT sls_ord_num) AS open_orders,
+               coalesce(sum(sls_sales), 0)::BIGINT AS open_value, count(*) FILTER (WHERE sls_due_dt < day) AS overdue_lines
+        FROM o GROUP BY day""", "s_sales"),
+    "sales_by_country_month_pivot": statement("""
+        WITH f AS (SELECT min(country) OVER (PARTITION BY lower(country)) AS country, month(sls_order_dt)::INT AS order_month,
+                          year(sls_order_dt) AS y, sls_sales AS v
+                   FROM g_fact JOIN g_customers USING (customer_key))
+        SELECT country, order_month, """ + ", ".join(
+            f"sum(v) FILTER (WHERE y = {y})::BIGINT AS revenue_{y}" for y in range(2019, 2025)) + """,
+               sum(v) FILTER (WHERE y IS NULL OR y NOT BETWEEN 2019 AND 2024)::BIGINT AS revenue_other
+        FROM f GROUP BY 1, 2""", "g_fact", "g_customers"),
+    "reconcile_sales_revenue": statement("""
+        WITH c AS (SELECT cst_id, lower(cst_key) AS k FROM s_customers),
+             e AS (SELECT DISTINCT lower(cid) AS k FROM s_erp), o AS (SELECT DISTINCT lower(cid) AS k FROM s_locations),
+             p AS (SELECT DISTINCT lower(prd_key) AS k FROM s_products),
+             gc AS (SELECT customer_id, count(*) AS n FROM g_customers GROUP BY 1),
+             gp AS (SELECT lower(product_number) AS k, count(*) AS n FROM g_products GROUP BY 1),
+             l AS (SELECT s.sls_sales AS silver, b.sls_sales AS source, coalesce(gc.n * gp.n, 0) AS n,
+                          CASE WHEN c.cst_id IS NULL THEN 'customer_unknown' WHEN e.k IS NULL THEN 'customer_not_in_erp'
+                               WHEN o.k IS NULL THEN 'customer_not_located' WHEN p.k IS NULL THEN 'product_unknown'
+                               WHEN gp.n IS NULL THEN 'product_uncategorised' WHEN gc.n * gp.n = 1 THEN 'loaded'
+                               ELSE 'repeated' END AS outcome
+                   FROM (SELECT *, row_number() OVER () AS i FROM b_sales) b
+                   JOIN (SELECT *, row_number() OVER () AS i FROM s_sales) s USING (i)
+                   LEFT JOIN c ON c.cst_id = s.sls_cust_id LEFT JOIN e ON e.k = c.k LEFT JOIN o ON o.k = c.k
+                   LEFT JOIN p ON p.k = lower(s.sls_prd_key) LEFT JOIN gp ON gp.k = p.k
+                   LEFT JOIN gc ON gc.customer_id = c.cst_id)
+        SELECT outcome, count(*) AS lines, coalesce(sum(source), 0)::BIGINT AS source_revenue,
+               coalesce(sum(silver), 0)::BIGINT AS silver_revenue, sum(n)::BIGINT AS fact_rows,
+               coalesce(sum(silver * n), 0)::BIGINT AS fact_revenue
+        FROM l GROUP BY outcome""", "b_sales", "s_sales", "s_customers", "s_erp", "s_locations", "s_products", "g_customers",
+        "g_products"),
 }

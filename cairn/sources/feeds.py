@@ -5,8 +5,9 @@ extracts are Parquet files named after the feed (``<dir>/<feed>.parquet``).
 
 Comma-separated extracts are read with ``fmt="csv"``: a header line, whose names
 don't matter, CRLF line ends and no quoting.  ``\\N`` means NULL, and a backslash
-stands before each comma, backslash, CR or LF inside a value.  Lines with
-missing or extra fields fail the load.  No schema is inferred.
+stands before each comma or backslash inside a value.  Lines with missing or
+extra fields fail the load, and so do values that hold a line break.  No schema
+is inferred.
 """
 
 from __future__ import annotations

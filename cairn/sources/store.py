@@ -128,10 +128,13 @@ class TableStore:
         return entry
 
     def commit(self, run_id: str, entries: list[dict], meta: dict | None = None) -> None:
-        """Make staged writes visible together, in one log record file."""
-        text = json.dumps(meta or {}, sort_keys=True)
-        self._append([{"kind": "commit", "run_id": run_id, "table": e["table"],
-                       "path": e["path"], "rows": e["rows"], "meta": text} for e in entries])
+        """Make staged writes visible together, in one log record file.
+
+        Without ``meta`` every table keeps what it was staged with.
+        """
+        text = None if meta is None else json.dumps(meta, sort_keys=True)
+        self._append([{"kind": "commit", "run_id": run_id, "table": e["table"], "path": e["path"],
+                       "rows": e["rows"], "meta": text or e["meta"]} for e in entries])
 
     def write(self, tables: dict[str, DataFrame], run_id: str | None = None,
               meta: dict | None = None) -> dict[str, int]:
