@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cairn.functions import fold, repair_sales_measures
 from cairn.operators.joins import broadcast_if_bounded
-from cairn.operators.sequence import assign_sequence, running_position
+from cairn.operators.sequence import running_position
 from cairn.plans.silver import as_of_lit
 
 
@@ -192,40 +192,34 @@ def order_totals(lines: DataFrame) -> DataFrame:
 
 def nearest_rank_quantiles(df: DataFrame, group: str, value: str,
                            quantiles: dict[str, Fraction]) -> DataFrame:
-    """Exact nearest-rank quantiles of ``value`` per ``group``.
+    """Exact nearest-rank quantiles of ``value`` per ``group``, with ``rows`` and ``total``.
 
     The p-quantile is the value at 1-based rank ceil(p * n) of the group's
-    sorted values.  Rows are numbered globally in (group, value) order
-    without gathering a group into one task; the first position and size
-    of each group come from a small aggregate of the numbered rows.
+    sorted values.  Equal values are counted before they are put in order, so
+    neither a group nor a frequent value is gathered in one task; the ranks
+    are running sums of those counts.
     """
-    numbered = assign_sequence(df.select(group, value),
-                               [F.col(group).asc_nulls_first(), F.col(value).asc_nulls_first()],
-                               "_pos")
-    bounds = numbered.groupBy(F.col(group).alias("_g")).agg(F.min("_pos").alias("_first"),
-                                                            F.count(F.lit(1)).alias("_n"))
-    with_rank = numbered.join(bounds, F.col(group).eqNullSafe(F.col("_g"))) \
-        .select(group, value, (F.col("_pos") - F.col("_first") + 1).alias("_rank"), "_n")
+    counted = df.groupBy(group, value).agg(F.count(F.lit(1)).alias("_k"))
+    summed = running_position(counted, [F.col(group).asc_nulls_first(), F.col(value).asc_nulls_first()],
+                              "_k", "_pos", "_upto")
+    groups = summed.groupBy(F.col(group).alias("_g")).agg(
+        F.min(F.col("_upto") - F.col("_k")).alias("_before"), F.sum("_k").alias("rows"),
+        F.sum(F.col(value) * F.col("_k")).alias("total"))
+    ranked = summed.join(groups, F.col(group).eqNullSafe(F.col("_g")))
     picks = []
     for name, p in quantiles.items():
-        target = F.floor((F.col("_n") * p.numerator + p.denominator - 1) / p.denominator)
-        picks.append(F.max(F.when(F.col("_rank") == target, F.col(value))).alias(name))
-    return with_rank.groupBy(group).agg(*picks)
+        target = F.floor((F.col("rows") * p.numerator + p.denominator - 1) / p.denominator)
+        picks.append(F.min(F.when(F.col("_upto") - F.col("_before") >= target, F.col(value))).alias(name))
+    return ranked.groupBy(group, "rows", "total").agg(*picks)
 
 
 def order_value_stats(s: DataFrame) -> DataFrame:
     """Orders, total, mean, exact median and 90th percentile of order totals per year."""
-    orders = order_totals(s).filter(F.col("total").isNotNull())
-    stats = orders.groupBy("order_year").agg(F.count(F.lit(1)).alias("orders"),
-                                             F.sum("total").cast("long").alias("total_revenue"),
-                                             F.avg("total").alias("mean_order"))
-    q = nearest_rank_quantiles(orders, "order_year", "total",
-                               {"median_order": Fraction(1, 2), "p90_order": Fraction(9, 10)})
-    q = q.withColumnRenamed("order_year", "_y")
-    joined = stats.join(q, F.col("order_year").eqNullSafe(F.col("_y")))
-    return joined.select(F.col("order_year").cast("int").alias("order_year"), "orders",
-                         "total_revenue", "mean_order",
-                         F.col("median_order").cast("long"), F.col("p90_order").cast("long"))
+    orders = order_totals(s).where("total is not null").withColumnRenamed("total", "order_total")
+    stats = nearest_rank_quantiles(orders, "order_year", "order_total",
+                                   {"median_order": Fraction(1, 2), "p90_order": Fraction(9, 10)})
+    return stats.select("order_year", F.col("rows").alias("orders"), F.col("total").cast("long").alias("total_revenue"),
+                        (F.col("total") / F.col("rows")).alias("mean_order"), "median_order", "p90_order")
 
 
 def product_lifecycle(silver_products: DataFrame, silver_sales: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ def basket_pairs(silver_sales: DataFrame, min_orders: int = 3) -> DataFrame:
     """Product pairs bought together in at least ``min_orders`` orders.
 
     A pair can only reach ``min_orders`` if both products do, so only
-    products bought in that many orders enter the self-join of order items.
+    products bought in that many orders are paired.
     Pairs are counted with a map-side partial aggregation.
     """
     items = order_items(silver_sales)
@@ -31,9 +31,10 @@ def basket_pairs(silver_sales: DataFrame, min_orders: int = 3) -> DataFrame:
     n = items.select(F.countDistinct("order_id")).first()[0] or 0
     frequent = item_orders.filter(F.col("item_orders") >= min_orders).select("item")
     kept = items.join(frequent, "item", "left_semi")
-    a = kept.select("order_id", F.col("item").alias("product_a"))
-    b = kept.select("order_id", F.col("item").alias("product_b"))
-    pairs = (a.join(b, "order_id").filter(F.col("product_a") < F.col("product_b"))
+    # The distinct products of an order, sorted: each is paired with those after it.
+    baskets = kept.groupBy("order_id").agg(F.sort_array(F.collect_list("item")).alias("items")).where(F.size("items") > 1)
+    pairs = (baskets.select("items", F.posexplode("items").alias("at", "product_a"))
+             .select("product_a", F.explode(F.slice("items", F.col("at") + 2, F.size("items"))).alias("product_b"))
              .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_both"))
              .filter(F.col("orders_both") >= min_orders))
     counts_a = item_orders.select(F.col("item").alias("product_a"),
