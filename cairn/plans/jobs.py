@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.operators import analytics, basket, history, models, quality, sketches
+from cairn.operators import analytics, basket, history, identities, models, quality, sketches
 from cairn.plans import catalog, incremental
 from cairn.plans import silver as silver_plan
 from cairn.plans.warehouse import (build_warehouse as _build, ensure_warehouse,
@@ -396,3 +396,14 @@ def monthly_demand_forecast(spark, feeds_dir):
         store.table("silver_sales"), store.table("silver_products"),
         store.table("silver_erp_categories"))
     return models.monthly_demand_forecast(history_df)
+
+
+def repurchase_scores(spark, feeds_dir):
+    """Each customer's chance to order again within 90 days of October 2024."""
+    return models.repurchase_scores(_table(spark, feeds_dir, "fact_sales"))
+
+
+def resolve_customer_identities(spark, feeds_dir):
+    """The person behind each customer id."""
+    store = ensure_warehouse(spark, feeds_dir, tables=["silver_customers", "silver_erp_customers"])
+    return identities.resolve_customer_identities(store.table("silver_customers"), store.table("silver_erp_customers"))

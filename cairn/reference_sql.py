@@ -555,4 +555,14 @@ ALL: dict[str, str] = {
                coalesce(sum(silver * n), 0)::BIGINT AS fact_revenue
         FROM l GROUP BY outcome""", "b_sales", "s_sales", "s_customers", "s_erp", "s_locations", "s_products", "g_customers",
         "g_products"),
+    "resolve_customer_identities": statement("""
+        WITH c AS (SELECT cst_id, NULLIF(lower(cst_key), '') AS k, NULLIF(lower(cst_firstname), '') AS f,
+                          NULLIF(lower(cst_lastname), '') AS l FROM s_customers),
+             b AS (SELECT DISTINCT cst_id, f, l, bdate FROM c JOIN s_erp ON k = lower(cid)),
+             pairs AS (SELECT x.cst_id AS a, y.cst_id AS b FROM c x JOIN c y USING (k)
+                       UNION SELECT x.cst_id, y.cst_id FROM b x JOIN b y USING (f, l, bdate)),
+             reach AS (SELECT cst_id AS a, cst_id AS b FROM c
+                       UNION SELECT reach.a, pairs.b FROM reach JOIN pairs ON reach.b = pairs.a)
+        SELECT a AS cst_id, min(b) AS person_id, count(*) AS person_ids FROM reach GROUP BY a""",
+        "s_customers", "s_erp").replace("WITH", "WITH RECURSIVE", 1),
 }
