@@ -1,10 +1,7 @@
-"""Connected components of a graph that is larger than any one machine.
+"""Connected components of links that come in large batches.
 
-Alternating star contraction: large stars link every larger neighbour of a
-node to the node's smallest neighbour, small stars do the same for the smaller
-ones.  Each step is an aggregation and a join, so a node with very many links
-is combined before the shuffle and split by adaptive execution.  The links end
-as one star for each component, with its smallest node in the middle.
+Each batch is first contracted on its own, to one link for each node that has
+a smaller one in reach; what is left goes through the distributed search.
 """
 
 from __future__ import annotations
@@ -16,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cairn.llm.arrow import cut
+from cairn.operators import components
 
 
 def spanning_links(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -45,17 +42,6 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(v), pa.array(u)], ["v", "u"])
 
 
-def _stars(links: DataFrame) -> DataFrame:
-    """Links (v, u) with u < v moved to the smallest neighbour of u, u included, or of v."""
-    both = links.union(links.select("u", "v").toDF("v", "u"))
-    least = both.groupBy("v").agg(F.min("u").alias("m")).select(
-        F.col("v").alias("u"), F.least("m", "v").alias("m"))
-    large = links.join(least, "u").select("v", F.col("m").alias("u")).distinct()
-    low = large.groupBy("v").agg(F.min("u").alias("m"))
-    small = large.join(low, "v").where("u <> m").select(F.col("u").alias("v"), F.col("m").alias("u"))
-    return small.union(low.select("v", F.col("m").alias("u"))).distinct()
-
-
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) of every linked node but the smallest of each component.
 
@@ -63,12 +49,5 @@ def connected_components(links: DataFrame) -> DataFrame:
     repeats; ``component`` is the smallest node that can be reached.  No links
     give no rows.
     """
-    a, b = links.columns
-    stars = cut(links.select(F.col(a).cast("long").alias("v"), F.col(b).cast("long").alias("u"))
-                .where("v <> u").mapInArrow(_contract, "v long, u long").distinct())
-    state = None
-    while True:
-        now = stars.agg(F.count("*"), F.sum(F.xxhash64("v", "u").cast("decimal(38,0)"))).first()
-        if now == state or not now[0]:
-            return stars.select(F.col("v").alias("node"), F.col("u").alias("component"))
-        state, stars = now, cut(_stars(stars))
+    a, b = (F.col(c).cast("long") for c in links.columns)
+    return components.connected_components(links.select(a.alias("v"), b.alias("u")).mapInArrow(_contract, "v long, u long"))
