@@ -70,7 +70,19 @@ def _luhn(digits: str) -> bool:
 
 def _iban(code: str) -> bool:
     code = code.replace(" ", "")
-    return int("".join(str(int(c, 36)) for c in code[4:] + code[:4])) % 97 == 1
+    return len(code) >= 15 and int("".join(str(int(c, 36)) for c in code[4:] + code[:4])) % 97 == 1
+
+
+def _iban_end(text: str, start: int) -> int | None:
+    """End of the account number at ``start``; words in capitals may follow it."""
+    found = _IBAN.match(text, start)
+    while found:
+        end = found.end()
+        if _iban(text[start:end]):
+            return end
+        shorter = text.rfind(" ", start, end)
+        found = _IBAN.match(text, start, shorter) if shorter > start else None
+    return None
 
 
 def _run_start(text: str, low: int, end: int) -> int:
@@ -106,10 +118,10 @@ def find(text: str) -> list[tuple[int, str, int]]:
                 if ip and all(len(p.lstrip("0")) <= 3 and int(p[-4:]) <= 255 for p in ip[0].split(".")):
                     add("ip", at, ip.end())
             if at >= 2 and at >= past["iban"] and text[at - 2:at].isupper():
-                iban = _IBAN.match(text, at - 2)
-                if iban and not text[max(0, at - 3):at - 2].isalnum() and _iban(iban[0]):
-                    past["iban"] = iban.end()
-                    add("iban", at - 2, iban.end())
+                end = None if text[max(0, at - 3):at - 2].isalnum() else _iban_end(text, at - 2)
+                if end:
+                    past["iban"] = end
+                    add("iban", at - 2, end)
         elif kind == "email":
             start = _run_start(text, past["email"], at)
             host = _HOST.match(text, at + 1) if start < at else None

@@ -48,6 +48,14 @@ def test_further_kinds():
     assert ("account", "A-778812") in found and not pii.find("the account is closed, tokens matter, see http://a.example/b")
 
 
+def test_account_numbers_before_words_in_capitals():
+    number = "GB82 WEST 1234 5698 7654 32"
+    for text in (number, number.replace(" ", "")):
+        for after in ("", " BIC", " BIC ABCDEF12 AND MORE", ", BIC", "."):
+            assert (3, "iban", 3 + len(text)) in pii.find(f"to {text}{after}")
+    assert not [s for s in pii.find("GB83 WEST 1234 5698 7654 32 BIC XGB82WEST12345698765432") if s[1] == "iban"]
+
+
 def test_masking():
     assert pii.mask("write to joe@a.example or +1 (017) 555-7713!") == "write to [EMAIL] or [PHONE]!"
     assert pii.mask("") == "" and pii.mask("nothing here") == "nothing here"
