@@ -112,6 +112,28 @@ def test_stream_timeout_raises(spark, scratch):
                                     max_files_per_trigger=1, timeout=0.01)
 
 
+def test_streams_keep_running(spark, scratch):
+    """With a trigger interval the queries run on and take files that land later."""
+    rows, landing = _feed_rows(), os.path.join(scratch, "landing")
+    _write_landing(spark, rows[:20], landing, 1)
+    out = os.path.join(scratch, "out")
+    silver = streams.stream_silver_sales(spark, landing, out, os.path.join(scratch, "chk"), trigger_interval="1 second")
+    daily = streams.stream_daily_revenue(spark, landing, os.path.join(scratch, "daily"), trigger_interval="1 second")
+    try:
+        for query in (silver, *daily):
+            query.processAllAvailable()
+        _write_landing(spark, rows[20:], landing, 1)
+        for query in (silver, *daily):
+            query.processAllAvailable()
+            assert query.isActive
+    finally:
+        for query in (silver, *daily):
+            query.stop()
+    assert spark.read.parquet(out).count() == len(rows)
+    result = streams.daily_revenue_result(spark, os.path.join(scratch, "daily"))
+    assert result.selectExpr("sum(lines + late_lines)").first()[0] == len(rows)
+
+
 def test_sales_increments_and_rerun(spark, scratch):
     rows = _feed_rows()
     feed = spark.createDataFrame(rows, feed_schema("crm_sales_details"))
