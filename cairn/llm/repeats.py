@@ -9,6 +9,12 @@ Burrows-Wheeler transform of many contexts as runs, each with the row where its
 last column continues in the first.  Contexts are streamed through it from
 right to left; the row reached at a place tells which other places match it for
 ``length`` bytes, and all of these but the first are marked.
+
+Anchors with more text than an index holds, as in a notice that many documents
+carry, are counted out beforehand.  Their contexts, and then the single strings
+of those that differ, are compared by hash: the first place of each is an
+aggregate that tasks combine before rows are dealt out, so no task has to hold
+all places of an anchor.
 """
 
 from __future__ import annotations
@@ -19,19 +25,25 @@ from functools import lru_cache, partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cairn.llm.arrow import text_slices, texts_of
+from cairn.llm.arrow import cut, text_slices, texts_of
+
+#: Bytes of an anchor, and string starts that are looked at together: few enough for a processor's cache.
+_ANCHOR, _BLOCK = 32, 1 << 16
 
-#: Bytes of an anchor, and string starts that are looked at together.
-_ANCHOR, _BLOCK = 32, 1 << 21
+#: Contexts that are counted together.
+_COUNTED = 1 << 22
 
 _ODD, _STIR = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
 #: A place: 25 bits of the text's checksum, 31 of the start, 7 of the number of starts less one.
 _START, _CHECK = 7, 38
 
+_CONTEXT = "anchor long, whole long, doc long, place long"
+
 
 @lru_cache(maxsize=1)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -69,6 +81,21 @@ def _contexts(text: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.nda
     return rolled[anchor[new]].view(np.int64), whole.view(np.int64), first, count
 
 
+def _blocks(ends: list[int]) -> list[int]:
+    """Where blocks begin: at a document, or inside one that is longer than a block.
+
+    So the contexts of a document don't depend on the documents around it.
+    """
+    lows, begin = [0], 0
+    for end in ends:
+        if end - lows[-1] > _BLOCK and begin > lows[-1]:
+            lows.append(begin)
+        while end - lows[-1] > _BLOCK:
+            lows.append(lows[-1] + _BLOCK)
+        begin = end
+    return lows
+
+
 def _anchored(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Rows (anchor, whole, doc, place) of all contexts."""
     for batch in text_slices(batches, 2):
@@ -82,16 +109,63 @@ def _anchored(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Rec
         edges[ends[long] - length + 1] -= 1
         starts = np.flatnonzero(np.cumsum(edges) > 0)
         doc, check = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-        for low in range(0, len(text), _BLOCK):
-            own = starts[slice(*np.searchsorted(starts, [low, low + _BLOCK]))] - low
+        lows = _blocks(ends.tolist())
+        for low, high in zip(lows, [*lows[1:], len(text)]):
+            own = starts[slice(*np.searchsorted(starts, [low, high]))] - low
             if len(own):
-                anchor, whole, first, count = _contexts(text[low:low + _BLOCK + length - 1], own, length)
+                anchor, whole, first, count = _contexts(text[low:high + length - 1], own, length)
                 row = np.searchsorted(ends, first + low, side="right")
                 place = check[row] << _CHECK | (first + low - begins[row]) << _START | count - 1
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in (anchor, whole, doc[row], place)],
                                                  ["anchor", "whole", "doc", "place"])
 
 
+def _sizes(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Bytes of the contexts by the upper half of their anchor.
+
+    What stands only once among ``_COUNTED`` contexts is left out.  An anchor that
+    is common in all misses one context for each such lot at most.
+    """
+    def counted(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        half, size = (np.concatenate(x) for x in zip(*held))
+        half, at, times = np.unique(half, return_inverse=True, return_counts=True)
+        size = np.bincount(at, size).astype(np.int64)
+        return pa.RecordBatch.from_arrays([pa.array(half[times > 1]), pa.array(size[times > 1])], ["half", "size"])
+
+    held, count = [], 0
+    for batch in _anchored(batches, length):
+        held.append(((batch.column(0).to_numpy() >> 32).astype(np.int32),
+                     ((batch.column(3).to_numpy() & 127) + length).astype(np.uint16)))
+        count += batch.num_rows
+        if count >= _COUNTED:
+            yield counted(held)
+            held, count = [], 0
+    if held:
+        yield counted(held)
+
+
+def _chosen(batches: Iterator[pa.RecordBatch], length: int, common: np.ndarray, wanted: bool) -> Iterator[pa.RecordBatch]:
+    """Contexts whose anchor is common, or those whose anchor is not."""
+    for batch in _anchored(batches, length):
+        yield batch.filter(pa.array(np.isin(batch.column(0).to_numpy() >> 32, common) == wanted))
+
+
+def _strings(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Every string of the contexts at ``places`` as a context of its own, named by 128 bits of hash."""
+    digest = xxhash.xxh3_128_digest
+    for batch in text_slices(batches, 1):
+        for doc, text, places in zip(batch.column(0).to_pylist(), texts_of(batch, 1), batch.column(2)):
+            text, place = text.encode(), places.values.to_numpy()
+            for some in np.array_split(place, len(place) // 4096 + 1):
+                count = (some & 127) + 1
+                each = np.repeat(some & -128, count)
+                each += np.arange(len(each)) - np.repeat(np.cumsum(count) - count, count) << _START
+                starts = (each >> _START & (1 << 31) - 1).tolist()
+                name = np.frombuffer(b"".join([digest(text[a:a + length]) for a in starts]), np.int64).reshape(-1, 2)
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (*name.T.copy(), np.full(len(each), doc), each)],
+                                                 ["anchor", "whole", "doc", "place"])
+
+
 def _merged(row: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, ...]:
     """Ranges joined where they touch or overlap in a row."""
     order = np.lexsort((start, row))
@@ -188,21 +262,6 @@ def repeated_starts(contexts: list[bytes], length: int) -> tuple[np.ndarray, np.
     return text[later], start[later]
 
 
-def _repeated_in_parts(contexts: list[bytes], length: int, parts: int) -> tuple[np.ndarray, np.ndarray]:
-    """The same for contexts of one anchor that are too many for an index: a share of the strings at a time."""
-    found = []
-    for part in range(parts):
-        seen: set[bytes] = set()
-        for i, text in enumerate(contexts):
-            for start in range(len(text) - length + 1):
-                string = text[start:start + length]
-                if hash(string) % parts == part:
-                    if string in seen:
-                        found.append((i, start))
-                    seen.add(string)
-    return tuple(np.array(found, np.int64).reshape(-1, 2).T)
-
-
 def _marked(batches: Iterator[pa.RecordBatch], length: int, limit: int) -> Iterator[pa.RecordBatch]:
     """Ranges (doc, check, start, end) to remove; rows come sorted by anchor, then document and place."""
     names = ["doc", "check", "start", "end"]
@@ -212,10 +271,7 @@ def _marked(batches: Iterator[pa.RecordBatch], length: int, limit: int) -> Itera
 
     def indexed(rows: list[pa.Table]) -> pa.RecordBatch:
         held = pa.concat_tables(rows)
-        contexts = held["context"].to_pylist()
-        size = sum(map(len, contexts))
-        text, start = (repeated_starts(contexts, length) if size <= 2 * limit
-                       else _repeated_in_parts(contexts, length, size // limit))
+        text, start = repeated_starts(held["context"].to_pylist(), length)
         text, start, end = _merged(text, start, start + length)
         doc, place = held["doc"].to_numpy()[text], held["place"].to_numpy()[text]
         begin = place >> _START & (1 << 31) - 1
@@ -269,6 +325,30 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                               pa.array(kept, pa.binary())], ["doc_id", "n_bytes", "spans", "kept"])
 
 
+def _firsts(contexts: DataFrame) -> DataFrame:
+    """The first place of each kind of context, and how many there are of the kind."""
+    return contexts.groupBy("anchor", "whole").agg(F.min(F.struct("doc", "place")).alias("first"), F.count("*").alias("n"))
+
+
+def _later(contexts: DataFrame, firsts: DataFrame, length: int) -> DataFrame:
+    """Ranges (doc, check, start, end) of the contexts that equal an earlier one."""
+    start = F.shiftright("place", _START).bitwiseAND(F.lit((1 << 31) - 1))
+    return (contexts.join(firsts.where("n > 1"), ["anchor", "whole"]).where(F.col("first") != F.struct("doc", "place"))
+            .select("doc", F.shiftright("place", _CHECK).alias("check"), start.alias("start"),
+                    (start + F.col("place").bitwiseAND(F.lit(127)) + length).alias("end")))
+
+
+def _common_ranges(plain: DataFrame, common: np.ndarray, length: int) -> DataFrame:
+    """Ranges (doc, check, start, end) to remove at common anchors."""
+    contexts = cut(plain.mapInArrow(partial(_chosen, length=length, common=common, wanted=True), _CONTEXT))
+    firsts = cut(_firsts(contexts))
+    by_doc = (firsts.select("first.*").groupBy("doc", F.shiftright("place", _CHECK).alias("check"))
+              .agg(F.collect_list("place").alias("places")))
+    strings = (plain.join(by_doc, ["doc", "check"]).select("doc", "text", "places")
+               .mapInArrow(partial(_strings, length=length), _CONTEXT))
+    return _later(contexts, firsts, length).union(_later(strings, _firsts(strings), length))
+
+
 def without_repeats(docs: DataFrame, length: int = 100, limit: int = 2_000_000, doc_id: str = "doc_id",
                     text: str = "text") -> DataFrame:
     """doc_id, n_bytes, removed ``spans`` (start, end in bytes) and ``kept`` bytes of every document.
@@ -287,7 +367,9 @@ def without_repeats(docs: DataFrame, length: int = 100, limit: int = 2_000_000,
         raise ValueError("length must be 64 to 150")
     plain = docs.select(F.coalesce(F.col(doc_id).cast("long"), F.lit(-2**63)).alias("doc"),
                         F.shiftrightunsigned(F.xxhash64(F.col(text)), 39).alias("check"), F.col(text).alias("text"))
-    contexts = plain.mapInArrow(partial(_anchored, length=length), "anchor long, whole long, doc long, place long")
+    sizes = plain.mapInArrow(partial(_sizes, length=length), "half int, size long").groupBy("half").agg(F.sum("size").alias("size"))
+    common = np.array([r.half for r in sizes.where(F.col("size") > limit).select("half").collect()], np.int64)
+    contexts = plain.mapInArrow(partial(_chosen, length=length, common=common, wanted=False), _CONTEXT)
     alike = Window.partitionBy("anchor", "whole").orderBy("doc", "place")
     first = F.first(F.struct("doc", "place")).over(alike)
     same = Window.partitionBy("anchor")
@@ -300,8 +382,10 @@ def without_repeats(docs: DataFrame, length: int = 100, limit: int = 2_000_000,
     told = (plain.join(by_doc, ["doc", "check"]).select("doc", "check", "text", "found").mapInArrow(
         partial(_told, length=length), "anchor long, doc long, place long, context binary, end long"))
     ranges = (told.repartition("anchor").sortWithinPartitions("anchor", "doc", "place")
-              .mapInArrow(partial(_marked, length=length, limit=limit), "doc long, check long, start long, end long")
-              .groupBy("doc", "check").agg(F.collect_list(F.struct("start", "end")).alias("ranges")))
+              .mapInArrow(partial(_marked, length=length, limit=limit), "doc long, check long, start long, end long"))
+    if len(common):
+        ranges = ranges.union(_common_ranges(plain, common, length))
+    ranges = ranges.groupBy("doc", "check").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
     return (plain.join(ranges, ["doc", "check"], "left").select(_id(F.col("doc")).alias("doc_id"), "text", "ranges")
             .mapInArrow(_cut_out, "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"))
 

@@ -57,6 +57,25 @@ def test_removed_bytes_match_brute_force(spark, limit):
         assert all(a.end < b.start for a, b in zip(r.spans, r.spans[1:]))
 
 
+def test_no_task_holds_all_places_of_a_common_passage(spark, monkeypatch):
+    rng = random.Random(13)
+    make = lambda n: "".join(rng.choices("abcdefgh", k=n))
+    passage, marked = make(140), repeats._marked
+
+    def bounded(batches, length, limit):
+        held = {}
+        for batch in batches:
+            for anchor, context in zip(batch["anchor"].to_pylist(), batch["context"].to_pylist()):
+                held[anchor] = held.get(anchor, 0) + len(context or b"")
+            assert max(held.values(), default=0) <= limit
+            yield from marked(iter([batch]), length, limit)
+
+    monkeypatch.setattr(repeats, "_marked", bounded)
+    docs = [(i, make(80) + passage + make(80)) for i in range(300)]
+    rows = repeats.without_repeats(spark.createDataFrame(docs, "doc_id long, text string"), limit=10_000).collect()
+    assert {r.doc_id: len(r.kept) > 200 for r in rows} == {i: i == 0 for i in range(300)}
+
+
 def test_repeated_rows_and_long_texts(spark):
     rng = random.Random(12)
     long = "".join(rng.choices("abcdefgh", k=3_000_000))
