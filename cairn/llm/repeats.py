@@ -271,6 +271,8 @@ def _marked(batches: Iterator[pa.RecordBatch], length: int, limit: int) -> Itera
 
     def indexed(rows: list[pa.Table]) -> pa.RecordBatch:
         held = pa.concat_tables(rows)
+        doc, place = held["doc"].to_numpy(), held["place"].to_numpy()
+        held = held.filter(pa.array(np.append(True, (doc[1:] != doc[:-1]) | (place[1:] != place[:-1]))))  # repeated rows
         text, start = repeated_starts(held["context"].to_pylist(), length)
         text, start, end = _merged(text, start, start + length)
         doc, place = held["doc"].to_numpy()[text], held["place"].to_numpy()[text]
@@ -378,14 +380,14 @@ def without_repeats(docs: DataFrame, length: int = 100, limit: int = 2_000_000,
               .withColumn("several", F.min("whole").over(same) != F.max("whole").over(same))
               .where("again or several"))
     by_doc = judged.groupBy("doc", F.shiftright("place", _CHECK).alias("check")).agg(
-        F.collect_list(F.struct("place", "anchor", "again")).alias("found"))
+        F.collect_set(F.struct("place", "anchor", "again")).alias("found"))
     told = (plain.join(by_doc, ["doc", "check"]).select("doc", "check", "text", "found").mapInArrow(
         partial(_told, length=length), "anchor long, doc long, place long, context binary, end long"))
     ranges = (told.repartition("anchor").sortWithinPartitions("anchor", "doc", "place")
               .mapInArrow(partial(_marked, length=length, limit=limit), "doc long, check long, start long, end long"))
     if len(common):
         ranges = ranges.union(_common_ranges(plain, common, length))
-    ranges = ranges.groupBy("doc", "check").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
+    ranges = ranges.groupBy("doc", "check").agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
     return (plain.join(ranges, ["doc", "check"], "left").select(_id(F.col("doc")).alias("doc_id"), "text", "ranges")
             .mapInArrow(_cut_out, "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"))
 

@@ -85,6 +85,17 @@ def test_repeated_rows_and_long_texts(spark):
         (1, 300, 1), (1, 300, 1), (2, 3_000_000, 3_000_000), (3, 500, 0), (4, 1, 1)]
 
 
+@pytest.mark.parametrize("limit", [2_000_000, 150])
+def test_repeated_rows_that_share_a_passage_keep_it(spark, limit):
+    rng = random.Random(14)
+    make = lambda n: "".join(rng.choices("abcdefgh", k=n))
+    passage = make(200)
+    first = make(90) + passage + make(90)
+    rows = [(1, first), (1, first), (2, make(90) + passage + make(90))]
+    got = repeats.without_repeats(spark.createDataFrame(rows, "doc_id long, text string"), limit=limit).collect()
+    assert sorted((r.doc_id, len(r.kept)) for r in got) == [(1, 380), (1, 380), (2, 180)]
+
+
 def test_empty_table_and_length(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert repeats.without_repeats(docs).count() == 0
