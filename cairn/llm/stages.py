@@ -24,14 +24,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document with the smallest id of each group of near-duplicates.
 
-    Of rows that share an id one stays.  Documents without an id can't be told
-    apart and all stay.
+    Rows that share an id are documents of their own if their texts differ; of
+    equal ones, and of several in one group, one stays.  Documents without an
+    id can't be told apart and all stay.
     """
-    groups = simhash.near_duplicates(docs, shingle=3, max_distance=2)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    place = fresh(docs, "place")
-    same_id = Window.partitionBy("doc_id").orderBy("text")
-    kept = docs.join(first, "doc_id", "left_semi").withColumn(place, F.row_number().over(same_id))
+    row, place = fresh(docs, "row"), fresh(docs, "place")
+    marked = docs.withColumn(row, F.xxhash64("doc_id", "text"))
+    groups = (simhash.near_duplicates(marked, shingle=3, max_distance=2, doc_id=row)
+              .groupBy(F.col("doc_id").alias(row)).agg(F.min("component_id").alias("group")))
+    first = (marked.where("doc_id is not null").select("doc_id", row).join(groups, row)
+             .groupBy("group").agg(F.min(F.struct("doc_id", row)).alias("first")).select(F.col("first")[row].alias(row)))
+    same = Window.partitionBy(row).orderBy("doc_id")
+    kept = marked.where("doc_id is not null").join(first, row, "left_semi").withColumn(place, F.row_number().over(same))
     return kept.where(F.col(place) == 1).select(docs.columns).union(docs.where("doc_id is null"))
 
 

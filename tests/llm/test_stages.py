@@ -44,6 +44,15 @@ def test_one_of_each_group_stays(spark, folder):
     assert sorted(r.doc_id for r in kept.collect()) == [*range(20), 7000, 7002]
 
 
+def test_texts_that_share_an_id_are_judged_by_group(spark, folder):
+    texts = [r.text for r in spark.read.parquet(f"{folder}/documents.parquet").where("doc_id < 4").orderBy("text").collect()]
+    rows = [(5, texts[0]), (5, texts[1]), (5, texts[1]), (6, texts[1]), (7, texts[2]), (3, texts[2]), (7, texts[3])]
+    docs = spark.createDataFrame([(i, t, *[None] * 7) for i, t in rows], SCHEMA)
+    kept = stages.keep_one_of_each_group(spark, docs, folder)
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == [
+        (3, texts[2]), (5, texts[0]), (5, texts[1]), (7, texts[3])]
+
+
 def test_personal_data_is_masked(spark, folder):
     docs = _docs(spark, folder)
     masked = stages.mask_personal_data(spark, docs, folder)
