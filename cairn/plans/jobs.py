@@ -16,9 +16,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.operators import analytics, basket, history, identities, models, quality, sketches
+from cairn.operators import analytics, basket, behaviour, codes, dependencies, history, identities, models, quality, sketches
 from cairn.plans import catalog, incremental
 from cairn.plans import silver as silver_plan
+from cairn.plans.bronze import BRONZE_JOBS
 from cairn.plans.warehouse import (build_warehouse as _build, ensure_warehouse,
                                    refresh_gold as _refresh_gold,
                                    resume_warehouse_build as _resume)
@@ -243,6 +244,19 @@ def current_products(spark, feeds_dir):
                                     store.rows("silver_erp_categories"))
 
 
+def suggest_category_repairs(spark, feeds_dir):
+    """The categories probably meant by products whose category id is unknown."""
+    store = _store(spark, feeds_dir)
+    return codes.suggest_category_repairs(current_products(spark, feeds_dir), store.table("silver_erp_categories"),
+                                          store.table("silver_sales"), store.table("dim_products"), store.rows("dim_products"))
+
+
+def discover_feed_dependencies(spark, feeds_dir):
+    """Minimal keys and functional dependencies of the six bronze tables."""
+    store = ensure_warehouse(spark, feeds_dir, tables=BRONZE_JOBS.values())
+    return dependencies.discover_dependencies({table: store.table(table) for table in BRONZE_JOBS.values()})
+
+
 # -- history and incremental loads ---------------------------------------------
 
 def customer_history_scd2(spark, feeds_dir):
@@ -407,3 +421,8 @@ def resolve_customer_identities(spark, feeds_dir):
     """The person behind each customer id."""
     store = ensure_warehouse(spark, feeds_dir, tables=["silver_customers", "silver_erp_customers"])
     return identities.resolve_customer_identities(store.table("silver_customers"), store.table("silver_erp_customers"))
+
+
+def customer_buying_sessions(spark, feeds_dir):
+    """Each customer's orders in sessions that end with a pause of more than 30 days."""
+    return behaviour.buying_sessions(_table(spark, feeds_dir, "fact_sales"))

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import re
 
 import pytest
 
@@ -84,6 +85,30 @@ def test_databases_keep_their_tables(spark, scratch, feeds):
     assert [later.table(f"{d}.gold_fact_sales").count() for d in ("shop_a", "shop_b")] == [2, 1]
 
 
+def test_readers_see_gold_tables_of_one_refresh(spark, scratch, feeds, monkeypatch):
+    root, seen = os.path.join(scratch, "wh"), []
+
+    def read():
+        if spark.catalog.tableExists("shop_c.gold_fact_sales"):
+            seen.append(tuple(spark.table(f"shop_c.gold_{t}").count() for t in ("dim_customers", "dim_products", "fact_sales")))
+
+    def watched(step):
+        def run(*args):
+            read()
+            step(*args)
+            read()
+        return run
+
+    for name in ("_point", "_add_gold"):
+        monkeypatch.setattr(catalog, name, watched(getattr(catalog, name)))
+    catalog.publish(spark, warehouse.ensure_warehouse(spark, feeds, root), "shop_c")
+    assert seen[-1] == (1, 1, 1) and set(seen) == {(0, 0, 0), (1, 1, 1)}
+    _write(spark, feeds, "crm_sales_details", FEEDS["crm_sales_details"] * 2)
+    _write(spark, feeds, "erp_loca101", FEEDS["erp_loca101"] * 2)
+    catalog.publish(spark, warehouse.ensure_warehouse(spark, feeds, root), "shop_c")
+    assert seen[-1] == (2, 1, 4) and set(seen) == {(0, 0, 0), (1, 1, 1), (2, 1, 4)}
+
+
 def _text_file(folder, feed, *lines):
     os.makedirs(folder, exist_ok=True)
     with open(os.path.join(folder, f"{feed}.csv"), "w", encoding="utf-8", newline="") as file:
@@ -104,7 +129,25 @@ def test_csv_extracts_load_like_parquet(spark, scratch, feeds):
     assert warehouse.build_warehouse(spark, folder, fmt="csv").where("table_name = 'fact_sales'").first().row_count == 1
 
 
-@pytest.mark.parametrize("line", ["CU1", "CU1,US,x", "CU1,US\\", "CU1,a\x01b", "CU1,a\\\nb"])
+def test_csv_values_keep_their_line_breaks(spark, scratch):
+    # Country names are made up.
+    countries = ["a\nb", "a\r\nb", "\r\n\r\n", "c\r", "\\\r\n\\", "x, y", "plain\x01", "\n", "d" * 40]
+    breaks = {"each character": r"([,\\\r\n])", "each break": r"(\r\n|[,\\\r\n])"}
+    for number, pattern in enumerate(breaks.values()):
+        folder = os.path.join(scratch, str(number))
+        lines = [f"CU{i}," + re.sub(pattern, r"\\\1", countries[i % len(countries)]) for i in range(60)]
+        for part in range(3):
+            _text_file(os.path.join(folder, "erp_loca101.csv"), f"part-{part}", "cid\\\r\n,cntry", *lines[part * 20:part * 20 + 20])
+        expected = sorted((f"CU{i}", countries[i % len(countries)]) for i in range(60))
+        for size in ("128m", "150b"):      # the second parts records between tasks
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            try:
+                assert sorted(map(tuple, read_feed(spark, folder, "erp_loca101", "csv").collect())) == expected
+            finally:
+                spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+@pytest.mark.parametrize("line", ["CU1", "CU1,US,x", "CU1,US\\", "CU1,a\nb,c"])
 def test_broken_csv_lines_fail(spark, scratch, line):
     _text_file(scratch, "erp_loca101", "cid,cntry", "CU2,DE", line)
     with pytest.raises(Exception):
