@@ -12,7 +12,8 @@ card   12 to 19 digits, single spaces or dashes between them, Luhn checksum
 phone  plus sign and 9 to 15 digits with spaces, brackets, dots or dashes
 iban   country, two check digits and up to 30 characters, checksum 97
 account an identifier of 6 characters or more, a digit in it, after a word such
-       as "account" or "token" and ``:``, ``=``, ``#``, "no" or "number"
+       as "account" or "token" and ``:``, ``=``, ``#``, "no", "number", "id" or
+       "key"; without one of these the next word is no identifier
 url    a web address that names a user before its host
 ====== ======================================================================
 
@@ -44,7 +45,8 @@ _DIGITS = re.compile(r"[0-9]+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])*")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
-_IDENTIFIER = re.compile(r"""(?:[ _-]?(?:number|no\.?|nr\.?|id|key))?[ ]?(?:[:=#]|is)?[ ]?["']?([A-Za-z0-9_-]{6,})""", re.I)
+_IDENTIFIER = re.compile(
+    r"""(?:[ _-]?(?:number|no|nr|id|key)(?![A-Za-z0-9])\.?[ ]?(?:[:=#]|is)?|[ ]?[:=#])[ ]?["']?([A-Za-z0-9_-]{6,})""", re.I)
 _SCHEME = re.compile(r"[A-Za-z][A-Za-z0-9+.-]*\Z")
 _USER_URL = re.compile(r"://[^\s/@\"'<>]+@[^\s\"'<>]+")
 _CUES = ("account", "iban", "passport", "password", "token", "secret", "api_key", "ssn", "konto", "compte", "cuenta")

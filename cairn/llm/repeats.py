@@ -214,16 +214,23 @@ class RunIndex:
         symbol[np.cumsum(sizes) + np.arange(count)] = np.arange(count)
         size = len(symbol)
         ahead = lambda x, n: np.append(x[n:], np.full(min(n, size), -1))
-        key, known, part = symbol, 1, None
+        order, new, known = self._by_first_symbols(symbol, count)
+        rank, part = np.empty(size, np.int64), None
+        rank[order] = np.maximum.accumulate(np.where(new, np.arange(size), 0))
         while True:
-            order = np.argsort(key)
-            rank = np.empty(size, np.int64)
-            rank[order] = np.cumsum(np.append(0, key[order][1:] != key[order][:-1]))
             if known <= length:
-                part, reach = rank, known
-            if rank[order[-1]] == size - 1:
+                part, reach = rank.copy(), known
+            tied = np.flatnonzero(~(new & np.append(new[1:], True)))      # only these need sorting again
+            if not tied.size:
                 break
-            key, known = rank * (size + 1) + ahead(rank, known) + 1, 2 * known
+            some = order[tied]
+            beyond = some + known
+            key = rank[some] * (size + 1) + np.where(beyond < size, rank[np.minimum(beyond, size - 1)] + 1, 0)
+            again = np.argsort(key)
+            order[tied], key = some[again], key[again]
+            new[tied] = np.append(True, key[1:] != key[:-1])
+            rank[order[tied]] = np.maximum.accumulate(np.where(new[tied], tied, 0))
+            known *= 2
         rest = ahead(part, length - reach)
         first, second = part[order], rest[order]
         self.strings = np.flatnonzero(np.append(True, (first[1:] != first[:-1]) | (second[1:] != second[:-1])))
@@ -234,6 +241,29 @@ class RunIndex:
         self.goes_to = np.empty(len(self.runs), np.int64)
         self.goes_to[by_symbol] = np.cumsum(sizes_[by_symbol]) - sizes_[by_symbol]
 
+    @staticmethod
+    def _by_first_symbols(symbol: np.ndarray, separators: int) -> tuple[np.ndarray, np.ndarray, int]:
+        """Suffixes in order of as many symbols as fit in 63 bits, where new values start, and that number.
+
+        Nothing behind a separator counts, and no two suffixes with one among
+        these symbols are equal: the earlier one comes first.
+        """
+        used = np.append(0, np.cumsum(np.bincount(np.maximum(symbol - separators + 1, 0), minlength=257)[1:] > 0))
+        code = used[np.maximum(symbol - separators + 1, 0)]
+        bits = int(used[-1]).bit_length()
+        width, packed, inside = 63 // bits, code.copy(), code > 0
+        for i in range(1, width):
+            following = np.append(code[i:], np.zeros(min(i, len(code)), np.int64)) * inside
+            packed, inside = packed << bits | following, following > 0
+        order = np.argsort(packed)
+        ended = np.flatnonzero(~inside[order])
+        some = order[ended]
+        order[ended] = some[np.lexsort((some, packed[some]))]
+        packed = packed[order]
+        new = np.append(True, packed[1:] != packed[:-1])
+        new[ended] = True
+        return order, new, width
+
     def step(self, row: np.ndarray) -> np.ndarray:
         """Rows of the suffixes that begin one symbol earlier."""
         run = np.searchsorted(self.runs, row, side="right") - 1

@@ -48,6 +48,14 @@ def test_further_kinds():
     assert ("account", "A-778812") in found and not pii.find("the account is closed, tokens matter, see http://a.example/b")
 
 
+def test_words_after_a_cue_are_no_account_numbers():
+    # Sentences and identifiers are made up.
+    for text in ("my account report2024 is due", "secret santa2024", "a token embedding_v2 here", "the token identity2024", "password is summer_2024x"):
+        assert not pii.find(text)
+    for text in ("account number 7788-1200", "token_id=ab12cd34", "secret: s4nta_2024", "Konto Nr. 00812345", "API_KEY='k3y-000111'", "account #778812"):
+        assert [k for _, k, _ in pii.find(text)] == ["account"], text
+
+
 def test_account_numbers_before_words_in_capitals():
     number = "GB82 WEST 1234 5698 7654 32"
     for text in (number, number.replace(" ", "")):
