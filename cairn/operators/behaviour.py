@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cairn.session import shared_dir
+
 
 def buying_sessions(fact: DataFrame, max_gap: int = 30) -> DataFrame:
     """Runs of a customer's order dates with at most ``max_gap`` days from one to the next.
@@ -26,3 +30,44 @@ def buying_sessions(fact: DataFrame, max_gap: int = 30) -> DataFrame:
         F.max("sls_order_dt").alias("session_end"), F.count_distinct("sls_ord_num").alias("orders"),
         F.coalesce(F.sum("revenue"), F.lit(0)).cast("long").alias("revenue"))
         .select("customer_key", "session.session_start", "session_end", "orders", "revenue", "session.pause_days"))
+
+
+def _next_purchases(steps: DataFrame) -> DataFrame:
+    """For each of a customer's dates and categories the first later date on which they bought from it."""
+    dates, categories = steps.select("customer_key", "date").distinct(), steps.select("customer_key", "category").distinct()
+    later = Window.partitionBy("customer_key", "category").orderBy(F.desc("date")).rowsBetween(Window.unboundedPreceding, -1)
+    bought = steps.withColumn("bought", F.col("date"))
+    return (dates.join(categories, "customer_key").join(bought, ["customer_key", "date", "category"], "left")
+            .withColumn("next", F.last("bought", ignorenulls=True).over(later)).where("next is not null")
+            .select("customer_key", F.col("date").alias("end"), "category", "next"))
+
+
+def frequent_paths(purchases: DataFrame, min_share: float = 0.1) -> DataFrame:
+    """Category sequences that at least a share ``min_share`` of all customers follow.
+
+    ``purchases`` has customer_key, date and category.  A customer follows a path
+    if they bought from its categories in this order, each on a later date than
+    the one before.  Paths grow by one category at a time.  For each customer
+    only the earliest date on which a path can be complete matters, and from
+    there the next purchase of each category; paths below the share are given up
+    with all that would follow.  Rows without a category are no steps, but their
+    customers count.
+    """
+    shared_dir(purchases.sparkSession)
+    customers = purchases.select("customer_key").distinct().count()
+    steps = purchases.select("customer_key", "date", "category").dropna().distinct()
+    found, ends = [], steps.groupBy("customer_key", F.array("category").alias("path")).agg(F.min("date").alias("end"))
+    following = None
+    while True:
+        counts = (ends.groupBy("path").agg(F.count("*").alias("customers"))
+                  .where(F.col("customers") / F.lit(max(customers, 1)) >= min_share).checkpoint())
+        found.append(counts)
+        if counts.isEmpty():
+            break
+        if following is None:
+            often = counts.select(F.col("path")[0].alias("category"))
+            following = _next_purchases(steps.join(often, "category")).checkpoint()
+        ends = (ends.join(counts.select("path"), "path").join(following, ["customer_key", "end"])
+                .select("customer_key", F.array_append("path", F.col("category")).alias("path"), F.col("next").alias("end")).checkpoint())
+    return reduce(DataFrame.union, found).select(
+        "path", F.size("path").alias("length"), "customers", (F.col("customers") / F.lit(max(customers, 1))).alias("share"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cairn.functions import fold
 from cairn.operators.joins import broadcast_if_bounded
 from cairn.operators.matching import letters_out
+from cairn.session import shared_dir
 
 
 def _shortened(code: Column, letters: int) -> Column:
@@ -26,6 +27,7 @@ def nearest_codes(unknown: DataFrame, known: DataFrame) -> DataFrame:
     codes are left without a neighbour.  That suits short codes; its size grows
     quickly with the length of codes that are far from every known one.
     """
+    shared_dir(unknown.sparkSession)
     left, right = (df.toDF("code").dropna().distinct() for df in (unknown, known))
     longest = max(df.agg(F.coalesce(F.max(F.length("code")), F.lit(0))).first()[0] for df in (left, right))
     found = []

@@ -426,3 +426,10 @@ def resolve_customer_identities(spark, feeds_dir):
 def customer_buying_sessions(spark, feeds_dir):
     """Each customer's orders in sessions that end with a pause of more than 30 days."""
     return behaviour.buying_sessions(_table(spark, feeds_dir, "fact_sales"))
+
+
+def frequent_order_paths(spark, feeds_dir):
+    """Paths from one product category to the next that a tenth of the customers follow."""
+    sales = _star(spark, feeds_dir, products=["category_id"]).where("sls_order_dt is not null")
+    return behaviour.frequent_paths(sales.select("customer_key", F.col("sls_order_dt").alias("date"),
+                                                 F.upper("category_id").alias("category")))

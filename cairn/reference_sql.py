@@ -1,320 +1,66 @@
-"""Plain SQL statements of what some jobs return, for cross-checking.
+"""Plain SQL statements of what reports and audits return, for cross-checking.
 
-Each statement runs in DuckDB over the six feed tables registered as views
-under their feed names, with the default parameters (as_of 2025-01-01,
-load time 2025-01-01 00:00:00).  The statements follow the written rules
-directly (string length tests, floating-point rounding, global row
-numbers) rather than the DataFrame code's techniques, so agreement checks
-both.
+Each runs in DuckDB over views: the raw feeds, or the warehouse tables under
+their own names and ``star``, the fact with the dimension columns that reports
+use.  The statements say what is wanted and leave out the techniques that the
+DataFrame code needs for large tables.
 """
 
 from __future__ import annotations
 
-LOAD_TS = "TIMESTAMP '2025-01-01 00:00:00'"
-AS_OF = "DATE '2025-01-01'"
+STAR = """
+    SELECT f.*, c.country, c.gender, c.marital_status, c.birthdate, c.customer_id, p.product_line, p.category_id,
+           p.subproduct_category, p.product_number, p.product_name
+    FROM fact_sales f JOIN dim_customers c USING (customer_key) JOIN dim_products p USING (product_key)"""
 
-
-def _date(text: str, fmt: str, pattern: str) -> str:
-    value = f"NULLIF(trim({text}), '')"
-    return (f"CASE WHEN {value} IS NULL THEN NULL "
-            f"WHEN regexp_full_match({value}, '{pattern}') "
-            f"THEN CAST(strptime({value}, '{fmt}') AS DATE) "
-            f"ELSE error('bad date') END")
-
-
-def _customer_date(text: str) -> str:
-    return _date(text, "%d-%m-%Y", r"\d{1,2}-\d{1,2}-\d{4}")
-
-
-def _iso_date(text: str) -> str:
-    return _date(text, "%Y-%m-%d", r"\d{4}-\d{2}-\d{2}")
-
-
-def _number_date(col: str) -> str:
-    return (f"CASE WHEN {col} IS NULL OR {col} <= 0 OR length(CAST({col} AS VARCHAR)) <> 8 "
-            f"THEN NULL ELSE CAST(strptime(CAST({col} AS VARCHAR), '%Y%m%d') AS DATE) END")
-
-
-def _blank(col: str) -> str:
-    return f"NULLIF(trim({col}), '')"
-
-
-CTES = {
-    "b_customers": f"""
-        SELECT CAST(cst_id AS INTEGER) AS cst_id, {_blank('cst_key')} AS cst_key,
-               trim(cst_firstname) AS cst_firstname, trim(cst_lastname) AS cst_lastname,
-               cst_maritial_status, NULLIF(cst_gender, '') AS cst_gender,
-               {_customer_date('cst_create_date')} AS cst_create_date
-        FROM crm_cust_info""",
-    "b_products": f"""
-        SELECT CAST(prd_id AS INTEGER) AS prd_id, {_blank('prd_key')} AS prd_key,
-               {_blank('prd_nm')} AS prd_nm, CAST(prd_cost AS INTEGER) AS prd_cost,
-               {_blank('prd_line')} AS prd_line,
-               {_iso_date('prd_start_date')} AS prd_start_date,
-               {_iso_date('prd_end_date')} AS prd_end_date
-        FROM crm_prd_info""",
-    "b_sales": f"""
-        SELECT {_blank('sls_ord_num')} AS sls_ord_num, {_blank('sls_prd_key')} AS sls_prd_key,
-               CAST(sls_cust_id AS INTEGER) AS sls_cust_id,
-               CAST(sls_order_dt AS INTEGER) AS sls_order_dt,
-               CAST(sls_ship_dt AS INTEGER) AS sls_ship_dt,
-               CAST(sls_due_dt AS INTEGER) AS sls_due_dt,
-               CAST(sls_sales AS INTEGER) AS sls_sales, CAST(sls_quant AS INTEGER) AS sls_quant,
-               CAST(sls_price AS INTEGER) AS sls_price
-        FROM crm_sales_details""",
-    "b_erp": f"""
-        SELECT {_blank('cid')} AS cid, {_iso_date('bdate')} AS bdate, {_blank('gen')} AS gen
-        FROM erp_cust_az12""",
-    "b_locations": f"""
-        SELECT {_blank('cid')} AS cid, {_blank('cntry')} AS cntry FROM erp_loca101""",
-    "b_categories": f"""
-        SELECT {_blank('id')} AS id, {_blank('cat')} AS cat, {_blank('subcat')} AS subcat,
-               {_blank('maintenace')} AS maintenace
-        FROM erp_px_cat_g1v2""",
-    "s_customers": f"""
-        SELECT cst_id, cst_key, trim(cst_firstname) AS cst_firstname,
-               trim(cst_lastname) AS cst_lastname,
-               CASE upper(trim(cst_maritial_status)) WHEN 'S' THEN 'Single'
-                    WHEN 'M' THEN 'Married' ELSE 'n/a' END AS cst_maritial_status,
-               CASE upper(trim(cst_gender)) WHEN 'F' THEN 'Female' WHEN 'M' THEN 'Male'
-                    ELSE 'n/a' END AS cst_gender,
-               cst_create_date, {LOAD_TS} AS dwh_create_date
-        FROM (SELECT *, row_number() OVER (
-                  PARTITION BY cst_id
-                  ORDER BY cst_create_date DESC NULLS LAST, cst_key ASC NULLS FIRST,
-                           cst_firstname ASC NULLS FIRST, cst_lastname ASC NULLS FIRST,
-                           cst_maritial_status ASC NULLS FIRST, cst_gender ASC NULLS FIRST) AS rn
-              FROM b_customers WHERE cst_id IS NOT NULL) t
-        WHERE rn = 1""",
-    "s_products": f"""
-        SELECT prd_id, replace(substr(prd_key, 1, 5), '-', '_') AS cat_id,
-               substr(prd_key, 7) AS prd_key, trim(prd_nm) AS prd_nm,
-               CAST(coalesce(prd_cost, 0) AS INTEGER) AS prd_cost,
-               CASE upper(trim(prd_line)) WHEN 'M' THEN 'Mountain' WHEN 'R' THEN 'Road'
-                    WHEN 'S' THEN 'other sales' WHEN 'T' THEN 'touring' ELSE 'n/a' END AS prd_line,
-               prd_start_date,
-               CAST(lead(prd_start_date) OVER (
-                   PARTITION BY lower(prd_key)
-                   ORDER BY prd_start_date ASC NULLS FIRST, prd_id ASC NULLS FIRST,
-                            prd_key ASC NULLS FIRST, prd_nm ASC NULLS FIRST,
-                            prd_cost ASC NULLS FIRST, prd_line ASC NULLS FIRST,
-                            prd_end_date ASC NULLS FIRST) - 1 AS DATE) AS prd_end_date,
-               {LOAD_TS} AS dwh_create_date
-        FROM b_products""",
-    "s_sales": f"""
-        SELECT sls_ord_num, sls_prd_key, sls_cust_id,
-               {_number_date('sls_order_dt')} AS sls_order_dt,
-               {_number_date('sls_ship_dt')} AS sls_ship_dt,
-               {_number_date('sls_due_dt')} AS sls_due_dt,
-               CAST(CASE WHEN sls_price IS NULL OR sls_price <= 0
-                              OR sls_sales <> sls_quant * abs(sls_price)
-                         THEN abs(sls_price) * sls_quant ELSE sls_sales END AS INTEGER)
-                   AS sls_sales,
-               CAST(NULLIF(sls_quant, 0) AS INTEGER) AS sls_quant,
-               CAST(CASE WHEN sls_price IS NULL OR sls_price < 0
-                         THEN round(CAST(sls_sales AS DOUBLE) / NULLIF(sls_quant, 0))
-                         ELSE sls_price END AS INTEGER) AS sls_price,
-               {LOAD_TS} AS dwh_create_date
-        FROM b_sales""",
-    "s_erp": f"""
-        SELECT CASE WHEN upper(cid) LIKE 'NAS%' THEN substr(cid, 4) ELSE cid END AS cid,
-               CASE WHEN bdate > {AS_OF} THEN NULL ELSE bdate END AS bdate,
-               CASE WHEN upper(trim(gen)) IN ('F', 'FEMALE') THEN 'Female'
-                    WHEN upper(trim(gen)) IN ('M', 'MALE') THEN 'Male' ELSE 'N/A' END AS gen,
-               {LOAD_TS} AS dwh_create_date
-        FROM b_erp""",
-    "s_locations": f"""
-        SELECT replace(cid, '-', '') AS cid,
-               CASE WHEN lower(trim(cntry)) IN ('us', 'usa') THEN 'United states'
-                    WHEN lower(trim(cntry)) = 'de' THEN 'Germany'
-                    WHEN cntry IS NULL OR trim(cntry) = '' THEN 'n/a'
-                    ELSE trim(cntry) END AS cntry,
-               {LOAD_TS} AS dwh_create_date
-        FROM b_locations""",
-    "s_categories": f"""
-        SELECT id, cat, subcat, maintenace, {LOAD_TS} AS dwh_create_date FROM b_categories""",
-    "g_customers": """
-        SELECT row_number() OVER (ORDER BY customer_id NULLS FIRST, customer_number NULLS FIRST,
-                   first_name NULLS FIRST, last_name NULLS FIRST, country NULLS FIRST,
-                   marital_status NULLS FIRST, gender NULLS FIRST, birthdate NULLS FIRST,
-                   create_date NULLS FIRST) AS customer_key, *
-        FROM (SELECT c.cst_id AS customer_id, c.cst_key AS customer_number,
-                     c.cst_firstname AS first_name, c.cst_lastname AS last_name,
-                     l.cntry AS country, c.cst_maritial_status AS marital_status,
-                     CASE WHEN lower(c.cst_gender) <> 'n/a' THEN c.cst_gender
-                          ELSE coalesce(e.gen, 'n/a') END AS gender,
-                     e.bdate AS birthdate, c.cst_create_date AS create_date
-              FROM s_customers c
-              JOIN s_erp e ON lower(c.cst_key) = lower(e.cid)
-              JOIN s_locations l ON lower(e.cid) = lower(l.cid)) j""",
-    "g_products": """
-        SELECT row_number() OVER (ORDER BY product_number NULLS FIRST,
-                   product_start_date NULLS FIRST, product_id NULLS FIRST,
-                   category_id NULLS FIRST, product_name NULLS FIRST, product_line NULLS FIRST,
-                   product_cost NULLS FIRST, product_maintenance NULLS FIRST,
-                   subproduct_category NULLS FIRST) AS product_key,
-               product_id, category_id, product_number, product_name, product_line,
-               product_start_date, product_cost, product_maintenance, subproduct_category
-        FROM (SELECT p.prd_id AS product_id, p.cat_id AS category_id,
-                     p.prd_key AS product_number, p.prd_nm AS product_name,
-                     p.prd_line AS product_line, p.prd_start_date AS product_start_date,
-                     p.prd_cost AS product_cost, g.maintenace AS product_maintenance,
-                     g.subcat AS subproduct_category
-              FROM s_products p JOIN s_categories g ON lower(p.cat_id) = lower(g.id)
-              WHERE p.prd_end_date IS NULL) j""",
-    "g_fact": """
-        SELECT s.sls_ord_num, p.product_key, c.customer_key, s.sls_order_dt, s.sls_ship_dt,
-               s.sls_due_dt, s.sls_sales, s.sls_quant, s.sls_price
-        FROM s_sales s
-        JOIN g_products p ON lower(s.sls_prd_key) = lower(p.product_number)
-        JOIN g_customers c ON s.sls_cust_id = c.customer_id""",
-    "g_star": """
-        SELECT f.*, c.country, c.gender, c.marital_status, c.birthdate, c.customer_id,
-               p.product_line, p.category_id, p.subproduct_category, p.product_number,
-               p.product_name
-        FROM g_fact f JOIN g_customers c USING (customer_key)
-        JOIN g_products p USING (product_key)""",
-}
-
-# CTEs each one needs, in dependency order.
-_NEEDS = {
-    "b_customers": [], "b_products": [], "b_sales": [], "b_erp": [], "b_locations": [],
-    "b_categories": [],
-    "s_customers": ["b_customers"], "s_products": ["b_products"], "s_sales": ["b_sales"],
-    "s_erp": ["b_erp"], "s_locations": ["b_locations"], "s_categories": ["b_categories"],
-    "g_customers": ["s_customers", "s_erp", "s_locations"],
-    "g_products": ["s_products", "s_categories"],
-    "g_fact": ["s_sales", "g_products", "g_customers"],
-    "g_star": ["g_fact", "g_customers", "g_products"],
-}
-
-
-def _closure(names: list[str]) -> list[str]:
-    ordered: list[str] = []
-
-    def visit(name: str) -> None:
-        for dep in _NEEDS[name]:
-            visit(dep)
-        if name not in ordered:
-            ordered.append(name)
-
-    for name in names:
-        visit(name)
-    return ordered
-
-
-def statement(select: str, *uses: str) -> str:
-    """``select`` preceded by the CTEs it uses (and theirs)."""
-    parts = [f"{name} AS ({CTES[name]})" for name in _closure(list(uses))]
-    body = select.strip()
-    if body.upper().startswith("WITH "):
-        return "WITH " + ",\n".join(parts) + ",\n" + body[5:]
-    return "WITH " + ",\n".join(parts) + "\n" + body
-
-
-ALL: dict[str, str] = {
-    "bronze_crm_customers": statement("SELECT * FROM b_customers", "b_customers"),
-    "bronze_crm_products": statement("SELECT * FROM b_products", "b_products"),
-    "bronze_crm_sales": statement("SELECT * FROM b_sales", "b_sales"),
-    "bronze_erp_customers": statement("SELECT * FROM b_erp", "b_erp"),
-    "bronze_erp_locations": statement("SELECT * FROM b_locations", "b_locations"),
-    "bronze_erp_categories": statement("SELECT * FROM b_categories", "b_categories"),
-    "silver_customers": statement("SELECT * FROM s_customers", "s_customers"),
-    "silver_products": statement("SELECT * FROM s_products", "s_products"),
-    "silver_sales": statement("SELECT * FROM s_sales", "s_sales"),
-    "silver_erp_customers": statement("SELECT * FROM s_erp", "s_erp"),
-    "silver_erp_locations": statement("SELECT * FROM s_locations", "s_locations"),
-    "silver_erp_categories": statement("SELECT * FROM s_categories", "s_categories"),
-    "dim_customers": statement("SELECT * FROM g_customers", "g_customers"),
-    "dim_products": statement("SELECT * FROM g_products", "g_products"),
-    "fact_sales": statement("SELECT * FROM g_fact", "g_fact"),
-    "check_customer_keys": statement("""
-        SELECT cst_id, count(*) AS row_count FROM b_customers GROUP BY cst_id
-        HAVING count(*) > 1 OR cst_id IS NULL""", "b_customers"),
-    "review_latest_customers": statement("""
-        SELECT * FROM (SELECT *, row_number() OVER (
-                  PARTITION BY cst_id
-                  ORDER BY cst_create_date DESC NULLS LAST, cst_key ASC NULLS FIRST,
-                           cst_firstname ASC NULLS FIRST, cst_lastname ASC NULLS FIRST,
-                           cst_maritial_status ASC NULLS FIRST, cst_gender ASC NULLS FIRST) AS rn
-              FROM b_customers) t WHERE rn = 1""", "b_customers"),
-    "check_first_name_spaces": """
-        SELECT cst_firstname FROM crm_cust_info WHERE cst_firstname <> trim(cst_firstname)""",
-    "check_last_name_spaces": """
-        SELECT cst_lastname FROM crm_cust_info WHERE cst_lastname <> trim(cst_lastname)""",
-    "check_product_ids": statement("""
-        SELECT prd_id, count(*) AS row_count FROM b_products GROUP BY prd_id
-        HAVING count(*) > 1""", "b_products"),
-    "number_product_versions": statement("""
-        SELECT prd_id, prd_key, row_number() OVER (
-                   PARTITION BY lower(prd_key)
-                   ORDER BY prd_id NULLS FIRST, prd_key NULLS FIRST, prd_nm NULLS FIRST,
-                            prd_cost NULLS FIRST, prd_line NULLS FIRST,
-                            prd_start_date NULLS FIRST, prd_end_date NULLS FIRST) AS a
-        FROM b_products""", "b_products"),
-    "check_product_cost": statement("""
-        SELECT prd_cost, prd_id, prd_key FROM b_products
-        WHERE prd_cost < 0 OR prd_cost IS NULL""", "b_products"),
-    "check_product_dates": statement("""
-        SELECT * FROM b_products WHERE prd_end_date < prd_start_date""", "b_products"),
-    "check_erp_customer_ids": statement("""
-        SELECT min(cid) AS cid, count(*) AS row_count FROM b_erp GROUP BY lower(cid)
-        HAVING count(*) > 1""", "b_erp"),
-    "audit_gender_mapping": statement("""
-        SELECT min(gen) AS gen_raw,
-               CASE WHEN upper(min(gen)) IN ('F', 'FEMALE') THEN 'Female'
-                    WHEN upper(min(gen)) IN ('M', 'MALE') THEN 'Male' ELSE 'N/A' END AS gen_clean
-        FROM b_erp GROUP BY lower(gen)""", "b_erp"),
-    "audit_country_mapping": """
-        SELECT cntry AS cntry_raw,
-               CASE WHEN lower(trim(cntry)) IN ('us', 'usa') THEN 'United states'
-                    WHEN lower(trim(cntry)) = 'de' THEN 'Germany'
-                    WHEN cntry IS NULL OR trim(cntry) = '' THEN 'n/a'
-                    ELSE trim(cntry) END AS cntry_clean,
-               count(*) AS rows
-        FROM erp_loca101 GROUP BY 1, 2""",
+OVER_FEEDS: dict[str, str] = {
     "duplicate_sales_lines": """
         SELECT *, count(*) AS copies FROM crm_sales_details GROUP BY ALL HAVING count(*) > 1""",
-    "check_fact_integrity": statement("""
-        SELECT s.sls_ord_num, s.sls_prd_key, s.sls_cust_id, s.sls_order_dt, s.sls_ship_dt,
-               s.sls_due_dt, s.sls_sales, s.sls_quant, s.sls_price, 'customer' AS missing_dimension
-        FROM s_sales s WHERE NOT EXISTS (
-            SELECT 1 FROM g_customers c WHERE c.customer_id = s.sls_cust_id)
-        UNION ALL
-        SELECT s.sls_ord_num, s.sls_prd_key, s.sls_cust_id, s.sls_order_dt, s.sls_ship_dt,
-               s.sls_due_dt, s.sls_sales, s.sls_quant, s.sls_price, 'product'
-        FROM s_sales s WHERE NOT EXISTS (
-            SELECT 1 FROM g_products p WHERE lower(p.product_number) = lower(s.sls_prd_key))""",
-        "s_sales", "g_customers", "g_products"),
-    "current_products": statement("""
+    "landing_latency": """
+        SELECT CAST(landed_at AS DATE) AS landing_date, count(*) AS lines,
+               count(*) FILTER (WHERE o IS NULL) AS undated_lines,
+               avg(CAST(landed_at AS DATE) - o) AS mean_lag_days,
+               max(CAST(landed_at AS DATE) - o) AS max_lag_days,
+               count(*) FILTER (WHERE CAST(landed_at AS DATE) - o > 2) AS late_lines
+        FROM (SELECT landed_at,
+                     CASE WHEN sls_order_dt IS NULL OR sls_order_dt <= 0
+                               OR length(CAST(sls_order_dt AS VARCHAR)) <> 8 THEN NULL
+                          ELSE CAST(strptime(CAST(sls_order_dt AS VARCHAR), '%Y%m%d') AS DATE)
+                     END AS o
+              FROM crm_sales_details) t
+        GROUP BY 1""",
+}
+
+OVER_TABLES: dict[str, str] = {
+    "current_products": """
         SELECT prd_id, cat_id, prd_key, prd_nm, prd_start_date, prd_cost,
-               EXISTS (SELECT 1 FROM s_categories g WHERE lower(g.id) = lower(p.cat_id))
+               EXISTS (SELECT 1 FROM silver_erp_categories g WHERE lower(g.id) = lower(p.cat_id))
                    AS category_found
-        FROM s_products p WHERE prd_end_date IS NULL""", "s_products", "s_categories"),
-    "revenue_by_country_product_line": statement("""
+        FROM silver_products p WHERE prd_end_date IS NULL""",
+    "revenue_by_country_product_line": """
         SELECT n.country, s.product_line, CAST(sum(sls_sales) AS BIGINT) AS revenue,
                CAST(sum(sls_quant) AS BIGINT) AS quantity,
                count(DISTINCT sls_ord_num) AS orders, count(*) AS lines
-        FROM g_star s
-        JOIN (SELECT lower(country) AS k, min(country) AS country FROM g_star GROUP BY 1) n
+        FROM star s
+        JOIN (SELECT lower(country) AS k, min(country) AS country FROM star GROUP BY 1) n
           ON lower(s.country) = n.k
-        GROUP BY n.country, s.product_line""", "g_star"),
-    "monthly_sales": statement("""
+        GROUP BY n.country, s.product_line""",
+    "monthly_sales": """
         SELECT CAST(date_trunc('month', sls_order_dt) AS DATE) AS order_month,
                CAST(sum(sls_sales) AS BIGINT) AS revenue, CAST(sum(sls_quant) AS BIGINT) AS quantity,
                count(DISTINCT sls_ord_num) AS orders, count(DISTINCT customer_key) AS customers,
                count(*) AS lines
-        FROM g_star GROUP BY 1""", "g_star"),
-    "shipping_performance": statement("""
+        FROM star GROUP BY 1""",
+    "shipping_performance": """
         SELECT CAST(date_trunc('month', sls_order_dt) AS DATE) AS order_month, count(*) AS dated_lines,
                avg(sls_ship_dt - sls_order_dt) AS avg_ship_days,
                max(sls_ship_dt - sls_order_dt) AS max_ship_days,
                count(*) FILTER (WHERE sls_due_dt IS NOT NULL AND sls_ship_dt > sls_due_dt)
                    AS late_lines,
                count(*) FILTER (WHERE sls_ship_dt < sls_order_dt) AS early_lines
-        FROM s_sales WHERE sls_order_dt IS NOT NULL AND sls_ship_dt IS NOT NULL
-        GROUP BY 1""", "s_sales"),
-    "customer_rfm": statement("""
+        FROM silver_sales WHERE sls_order_dt IS NOT NULL AND sls_ship_dt IS NOT NULL
+        GROUP BY 1""",
+    "customer_rfm": """
         SELECT customer_key, any_value(customer_id) AS customer_id,
                min(sls_order_dt) AS first_order_date, max(sls_order_dt) AS last_order_date,
                CAST(DATE '2025-01-01' - max(sls_order_dt) AS INTEGER) AS recency_days,
@@ -322,8 +68,8 @@ ALL: dict[str, str] = {
                CAST(sum(sls_sales) AS BIGINT) AS monetary,
                CAST(sum(sls_sales) AS DOUBLE) / NULLIF(count(DISTINCT sls_ord_num), 0)
                    AS avg_order_value
-        FROM g_star GROUP BY customer_key""", "g_star"),
-    "order_value_stats": statement("""
+        FROM star GROUP BY customer_key""",
+    "order_value_stats": """
         SELECT order_year, count(*) AS orders, CAST(sum(total) AS BIGINT) AS total_revenue,
                avg(total) AS mean_order,
                max(total) FILTER (WHERE rk = (n + 1) // 2) AS median_order,
@@ -332,35 +78,35 @@ ALL: dict[str, str] = {
                      count(*) OVER (PARTITION BY order_year) AS n
               FROM (SELECT sls_ord_num, CAST(sum(sls_sales) AS BIGINT) AS total,
                            year(min(sls_order_dt)) AS order_year
-                    FROM g_star WHERE sls_ord_num IS NOT NULL GROUP BY sls_ord_num) o
+                    FROM star WHERE sls_ord_num IS NOT NULL GROUP BY sls_ord_num) o
               WHERE total IS NOT NULL) r
-        GROUP BY order_year""", "g_star"),
-    "running_revenue_by_country": statement("""
+        GROUP BY order_year""",
+    "running_revenue_by_country": """
         SELECT n.country, m.order_month, m.revenue,
                CAST(sum(m.revenue) OVER (PARTITION BY m.k ORDER BY m.order_month) AS BIGINT)
                    AS cumulative_revenue
         FROM (SELECT lower(country) AS k, CAST(date_trunc('month', sls_order_dt) AS DATE)
                          AS order_month, CAST(coalesce(sum(sls_sales), 0) AS BIGINT) AS revenue
-              FROM g_star WHERE sls_order_dt IS NOT NULL GROUP BY 1, 2) m
-        JOIN (SELECT lower(country) AS k, min(country) AS country FROM g_star
-              WHERE sls_order_dt IS NOT NULL GROUP BY 1) n USING (k)""", "g_star"),
-    "yoy_growth_by_category": statement("""
+              FROM star WHERE sls_order_dt IS NOT NULL GROUP BY 1, 2) m
+        JOIN (SELECT lower(country) AS k, min(country) AS country FROM star
+              WHERE sls_order_dt IS NOT NULL GROUP BY 1) n USING (k)""",
+    "yoy_growth_by_category": """
         WITH y AS (SELECT lower(category_id) AS k, year(sls_order_dt) AS order_year,
                           CAST(sum(sls_sales) AS BIGINT) AS revenue
-                   FROM g_star WHERE sls_order_dt IS NOT NULL GROUP BY 1, 2),
-             n AS (SELECT lower(category_id) AS k, min(category_id) AS category_id FROM g_star
+                   FROM star WHERE sls_order_dt IS NOT NULL GROUP BY 1, 2),
+             n AS (SELECT lower(category_id) AS k, min(category_id) AS category_id FROM star
                    WHERE sls_order_dt IS NOT NULL GROUP BY 1)
         SELECT n.category_id, CAST(y.order_year AS INTEGER) AS order_year, y.revenue,
                p.revenue AS prev_revenue,
                CASE WHEN p.revenue IS NULL OR p.revenue = 0 THEN NULL
                     ELSE CAST(y.revenue - p.revenue AS DOUBLE) / p.revenue END AS growth
         FROM y JOIN n USING (k)
-        LEFT JOIN y p ON p.k = y.k AND p.order_year = y.order_year - 1""", "g_star"),
-    "new_vs_returning_revenue": statement("""
+        LEFT JOIN y p ON p.k = y.k AND p.order_year = y.order_year - 1""",
+    "new_vs_returning_revenue": """
         WITH m AS (SELECT customer_key,
                           CAST(date_trunc('month', sls_order_dt) AS DATE) AS order_month,
                           coalesce(sum(sls_sales), 0) AS revenue
-                   FROM g_star WHERE sls_order_dt IS NOT NULL GROUP BY 1, 2),
+                   FROM star WHERE sls_order_dt IS NOT NULL GROUP BY 1, 2),
              f AS (SELECT customer_key, min(order_month) AS first_month FROM m GROUP BY 1)
         SELECT order_month,
                count(*) FILTER (WHERE order_month = first_month) AS new_customers,
@@ -369,19 +115,19 @@ ALL: dict[str, str] = {
                count(*) FILTER (WHERE order_month > first_month) AS returning_customers,
                CAST(coalesce(sum(revenue) FILTER (WHERE order_month > first_month), 0) AS BIGINT)
                    AS returning_revenue
-        FROM m JOIN f USING (customer_key) GROUP BY order_month""", "g_star"),
-    "repeat_purchase_rate": statement("""
+        FROM m JOIN f USING (customer_key) GROUP BY order_month""",
+    "repeat_purchase_rate": """
         SELECT order_year, count(*) AS customers,
                count(*) FILTER (WHERE n >= 2) AS repeat_customers,
                CAST(count(*) FILTER (WHERE n >= 2) AS DOUBLE) / count(*) AS repeat_rate
         FROM (SELECT year(sls_order_dt) AS order_year, customer_key,
                      count(DISTINCT sls_ord_num) AS n
-              FROM g_star WHERE sls_order_dt IS NOT NULL GROUP BY 1, 2) t
-        GROUP BY order_year""", "g_star"),
-    "customer_cohort_retention": statement("""
+              FROM star WHERE sls_order_dt IS NOT NULL GROUP BY 1, 2) t
+        GROUP BY order_year""",
+    "customer_cohort_retention": """
         WITH a AS (SELECT DISTINCT customer_key,
                           CAST(date_trunc('month', sls_order_dt) AS DATE) AS m
-                   FROM g_star WHERE sls_order_dt IS NOT NULL),
+                   FROM star WHERE sls_order_dt IS NOT NULL),
              c AS (SELECT customer_key, min(m) AS cohort_month FROM a GROUP BY 1),
              z AS (SELECT cohort_month, count(*) AS cohort_size FROM c GROUP BY 1)
         SELECT c.cohort_month,
@@ -389,15 +135,15 @@ ALL: dict[str, str] = {
                count(*) AS active_customers, any_value(z.cohort_size) AS cohort_size,
                CAST(count(*) AS DOUBLE) / any_value(z.cohort_size) AS retention
         FROM a JOIN c USING (customer_key) JOIN z USING (cohort_month)
-        GROUP BY 1, 2""", "g_star"),
-    "sales_by_category": statement("""
+        GROUP BY 1, 2""",
+    "sales_by_category": """
         SELECT min(category_id) AS category_id, min(subproduct_category) AS subproduct_category,
                CAST(sum(sls_sales) AS BIGINT) AS revenue, CAST(sum(sls_quant) AS BIGINT) AS quantity,
                count(*) AS lines,
                CAST(sum(sls_sales) AS DOUBLE) / NULLIF(sum(sum(sls_sales)) OVER (), 0)
                    AS revenue_share
-        FROM g_star GROUP BY lower(category_id)""", "g_star"),
-    "top_products_per_category": statement("""
+        FROM star GROUP BY lower(category_id)""",
+    "top_products_per_category": """
         SELECT category_id, product_key, product_number, product_name, revenue,
                CAST(rnk AS INTEGER) AS rank
         FROM (SELECT *, rank() OVER (PARTITION BY lower(category_id) ORDER BY revenue DESC) AS rnk
@@ -405,18 +151,18 @@ ALL: dict[str, str] = {
                            any_value(product_number) AS product_number,
                            any_value(product_name) AS product_name,
                            CAST(sum(sls_sales) AS BIGINT) AS revenue
-                    FROM g_star GROUP BY product_key) p
+                    FROM star GROUP BY product_key) p
               WHERE revenue IS NOT NULL) r
-        WHERE rnk <= 5""", "g_star"),
-    "customer_revenue_pareto": statement("""
+        WHERE rnk <= 5""",
+    "customer_revenue_pareto": """
         SELECT customer_key, customer_id, revenue, position,
                CAST(sum(revenue) OVER (ORDER BY position) AS DOUBLE) / sum(revenue) OVER ()
                    AS cumulative_share
         FROM (SELECT *, row_number() OVER (ORDER BY revenue DESC, customer_key) AS position
               FROM (SELECT customer_key, any_value(customer_id) AS customer_id,
                            CAST(sum(sls_sales) AS BIGINT) AS revenue
-                    FROM g_star GROUP BY 1) t WHERE revenue IS NOT NULL) r""", "g_star"),
-    "sales_by_demographics": statement("""
+                    FROM star GROUP BY 1) t WHERE revenue IS NOT NULL) r""",
+    "sales_by_demographics": """
         SELECT gender, marital_status,
                CASE WHEN birthdate IS NULL OR sls_order_dt IS NULL THEN 'unknown'
                     WHEN date_sub('year', birthdate, sls_order_dt) >= 65 THEN '65+'
@@ -427,46 +173,32 @@ ALL: dict[str, str] = {
                     ELSE 'under 25' END AS age_band,
                CAST(sum(sls_sales) AS BIGINT) AS revenue, CAST(sum(sls_quant) AS BIGINT) AS quantity,
                count(DISTINCT customer_key) AS customers, count(*) AS lines
-        FROM g_star GROUP BY 1, 2, 3""", "g_star"),
-    "product_lifecycle": statement("""
+        FROM star GROUP BY 1, 2, 3""",
+    "product_lifecycle": """
         WITH p AS (SELECT upper(prd_key) AS product_number, count(*) AS versions,
                           min(prd_start_date) AS first_start_date,
                           max(prd_start_date) AS latest_start_date,
                           arg_max(prd_cost, (prd_start_date IS NOT NULL, prd_start_date, prd_id IS NOT NULL,
                                            prd_id, prd_cost)) AS latest_cost
-                   FROM s_products WHERE prd_key IS NOT NULL AND prd_key <> '' GROUP BY 1),
+                   FROM silver_products WHERE prd_key IS NOT NULL AND prd_key <> '' GROUP BY 1),
              s AS (SELECT upper(sls_prd_key) AS product_number,
                           min(sls_order_dt) AS first_order_date,
                           max(sls_order_dt) AS last_order_date, count(*) AS lines,
                           CAST(sum(sls_sales) AS BIGINT) AS revenue
-                   FROM s_sales WHERE sls_prd_key IS NOT NULL GROUP BY 1)
+                   FROM silver_sales WHERE sls_prd_key IS NOT NULL GROUP BY 1)
         SELECT p.product_number, versions, first_start_date, latest_start_date,
                CAST(latest_cost AS INTEGER) AS latest_cost, first_order_date, last_order_date,
                coalesce(lines, 0) AS lines, revenue
-        FROM p LEFT JOIN s USING (product_number)""", "s_products", "s_sales"),
-    "landing_latency": """
-        SELECT CAST(landed_at AS DATE) AS landing_date, count(*) AS lines,
-               count(*) FILTER (WHERE o IS NULL) AS undated_lines,
-               avg(CAST(landed_at AS DATE) - o) AS mean_lag_days,
-               max(CAST(landed_at AS DATE) - o) AS max_lag_days,
-               count(*) FILTER (WHERE CAST(landed_at AS DATE) - o > 2) AS late_lines
-        FROM (SELECT landed_at,
-                     CASE WHEN sls_order_dt IS NULL OR sls_order_dt <= 0
-                               OR length(CAST(sls_order_dt AS VARCHAR)) <> 8 THEN NULL
-                          ELSE CAST(strptime(CAST(sls_order_dt AS VARCHAR), '%Y%m%d') AS DATE)
-                     END AS o
-              FROM crm_sales_details) t
-        GROUP BY 1""",
-    "sales_at_version_cost": statement("""
+        FROM p LEFT JOIN s USING (product_number)""",
+    "sales_at_version_cost": """
         SELECT s.sls_ord_num, s.sls_prd_key, s.sls_cust_id, s.sls_order_dt, s.sls_ship_dt,
                s.sls_due_dt, s.sls_sales, s.sls_quant, s.sls_price, p.prd_id, p.cat_id,
                p.prd_cost AS unit_cost,
                CAST(s.sls_sales AS BIGINT) - CAST(s.sls_quant AS BIGINT) * p.prd_cost AS margin
-        FROM s_sales s LEFT JOIN s_products p
+        FROM silver_sales s LEFT JOIN silver_products p
           ON lower(s.sls_prd_key) = lower(p.prd_key) AND p.prd_start_date <= s.sls_order_dt
          AND (p.prd_end_date IS NULL OR s.sls_order_dt <= p.prd_end_date)""",
-        "s_sales", "s_products"),
-    "customer_history_scd2": statement("""
+    "customer_history_scd2": """
         SELECT cst_id, CAST(version AS INTEGER) AS version, cst_create_date AS valid_from,
                CAST(nxt - 1 AS DATE) AS valid_to, is_last AS is_current, cst_key,
                trim(cst_firstname) AS cst_firstname, trim(cst_lastname) AS cst_lastname,
@@ -477,13 +209,13 @@ ALL: dict[str, str] = {
         FROM (SELECT *,
                      row_number() OVER w AS version, lead(cst_create_date) OVER w AS nxt,
                      row_number() OVER w = count(*) OVER (PARTITION BY cst_id) AS is_last
-              FROM (SELECT DISTINCT * FROM b_customers
+              FROM (SELECT DISTINCT * FROM bronze_crm_customers
                     WHERE cst_id IS NOT NULL AND cst_create_date IS NOT NULL) d
               WINDOW w AS (PARTITION BY cst_id ORDER BY cst_create_date,
                            cst_key NULLS FIRST, cst_firstname NULLS FIRST,
                            cst_lastname NULLS FIRST, cst_maritial_status NULLS FIRST,
-                           cst_gender NULLS FIRST)) v""", "b_customers"),
-    "sales_repair_audit": statement("""
+                           cst_gender NULLS FIRST)) v""",
+    "sales_repair_audit": """
         SELECT rule, line_count, total_lines FROM (
             SELECT count(*) AS total_lines,
                    count(*) FILTER (WHERE b.sls_sales IS DISTINCT FROM s.sls_sales) AS sales_changed,
@@ -495,74 +227,65 @@ ALL: dict[str, str] = {
                        AS ship_date_nulled,
                    count(*) FILTER (WHERE b.sls_due_dt IS NOT NULL AND s.sls_due_dt IS NULL)
                        AS due_date_nulled
-            FROM (SELECT *, row_number() OVER () AS i FROM b_sales) b
-            JOIN (SELECT *, row_number() OVER () AS i FROM s_sales) s USING (i))
+            FROM (SELECT *, row_number() OVER () AS i FROM bronze_crm_sales) b
+            JOIN (SELECT *, row_number() OVER () AS i FROM silver_sales) s USING (i))
         UNPIVOT (line_count FOR rule IN (sales_changed, quantity_changed, price_changed,
                                          order_date_nulled, ship_date_nulled,
-                                         due_date_nulled))""", "b_sales", "s_sales"),
-    "customer_key_crosswalk": statement("""
-        WITH c AS (SELECT upper(cst_key) AS k, count(*) AS n FROM s_customers
+                                         due_date_nulled))""",
+    "customer_key_crosswalk": """
+        WITH c AS (SELECT upper(cst_key) AS k, count(*) AS n FROM silver_customers
                    WHERE cst_key IS NOT NULL GROUP BY 1),
-             e AS (SELECT upper(cid) AS k, count(*) AS n FROM s_erp WHERE cid IS NOT NULL GROUP BY 1),
-             l AS (SELECT upper(cid) AS k, count(*) AS n FROM s_locations
+             e AS (SELECT upper(cid) AS k, count(*) AS n FROM silver_erp_customers WHERE cid IS NOT NULL GROUP BY 1),
+             l AS (SELECT upper(cid) AS k, count(*) AS n FROM silver_erp_locations
                    WHERE cid IS NOT NULL GROUP BY 1),
-             d AS (SELECT upper(customer_number) AS k, count(*) AS n FROM g_customers GROUP BY 1),
+             d AS (SELECT upper(customer_number) AS k, count(*) AS n FROM dim_customers GROUP BY 1),
              ids AS (SELECT k FROM c UNION SELECT k FROM e UNION SELECT k FROM l)
         SELECT ids.k AS customer_number, coalesce(c.n, 0) AS crm_rows, coalesce(e.n, 0) AS erp_rows,
                coalesce(l.n, 0) AS location_rows, coalesce(d.n, 0) AS dim_rows
         FROM ids LEFT JOIN c USING (k) LEFT JOIN e USING (k) LEFT JOIN l USING (k)
-        LEFT JOIN d USING (k)""", "s_customers", "s_erp", "s_locations", "g_customers"),
-    "audit_gender_sources": statement("""
-        SELECT DISTINCT c.cst_gender, e.gen,
-               CASE WHEN lower(c.cst_gender) <> 'n/a' THEN c.cst_gender
-                    ELSE coalesce(e.gen, 'n/a') END AS new_gen
-        FROM s_customers c JOIN s_erp e ON lower(c.cst_key) = lower(e.cid)
-        JOIN s_locations l ON lower(e.cid) = lower(l.cid)""",
-        "s_customers", "s_erp", "s_locations"),
-    "order_backlog": statement("""
+        LEFT JOIN d USING (k)""",
+    "order_backlog": """
         WITH o AS (SELECT unnest(generate_series(sls_order_dt, sls_ship_dt - 1, INTERVAL 1 DAY))::DATE AS day,
                           sls_ord_num, sls_sales, sls_due_dt
-                   FROM s_sales WHERE sls_order_dt < sls_ship_dt)
+                   FROM silver_sales WHERE sls_order_dt < sls_ship_dt)
         SELECT day, count(*) AS open_lines, count(DISTINCT sls_ord_num) AS open_orders,
                coalesce(sum(sls_sales), 0)::BIGINT AS open_value, count(*) FILTER (WHERE sls_due_dt < day) AS overdue_lines
-        FROM o GROUP BY day""", "s_sales"),
-    "sales_by_country_month_pivot": statement("""
+        FROM o GROUP BY day""",
+    "sales_by_country_month_pivot": """
         WITH f AS (SELECT min(country) OVER (PARTITION BY lower(country)) AS country, month(sls_order_dt)::INT AS order_month,
                           year(sls_order_dt) AS y, sls_sales AS v
-                   FROM g_fact JOIN g_customers USING (customer_key))
+                   FROM fact_sales JOIN dim_customers USING (customer_key))
         SELECT country, order_month, """ + ", ".join(
             f"sum(v) FILTER (WHERE y = {y})::BIGINT AS revenue_{y}" for y in range(2019, 2025)) + """,
                sum(v) FILTER (WHERE y IS NULL OR y NOT BETWEEN 2019 AND 2024)::BIGINT AS revenue_other
-        FROM f GROUP BY 1, 2""", "g_fact", "g_customers"),
-    "reconcile_sales_revenue": statement("""
-        WITH c AS (SELECT cst_id, lower(cst_key) AS k FROM s_customers),
-             e AS (SELECT DISTINCT lower(cid) AS k FROM s_erp), o AS (SELECT DISTINCT lower(cid) AS k FROM s_locations),
-             p AS (SELECT DISTINCT lower(prd_key) AS k FROM s_products),
-             gc AS (SELECT customer_id, count(*) AS n FROM g_customers GROUP BY 1),
-             gp AS (SELECT lower(product_number) AS k, count(*) AS n FROM g_products GROUP BY 1),
+        FROM f GROUP BY 1, 2""",
+    "reconcile_sales_revenue": """
+        WITH c AS (SELECT cst_id, lower(cst_key) AS k FROM silver_customers),
+             e AS (SELECT DISTINCT lower(cid) AS k FROM silver_erp_customers), o AS (SELECT DISTINCT lower(cid) AS k FROM silver_erp_locations),
+             p AS (SELECT DISTINCT lower(prd_key) AS k FROM silver_products),
+             gc AS (SELECT customer_id, count(*) AS n FROM dim_customers GROUP BY 1),
+             gp AS (SELECT lower(product_number) AS k, count(*) AS n FROM dim_products GROUP BY 1),
              l AS (SELECT s.sls_sales AS silver, b.sls_sales AS source, coalesce(gc.n * gp.n, 0) AS n,
                           CASE WHEN c.cst_id IS NULL THEN 'customer_unknown' WHEN e.k IS NULL THEN 'customer_not_in_erp'
                                WHEN o.k IS NULL THEN 'customer_not_located' WHEN p.k IS NULL THEN 'product_unknown'
                                WHEN gp.n IS NULL THEN 'product_uncategorised' WHEN gc.n * gp.n = 1 THEN 'loaded'
                                ELSE 'repeated' END AS outcome
-                   FROM (SELECT *, row_number() OVER () AS i FROM b_sales) b
-                   JOIN (SELECT *, row_number() OVER () AS i FROM s_sales) s USING (i)
+                   FROM (SELECT *, row_number() OVER () AS i FROM bronze_crm_sales) b
+                   JOIN (SELECT *, row_number() OVER () AS i FROM silver_sales) s USING (i)
                    LEFT JOIN c ON c.cst_id = s.sls_cust_id LEFT JOIN e ON e.k = c.k LEFT JOIN o ON o.k = c.k
                    LEFT JOIN p ON p.k = lower(s.sls_prd_key) LEFT JOIN gp ON gp.k = p.k
                    LEFT JOIN gc ON gc.customer_id = c.cst_id)
         SELECT outcome, count(*) AS lines, coalesce(sum(source), 0)::BIGINT AS source_revenue,
                coalesce(sum(silver), 0)::BIGINT AS silver_revenue, sum(n)::BIGINT AS fact_rows,
                coalesce(sum(silver * n), 0)::BIGINT AS fact_revenue
-        FROM l GROUP BY outcome""", "b_sales", "s_sales", "s_customers", "s_erp", "s_locations", "s_products", "g_customers",
-        "g_products"),
-    "resolve_customer_identities": statement("""
-        WITH c AS (SELECT cst_id, NULLIF(lower(cst_key), '') AS k, NULLIF(lower(cst_firstname), '') AS f,
-                          NULLIF(lower(cst_lastname), '') AS l FROM s_customers),
-             b AS (SELECT DISTINCT cst_id, f, l, bdate FROM c JOIN s_erp ON k = lower(cid)),
+        FROM l GROUP BY outcome""",
+    "resolve_customer_identities": """
+        WITH RECURSIVE c AS (SELECT cst_id, NULLIF(lower(cst_key), '') AS k, NULLIF(lower(cst_firstname), '') AS f,
+                          NULLIF(lower(cst_lastname), '') AS l FROM silver_customers),
+             b AS (SELECT DISTINCT cst_id, f, l, bdate FROM c JOIN silver_erp_customers ON k = lower(cid)),
              pairs AS (SELECT x.cst_id AS a, y.cst_id AS b FROM c x JOIN c y USING (k)
                        UNION SELECT x.cst_id, y.cst_id FROM b x JOIN b y USING (f, l, bdate)),
              reach AS (SELECT cst_id AS a, cst_id AS b FROM c
                        UNION SELECT reach.a, pairs.b FROM reach JOIN pairs ON reach.b = pairs.a)
         SELECT a AS cst_id, min(b) AS person_id, count(*) AS person_ids FROM reach GROUP BY a""",
-        "s_customers", "s_erp").replace("WITH", "WITH RECURSIVE", 1),
 }

@@ -24,7 +24,7 @@ from cairn.operators.joins import broadcast_if_bounded, equals_ignoring_case
 from cairn.plans.bronze import bronze_table
 from cairn.plans.gold import FACT_COLUMNS
 from cairn.plans.silver import clean_sales_columns
-from cairn.schemas import feed_schema
+from cairn.schemas import SILVER_DDL, ddl_schema, feed_schema
 from cairn.sources.store import TableStore
 
 SILVER_STREAM_COLUMNS = ["sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt",
@@ -85,26 +85,56 @@ def stream_silver_sales(spark: SparkSession, landing_dir: str, target_dir: str,
     return query if trigger_interval else spark.read.schema(out.schema).parquet(target_dir)
 
 
+def _newest_meta(store: TableStore, table: str) -> dict:
+    """What was noted with the newest version of a table; each is committed with its batch."""
+    entry = store.current().get(table)
+    return json.loads(entry["meta"]) if entry else {"batch_id": -1}
+
+
+def _append_new(store: TableStore):
+    """foreachBatch sink: append the lines that no earlier batch brought, once per batch id."""
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        if _newest_meta(store, "lines")["batch_id"] >= batch_id:
+            return
+        batch = batch.dropDuplicates(["line_id"]).persist()
+        low, high = map(str, batch.agg(F.min("landed_at"), F.max("landed_at")).first())
+        reach = ((r["path"], json.loads(r["meta"])) for r in store.history("lines"))
+        near = [path for path, meta in reach if meta["low"] <= high and low <= meta["high"]]
+        new = batch
+        if near:
+            same_time = F.col("landed_at").between(F.lit(low).cast("timestamp_ntz"), F.lit(high).cast("timestamp_ntz"))
+            new = batch.join(store.spark.read.parquet(*near).where(same_time).select("line_id"), "line_id", "left_anti")
+        store.write({"lines": new}, meta={"batch_id": batch_id, "low": low, "high": high})
+        batch.unpersist()
+    return apply
+
+
 def stream_dedup_sales(spark: SparkSession, landing_dir: str, target_dir: str,
                        checkpoint_dir: str, max_files_per_trigger: int | None = None,
-                       delay: str | None = None, trigger_interval: str | None = None,
-                       timeout: float | None = None) -> DataFrame:
+                       trigger_interval: str | None = None, timeout: float | None = None) -> DataFrame:
     """Keep each distinct landed line once.
 
-    Copies share every raw column, ``landed_at`` included, so the duplicate
-    key contains the event-time column.  All lines seen are remembered, so a
-    line counts however late its file comes.  Where files are sure to come
-    within ``delay`` of the newest landing time, setting it bounds the state;
-    lines further behind are then dropped.
+    Copies share every raw column, the landing time included.  So a batch is
+    compared with the stored lines of its own landing times only, and the stream
+    itself remembers no line: lines that landed before or after those of the
+    batch aren't read, however many there are, and a file that comes late is
+    compared with the lines of its time as well.
     """
     raw = read_landing(spark, landing_dir, max_files_per_trigger)
-    timed = raw.withColumn("_event", event_time(F.col("landed_at")))
-    bounded = timed.withWatermark("_event", delay) if delay else timed
-    distinct = bounded.dropDuplicates(RAW_COLUMNS + ["_event"])
-    out = clean_lines(distinct, "stream_dedup_sales")
-    query = _run(out.writeStream.format("parquet").option("path", target_dir).outputMode("append"),
-                 trigger_interval, checkpoint_dir, timeout)
-    return query if trigger_interval else spark.read.schema(out.schema).parquet(target_dir)
+    whole = F.to_json(F.struct(*(F.col(c).cast("string").alias(c) for c in RAW_COLUMNS)))
+    bronze = bronze_table("crm_sales_details", raw.withColumn("line_id", F.sha2(whole, 256)), "stream_dedup_sales",
+                          keep=("landed_at", "line_id"))
+    lines = bronze.select(*clean_sales_columns("stream_dedup_sales"), "landed_at", "line_id")
+    store = TableStore(spark, target_dir)
+    query = _run(lines.writeStream.foreachBatch(_append_new(store)), trigger_interval, checkpoint_dir, timeout)
+    return query if trigger_interval else distinct_sales(spark, target_dir)
+
+
+def distinct_sales(spark: SparkSession, target_dir: str) -> DataFrame:
+    """The lines that :func:`stream_dedup_sales` has stored."""
+    paths = [r["path"] for r in TableStore(spark, target_dir).history("lines")]
+    schema = ddl_schema(", ".join(c for c in SILVER_DDL["crm_sales_details"].split(", ") if "dwh" not in c) + ", landed_at timestamp_ntz")
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
 def stream_fact_sales(spark: SparkSession, landing_dir: str, dim_customers: DataFrame,
@@ -128,9 +158,7 @@ def stream_fact_sales(spark: SparkSession, landing_dir: str, dim_customers: Data
 def _upsert_daily(store: TableStore):
     """foreachBatch sink: replace the daily rows a batch updated, once per batch id."""
     def apply(batch: DataFrame, batch_id: int) -> None:
-        done = [json.loads(r["meta"]).get("batch_id", -1)
-                for r in store.log() if r["kind"] == "commit"]
-        if done and max(done) >= batch_id:
+        if _newest_meta(store, "daily_on_time")["batch_id"] >= batch_id:
             return
         updated = batch.select("order_date", "revenue", "lines").persist()  # read twice below
         if store.has("daily_on_time"):
@@ -161,7 +189,8 @@ def stream_daily_revenue(spark: SparkSession, landing_dir: str, state_dir: str,
     dated = (lines.filter(F.col("sls_order_dt").isNotNull())
              .withColumn("late", F.col("landed_at") > F.col("sls_order_dt").cast("timestamp_ntz")
                          + F.expr(f"interval {lateness_days} days")))
-    on_time = (dated.filter(~F.col("late"))
+    on_time = (dated.filter(~F.col("late")).withColumn("landed", event_time(F.col("landed_at")))
+               .withWatermark("landed", f"{lateness_days} days")
                .groupBy(F.col("sls_order_dt").alias("order_date"))
                .agg(F.coalesce(F.sum("sls_sales"), F.lit(0)).cast("long").alias("revenue"),
                     F.count(F.lit(1)).alias("lines")))

@@ -5,8 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import math
 
-import duckdb
-
 FEEDS = ["crm_cust_info", "crm_prd_info", "crm_sales_details", "erp_cust_az12", "erp_loca101",
          "erp_px_cat_g1v2"]
 
@@ -25,17 +23,10 @@ def _key(row):
     return tuple((v is None, type(v).__name__, v if v is not None else 0) for v in row)
 
 
-def rows_of(df) -> list[tuple]:
-    return sorted((tuple(_plain(v) for v in r) for r in df.collect()), key=_key)
-
-
-def duckdb_rows(sql: str, feeds_dir: str) -> list[tuple]:
-    con = duckdb.connect()
-    for feed in FEEDS:
-        con.execute(f"CREATE VIEW {feed} AS SELECT * FROM read_parquet('{feeds_dir}/{feed}.parquet')")
-    result = con.execute(sql).fetchall()
-    con.close()
-    return sorted((tuple(_plain(v) for v in r) for r in result), key=_key)
+def rows_of(result) -> list[tuple]:
+    """Sorted rows of a DataFrame or of an executed DuckDB query."""
+    rows = result.collect() if hasattr(result, "collect") else result.fetchall()
+    return sorted((tuple(_plain(v) for v in r) for r in rows), key=_key)
 
 
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:

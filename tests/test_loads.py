@@ -13,6 +13,7 @@ from cairn.schemas import feed_schema
 from cairn.sources.feeds import read_feed
 from cairn.sources.store import TableStore
 from cairn.streaming import sales as streams
+from cairn.streaming import waiting
 from tests.conftest import data_dir
 from tests.helpers import rows_of
 
@@ -104,6 +105,44 @@ def test_streams_lose_no_line(spark, scratch, files_per_batch):
     assert daily.selectExpr("sum(lines + late_lines)").first()[0] == len(rows)
 
 
+def test_deduplication_reads_lines_of_the_same_time_only(spark, scratch, monkeypatch):
+    """Restarted, with copies in later files; parts of other landing times aren't opened."""
+    landing, out, chk = (os.path.join(scratch, d) for d in ("landing", "out", "chk"))
+    early, late = _line(1, 0, 1, copies=2) + _line(2, 0, 1), _line(3, 300, 1)
+    for part in (early, late, early[1:] + _line(4, 0, 1)):
+        _write_landing(spark, part, landing, 1)
+        result = streams.stream_dedup_sales(spark, landing, out, chk, max_files_per_trigger=1)
+    assert rows_of(result.select("sls_ord_num", "landed_at")) == sorted((r[0], r[-1]) for r in {*early, *late, *_line(4, 0, 1)})
+    parts = TableStore(spark, out).history("lines")
+    os.rename(parts[1]["path"], parts[1]["path"] + "-away")          # would fail if it were read
+    _write_landing(spark, early, landing, 1)
+    monkeypatch.setattr(streams, "distinct_sales", lambda *_: None)
+    streams.stream_dedup_sales(spark, landing, out, chk)
+    assert [r["rows"] for r in TableStore(spark, out).history("lines")] == [2, 1, 1, 0]
+
+
+def test_early_sales_wait_for_their_customer(spark, scratch):
+    """Customers come before, in time, too late or never; a restart between files changes nothing."""
+    landing, arrivals, state = (os.path.join(scratch, d) for d in ("landing", "customers", "state"))
+    landed = lambda customer, day: ("SO", "P", customer, 0, 0, 0, 5, 1, 5, dt.datetime(2024, 1, day, 12))
+    at = lambda month, day: dt.datetime(2024, month, day, 12)
+    lines = [landed(1, 10), landed(2, 10), landed(2, 10), landed(3, 1), landed(4, 1), landed(None, 2), landed(5, 3), landed(6, 20)]
+    customers = [(1, dt.date(2024, 1, 10)), (2, dt.date(2024, 1, 11)), (3, dt.date(2024, 1, 31)), (4, dt.date(2024, 2, 1)), (6, None)]
+    expected = sorted([(1, "on_time", at(1, 10)), *[(2, "waited", dt.datetime(2024, 1, 11))] * 2, (3, "waited", dt.datetime(2024, 1, 31)),
+                       (4, "unmatched", at(1, 31)), (None, "unmatched", at(2, 1)), (5, "unmatched", at(2, 2)), (6, "on_time", at(1, 20))], key=str)
+    for part in (slice(0, 2), slice(2, 5)):
+        spark.createDataFrame(customers[part], "cst_id int, cst_create_date date").coalesce(1).write.mode("append").parquet(arrivals)
+    _write_landing(spark, lines, landing, 3)
+    columns = "sls_cust_id", "outcome", "released_at"
+    for _ in range(2):
+        result = waiting.stream_early_sales(spark, landing, arrivals, state, max_files_per_trigger=1)
+        assert sorted(map(tuple, result.select(*columns).collect()), key=str) == expected
+    query = waiting.stream_early_sales(spark, landing, arrivals, f"{state}-2", delay_days=0, wait_days=5, trigger_interval="1 second")
+    query.processAllAvailable()
+    query.stop()
+    assert TableStore(spark, f"{state}-2/settled").rows("waiting") == 0
+
+
 def test_stream_timeout_raises(spark, scratch):
     landing = os.path.join(scratch, "landing")
     _write_landing(spark, _feed_rows(), landing, 4)

@@ -1,4 +1,4 @@
-"""Matching people by name and date, nearest codes, and buying sessions; all rows are made up."""
+"""Matching people, nearest codes, buying sessions and paths between categories; all rows are made up."""
 
 import datetime as dt
 import random
@@ -82,3 +82,28 @@ def test_sessions_end_after_a_longer_pause(spark):
     fact = spark.createDataFrame(lines, "customer_key long, sls_order_dt date, sls_ord_num string, sls_sales int")
     assert rows_of(behaviour.buying_sessions(fact)) == [
         (1, day(0), day(60), 2, 8, None), (1, day(91), day(91), 1, 0, 31), (2, day(5), day(5), 0, 0, None)]
+
+
+def test_frequent_paths_match_a_plain_search(spark):
+    rng = random.Random(2)
+    day = lambda n: dt.date(2024, 1, 1) + dt.timedelta(n)
+    bought = {c: {(day(rng.randint(0, 9)), rng.choice("ABCD")) for _ in range(rng.randint(1, 9))} for c in range(60)}
+    rows = [(c, *b) for c, some in bought.items() for b in some]
+    purchases = spark.createDataFrame([*rows, *rows[:50], (99, day(0), None)], "customer_key long, date date, category string")
+
+    def follows(some, path):
+        last = dt.date.min
+        for category in path:
+            last = min((d for d, c in some if c == category and d > last), default=None)
+            if last is None:
+                return False
+        return True
+
+    expected, paths = [], [()]
+    while paths:
+        counts = {(*p, c): sum(follows(some, (*p, c)) for some in bought.values()) for p in paths for c in "ABCD"}
+        paths = [p for p, n in counts.items() if n / 61 >= 0.1]
+        expected += [(p, len(p), counts[p], round(counts[p] / 61, 9)) for p in paths]
+    assert max(n for _, n, *_ in expected) > 2
+    assert sorted(rows_of(behaviour.frequent_paths(purchases, 0.1))) == sorted(expected)
+    assert behaviour.frequent_paths(purchases.limit(0)).count() == 0
