@@ -23,6 +23,17 @@ def with_dimension(fact: DataFrame, dimension: DataFrame, key: str, rows: int |
     return fact.join(broadcast_if_bounded(dimension, rows), key, "inner")
 
 
+def summed_by_key(fact: DataFrame, key: str, monthly: bool = False) -> DataFrame:
+    """Fact rows summed by a surrogate key, and by order month if ``monthly``.
+
+    Sums keep the names of what they sum, ``lines`` counts rows, and the month's
+    first day takes the place of the order date.  So a dimension is joined to
+    few rows, and no key with many lines is shuffled whole.
+    """
+    keys = [key, *([month_of(F.col("sls_order_dt")).alias("sls_order_dt")] if monthly else [])]
+    return fact.groupBy(*keys).agg(*(_sum_or_null(c).alias(c) for c in ("sls_sales", "sls_quant")), F.count(F.lit(1)).alias("lines"))
+
+
 def month_of(c: Column) -> Column:
     """First day of the date's month."""
     return F.trunc(c, "month")
@@ -56,23 +67,31 @@ def revenue_by_country_product_line(s: DataFrame) -> DataFrame:
 
 
 def monthly_sales(s: DataFrame) -> DataFrame:
-    """Monthly revenue, quantity, orders, active customers and lines."""
-    return (s.groupBy(month_of(F.col("sls_order_dt")).alias("order_month"))
-            .agg(_sum_or_null("sls_sales").alias("revenue"),
-                 _sum_or_null("sls_quant").alias("quantity"),
-                 F.countDistinct("sls_ord_num").alias("orders"),
-                 F.countDistinct("customer_key").alias("customers"),
-                 F.count(F.lit(1)).alias("lines")))
+    """Monthly revenue, quantity, orders, active customers and lines.
+
+    Orders and customers are counted on their own, so that no line is repeated
+    for each of the distinct counts.
+    """
+    month = month_of(F.col("sls_order_dt"))
+    sums = s.groupBy(month.alias("order_month")).agg(
+        _sum_or_null("sls_sales").alias("revenue"), _sum_or_null("sls_quant").alias("quantity"), F.count(F.lit(1)).alias("lines"))
+    for column, name in (("sls_ord_num", "orders"), ("customer_key", "customers")):
+        counted = s.select(month.alias("_m"), column).distinct().groupBy("_m").agg(F.count(column).alias(name))
+        sums = sums.join(counted, F.col("order_month").eqNullSafe(F.col("_m"))).drop("_m")
+    return sums.select("order_month", "revenue", "quantity", "orders", "customers", "lines")
 
 
 def sales_by_category(s: DataFrame) -> DataFrame:
-    """Revenue and quantity per subcategory with its share of total revenue."""
+    """Revenue and quantity per subcategory with its share of total revenue.
+
+    ``lines`` says how many sales lines a row stands for.
+    """
     per = (s.groupBy(fold(F.col("category_id")).alias("_k"))
            .agg(F.min("category_id").alias("category_id"),
                 F.min("subproduct_category").alias("subproduct_category"),
                 _sum_or_null("sls_sales").alias("revenue"),
                 _sum_or_null("sls_quant").alias("quantity"),
-                F.count(F.lit(1)).alias("lines")))
+                F.sum("lines").alias("lines")))
     # One row per category: a window over all of them stays small.
     total = F.sum("revenue").over(Window.partitionBy())
     share = F.when(total != 0, F.col("revenue") / total)
@@ -91,15 +110,17 @@ def top_products_per_category(s: DataFrame, top: int = 5) -> DataFrame:
                     F.col("rank").cast("int")))
 
 
-def customer_rfm(s: DataFrame, as_of=None) -> DataFrame:
-    """Recency, frequency and monetary value per customer with first and last orders."""
+def customer_rfm(s: DataFrame, customers: DataFrame, rows: int | None = None, as_of=None) -> DataFrame:
+    """Recency, frequency and monetary value per customer with first and last orders.
+
+    ``customers`` has customer_key and customer_id.
+    """
     per = (s.groupBy("customer_key")
-           .agg(F.first("customer_id").alias("customer_id"),
-                F.min("sls_order_dt").alias("first_order_date"),
+           .agg(F.min("sls_order_dt").alias("first_order_date"),
                 F.max("sls_order_dt").alias("last_order_date"),
                 F.countDistinct("sls_ord_num").alias("frequency"),
                 _sum_or_null("sls_sales").alias("monetary")))
-    return per.select(
+    return with_dimension(per, customers, "customer_key", rows).select(
         "customer_key", F.col("customer_id").cast("int"), "first_order_date", "last_order_date",
         F.datediff(as_of_lit(as_of), F.col("last_order_date")).cast("int").alias("recency_days"),
         F.col("frequency").cast("long"), "monetary",

@@ -46,7 +46,7 @@ def recommend_products(purchases: DataFrame, cutoff: str, n: int = 10) -> DataFr
     tastes = customer_tastes(bought).checkpoint()
     in_taste = bought.join(tastes, "customer_key").groupBy("taste", "item").agg(F.count("*").alias("alike"))
     in_all = bought.groupBy("item").agg(F.count("*").alias("all"))
-    offered = in_all.withColumn("taste", F.explode(F.sequence(F.lit(1), F.lit(TASTES))).cast("long"))
+    offered = in_all.withColumn("taste", F.explode(F.sequence(F.lit(1).cast("long"), F.lit(TASTES).cast("long"))))
     best_first = Window.partitionBy("taste").orderBy(F.desc_nulls_last("alike"), F.desc("all"), "item")
     listed = offered.join(in_taste, ["taste", "item"], "left").select("taste", "item", F.row_number().over(best_first).alias("place"))
     own = bought.groupBy("customer_key").agg(F.count("*").alias("own"))

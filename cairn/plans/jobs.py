@@ -52,6 +52,13 @@ def _star(spark: SparkSession, feeds_dir: str, customers: Sequence[str] = (),
     return fact
 
 
+def _summed_star(spark: SparkSession, feeds_dir: str, dimension: str, *columns: str, monthly: bool = False) -> DataFrame:
+    """The fact summed by the key of one dimension, with columns of that dimension."""
+    store, key = _store(spark, feeds_dir), {"dim_customers": "customer_key", "dim_products": "product_key"}[dimension]
+    sums = analytics.summed_by_key(store.table("fact_sales"), key, monthly)
+    return analytics.with_dimension(sums, store.table(dimension).select(key, *columns), key, store.rows(dimension))
+
+
 def _scratch(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/cairn-jobs/{name}-{uuid.uuid4().hex[:12]}"
 
@@ -309,15 +316,18 @@ def monthly_sales(spark, feeds_dir):
 
 
 def sales_by_category(spark, feeds_dir):
-    return analytics.sales_by_category(_star(spark, feeds_dir, products=["category_id", "subproduct_category"]))
+    return analytics.sales_by_category(_summed_star(spark, feeds_dir, "dim_products", "category_id", "subproduct_category"))
 
 
 def top_products_per_category(spark, feeds_dir):
-    return analytics.top_products_per_category(_star(spark, feeds_dir, products=["category_id", "product_number", "product_name"]))
+    return analytics.top_products_per_category(
+        _summed_star(spark, feeds_dir, "dim_products", "category_id", "product_number", "product_name"))
 
 
 def customer_rfm(spark, feeds_dir):
-    return analytics.customer_rfm(_star(spark, feeds_dir, customers=["customer_id"]))
+    store = _store(spark, feeds_dir)
+    return analytics.customer_rfm(store.table("fact_sales"), store.table("dim_customers").select("customer_key", "customer_id"),
+                                  store.rows("dim_customers"))
 
 
 def customer_cohort_retention(spark, feeds_dir):
@@ -346,11 +356,11 @@ def product_lifecycle(spark, feeds_dir):
 
 
 def yoy_growth_by_category(spark, feeds_dir):
-    return analytics.yoy_growth_by_category(_star(spark, feeds_dir, products=["category_id"]))
+    return analytics.yoy_growth_by_category(_summed_star(spark, feeds_dir, "dim_products", "category_id", monthly=True))
 
 
 def running_revenue_by_country(spark, feeds_dir):
-    return analytics.running_revenue_by_country(_star(spark, feeds_dir, customers=["country"]))
+    return analytics.running_revenue_by_country(_summed_star(spark, feeds_dir, "dim_customers", "country", monthly=True))
 
 
 def new_vs_returning_revenue(spark, feeds_dir):
@@ -358,11 +368,11 @@ def new_vs_returning_revenue(spark, feeds_dir):
 
 
 def customer_revenue_pareto(spark, feeds_dir):
-    return analytics.customer_revenue_pareto(_star(spark, feeds_dir, customers=["customer_id"]))
+    return analytics.customer_revenue_pareto(_summed_star(spark, feeds_dir, "dim_customers", "customer_id"))
 
 
 def sales_by_country_month_pivot(spark, feeds_dir):
-    return analytics.sales_by_country_month_pivot(_star(spark, feeds_dir, customers=["country"]))
+    return analytics.sales_by_country_month_pivot(_summed_star(spark, feeds_dir, "dim_customers", "country", monthly=True))
 
 
 def order_backlog(spark, feeds_dir):
@@ -401,7 +411,7 @@ def approx_top_products(spark, feeds_dir):
 
 
 def customer_segments(spark, feeds_dir):
-    return models.customer_segments(analytics.customer_rfm(_star(spark, feeds_dir, customers=["customer_id"])))
+    return models.customer_segments(customer_rfm(spark, feeds_dir))
 
 
 def monthly_demand_forecast(spark, feeds_dir):

@@ -114,3 +114,13 @@ def test_reports_read_only_the_dimensions_they_use(spark):
                         (jobs.sales_by_category, ("dim_products",)), (jobs.running_revenue_by_country, ("dim_customers",))):
         read = " ".join(job(spark, feeds).inputFiles())
         assert [t for t in ("dim_customers", "dim_products") if t in read] == list(tables), job.__name__
+
+
+def test_reports_sum_the_fact_before_they_join(spark):
+    """Below each join with a dimension the fact is summed already."""
+    feeds = data_dir("sf0.001")
+    for job in (jobs.customer_rfm, jobs.customer_revenue_pareto, jobs.sales_by_category, jobs.top_products_per_category,
+                jobs.yoy_growth_by_category, jobs.running_revenue_by_country, jobs.sales_by_country_month_pivot):
+        plan = job(spark, feeds)._jdf.queryExecution().optimizedPlan().toString()
+        assert "Join" not in plan or plan.rindex("Aggregate") > plan.index("Join"), job.__name__
+    assert "Expand" not in jobs.monthly_sales(spark, feeds)._jdf.queryExecution().optimizedPlan().toString()

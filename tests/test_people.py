@@ -4,7 +4,7 @@ import datetime as dt
 import random
 from itertools import permutations
 
-from cairn.operators import behaviour, codes, matching
+from cairn.operators import behaviour, codes, matching, recommend
 from tests.helpers import rows_of
 
 PEOPLE = "cst_id int, cst_firstname string, cst_lastname string, cst_create_date date"
@@ -107,3 +107,20 @@ def test_frequent_paths_match_a_plain_search(spark):
     assert max(n for _, n, *_ in expected) > 2
     assert sorted(rows_of(behaviour.frequent_paths(purchases, 0.1))) == sorted(expected)
     assert behaviour.frequent_paths(purchases.limit(0)).count() == 0
+
+
+def test_recommendations_follow_taste(spark):
+    """Two groups of made-up customers buy from two ranges of products; what they buy later is hidden from the model."""
+    rng = random.Random(3)
+    rows = []
+    for c in range(200):
+        items = rng.sample(range(0, 30) if c % 2 else range(30, 60), 14)
+        rows += [(c, i, dt.date(2024, 1 if k < 9 else 8, 1)) for k, i in enumerate(items)]
+    purchases = spark.createDataFrame([*rows, (0, 31, None), (500, 1, dt.date(2024, 8, 1))], "customer_key long, item long, date date")
+    found = recommend.recommend_products(purchases, "2024-07-01", n=5).collect()
+    before = {(c, i) for c, i, d in rows if d.month == 1}
+    later = {(c, i) for c, i, d in rows if d.month == 8}
+    assert sorted((r.customer_key, r.rank) for r in found) == [(c, k) for c in range(200) for k in range(1, 6)]
+    assert all((r.customer_key, r.item) not in before and r.bought == ((r.customer_key, r.item) in later) for r in found)
+    assert sum((r.item < 30) == r.customer_key % 2 for r in found) > 0.9 * len(found)
+    assert recommend.recommend_products(purchases.where("date is null"), "2024-07-01").count() == 0
