@@ -14,12 +14,15 @@ Anchors with more text than an index holds, as in a notice that many documents
 carry, are counted out beforehand.  Their contexts, and then the single strings
 of those that differ, are compared by hash: the first place of each is an
 aggregate that tasks combine before rows are dealt out, so no task has to hold
-all places of an anchor.
+all places of an anchor.  The count names a limited number of anchors and can
+miss one whose places are spread thinly.  A task that meets such an anchor
+notices when its contexts outgrow the index, passes their strings on to the same
+comparison by hash and holds none of them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache, partial
 
 import numpy as np
@@ -34,8 +37,8 @@ from cairn.llm.arrow import cut, text_slices, texts_of
 #: Bytes of an anchor, and string starts that are looked at together: few enough for a processor's cache.
 _ANCHOR, _BLOCK = 32, 1 << 16
 
-#: Contexts that are counted together.
-_COUNTED = 1 << 22
+#: Contexts that are counted together, and common anchors that are told to all tasks: the largest ones.
+_COUNTED, _COMMON = 1 << 22, 1 << 16
 
 _ODD, _STIR = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
@@ -150,19 +153,28 @@ def _chosen(batches: Iterator[pa.RecordBatch], length: int, common: np.ndarray,
         yield batch.filter(pa.array(np.isin(batch.column(0).to_numpy() >> 32, common) == wanted))
 
 
+def _each(place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Place of every string of the contexts at ``place``, and the number of strings of each context."""
+    count = (place & 127) + 1
+    each = np.repeat(place & -128, count)
+    return each + (np.arange(len(each)) - np.repeat(np.cumsum(count) - count, count) << _START), count
+
+
+def _named(strings: Iterable[bytes], doc: np.ndarray, place: np.ndarray) -> list[pa.Array]:
+    """Strings as contexts of their own, named by 128 bits of hash."""
+    name = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, strings)), np.int64).reshape(-1, 2)
+    return [pa.array(x) for x in (*name.T.copy(), doc, place)]
+
+
 def _strings(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Every string of the contexts at ``places`` as a context of its own, named by 128 bits of hash."""
-    digest = xxhash.xxh3_128_digest
+    """Every string of the contexts at ``places``."""
     for batch in text_slices(batches, 1):
         for doc, text, places in zip(batch.column(0).to_pylist(), texts_of(batch, 1), batch.column(2)):
             text, place = text.encode(), places.values.to_numpy()
             for some in np.array_split(place, len(place) // 4096 + 1):
-                count = (some & 127) + 1
-                each = np.repeat(some & -128, count)
-                each += np.arange(len(each)) - np.repeat(np.cumsum(count) - count, count) << _START
+                each, _ = _each(some)
                 starts = (each >> _START & (1 << 31) - 1).tolist()
-                name = np.frombuffer(b"".join([digest(text[a:a + length]) for a in starts]), np.int64).reshape(-1, 2)
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (*name.T.copy(), np.full(len(each), doc), each)],
+                yield pa.RecordBatch.from_arrays(_named((text[a:a + length] for a in starts), np.full(len(each), doc), each),
                                                  ["anchor", "whole", "doc", "place"])
 
 
@@ -292,47 +304,70 @@ def repeated_starts(contexts: list[bytes], length: int) -> tuple[np.ndarray, np.
     return text[later], start[later]
 
 
-def _marked(batches: Iterator[pa.RecordBatch], length: int, limit: int) -> Iterator[pa.RecordBatch]:
-    """Ranges (doc, check, start, end) to remove; rows come sorted by anchor, then document and place."""
-    names = ["doc", "check", "start", "end"]
-
-    def ranges(doc: np.ndarray, place: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(x) for x in (doc, place >> _CHECK, start, end)], names)
-
-    def indexed(rows: list[pa.Table]) -> pa.RecordBatch:
-        held = pa.concat_tables(rows)
-        doc, place = held["doc"].to_numpy(), held["place"].to_numpy()
-        held = held.filter(pa.array(np.append(True, (doc[1:] != doc[:-1]) | (place[1:] != place[:-1]))))  # repeated rows
-        text, start = repeated_starts(held["context"].to_pylist(), length)
-        text, start, end = _merged(text, start, start + length)
-        doc, place = held["doc"].to_numpy()[text], held["place"].to_numpy()[text]
-        begin = place >> _START & (1 << 31) - 1
-        return ranges(doc, place, begin + start, begin + end)
+def _lots(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[tuple[str, pa.Table]]:
+    """``ready`` ranges, contexts of whole anchors to ``index``, and parts of anchors that outgrow an index to ``spell``.
 
+    Rows come sorted by anchor; what is to index has about ``limit`` bytes.
+    """
     waiting: list[pa.Table] = []
-    size = 0
+    size, own, last, outgrown = 0, 0, None, False
     for batch in batches:
         table = pa.Table.from_batches([batch])
-        ready = table.filter(pc.is_null(table["context"]))
-        place = ready["place"].to_numpy()
-        yield ranges(ready["doc"].to_numpy(), place, place >> _START & (1 << 31) - 1, ready["end"].to_numpy())
+        yield "ready", table.filter(pc.is_null(table["context"]))
         table = table.filter(pc.is_valid(table["context"]))
         anchor = table["anchor"].to_numpy()
-        cuts = np.append(np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1])), len(anchor)) if len(anchor) else anchor
-        filled = np.append(0, np.cumsum(pc.binary_length(table["context"]).to_numpy()))
+        cuts = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1])).tolist() if len(anchor) else []
+        filled = np.append(0, np.cumsum(pc.binary_length(table["context"]).to_numpy())).tolist()
         start = 0
-        for low, high in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
-            held = size + int(filled[low] - filled[start])
-            next_ = int(filled[high] - filled[low])
-            known = waiting[-1]["anchor"][-1].as_py() if low == start and waiting else anchor[low - 1] if low else None
-            if held and held + next_ > limit and known != anchor[low]:
-                yield indexed([*waiting, table.slice(start, low - start)])
-                waiting, size, start = [], 0, low
-        if start < len(anchor):
-            waiting.append(table.slice(start))
-            size += int(filled[-1] - filled[start])
-    if waiting:
-        yield indexed(waiting)
+        for low, high in zip(cuts, [*cuts[1:], len(anchor)]):
+            if anchor[low] != last:
+                last, own, outgrown = anchor[low], 0, False
+                held = size + filled[low] - filled[start]
+                if held and held + filled[high] - filled[low] > limit:
+                    yield "index", pa.concat_tables([*waiting, table.slice(start, low - start)])
+                    waiting, size, start = [], 0, low
+            own += filled[high] - filled[low]
+            if own > limit:
+                held = pa.concat_tables([*waiting, table.slice(start, high - start)])
+                ahead = 0 if outgrown else int(np.searchsorted(held["anchor"].to_numpy(), last))
+                if ahead:
+                    yield "index", held.slice(0, ahead)
+                yield "spell", held.slice(ahead)
+                waiting, size, start, outgrown = [], 0, high, True
+        waiting.append(table.slice(start))
+        size += filled[-1] - filled[start]
+    if size:
+        yield "index", pa.concat_tables(waiting)
+
+
+def _marked(batches: Iterator[pa.RecordBatch], length: int, limit: int) -> Iterator[pa.RecordBatch]:
+    """Ranges to remove (doc, place and ``end``), and strings that are still to be compared (without ``end``).
+
+    Rows come sorted by anchor, then document and place.
+    """
+    names = ["anchor", "whole", "doc", "place", "end"]
+
+    def ranges(doc: np.ndarray, place: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
+        none = pa.nulls(len(doc), pa.int64())
+        return pa.RecordBatch.from_arrays([none, none, *(pa.array(x) for x in (doc, place, end))], names)
+
+    for task, held in _lots(batches, limit):
+        doc, place = held["doc"].to_numpy(), held["place"].to_numpy()
+        if task == "ready":
+            yield ranges(doc, place, held["end"].to_numpy())
+        elif task == "index":
+            held = held.filter(pa.array(np.append(True, (doc[1:] != doc[:-1]) | (place[1:] != place[:-1]))))  # repeated rows
+            text, start = repeated_starts(held["context"].to_pylist(), length)
+            text, start, end = _merged(text, start, start + length)
+            doc, place = held["doc"].to_numpy()[text], held["place"].to_numpy()[text]
+            yield ranges(doc, (place & -128) + (start << _START), (place >> _START & (1 << 31) - 1) + end)
+        else:
+            for at in range(0, len(doc), 4096):
+                some = slice(at, at + 4096)
+                each, count = _each(place[some])
+                strings = (c[a:a + length] for c, n in zip(held["context"][some].to_pylist(), count.tolist()) for a in range(n))
+                yield pa.RecordBatch.from_arrays([*_named(strings, np.repeat(doc[some], count), each),
+                                                  pa.nulls(len(each), pa.int64())], names)
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -362,12 +397,19 @@ def _firsts(contexts: DataFrame) -> DataFrame:
     return contexts.groupBy("anchor", "whole").agg(F.min(F.struct("doc", "place")).alias("first"), F.count("*").alias("n"))
 
 
+def _range(end: Column) -> list[Column]:
+    """doc, check, start and end of a range that starts at a place."""
+    return [F.col("doc"), F.shiftright("place", _CHECK).alias("check"), _start().alias("start"), end.alias("end")]
+
+
+def _start() -> Column:
+    return F.shiftright("place", _START).bitwiseAND(F.lit((1 << 31) - 1))
+
+
 def _later(contexts: DataFrame, firsts: DataFrame, length: int) -> DataFrame:
     """Ranges (doc, check, start, end) of the contexts that equal an earlier one."""
-    start = F.shiftright("place", _START).bitwiseAND(F.lit((1 << 31) - 1))
     return (contexts.join(firsts.where("n > 1"), ["anchor", "whole"]).where(F.col("first") != F.struct("doc", "place"))
-            .select("doc", F.shiftright("place", _CHECK).alias("check"), start.alias("start"),
-                    (start + F.col("place").bitwiseAND(F.lit(127)) + length).alias("end")))
+            .select(_range(_start() + F.col("place").bitwiseAND(F.lit(127)) + length)))
 
 
 def _common_ranges(plain: DataFrame, common: np.ndarray, length: int) -> DataFrame:
@@ -400,7 +442,8 @@ def without_repeats(docs: DataFrame, length: int = 100, limit: int = 2_000_000,
     plain = docs.select(F.coalesce(F.col(doc_id).cast("long"), F.lit(-2**63)).alias("doc"),
                         F.shiftrightunsigned(F.xxhash64(F.col(text)), 39).alias("check"), F.col(text).alias("text"))
     sizes = plain.mapInArrow(partial(_sizes, length=length), "half int, size long").groupBy("half").agg(F.sum("size").alias("size"))
-    common = np.array([r.half for r in sizes.where(F.col("size") > limit).select("half").collect()], np.int64)
+    largest = sizes.where(F.col("size") > limit).orderBy(F.desc("size"), "half").limit(_COMMON)
+    common = np.array([r.half for r in largest.collect()], np.int64)
     contexts = plain.mapInArrow(partial(_chosen, length=length, common=common, wanted=False), _CONTEXT)
     alike = Window.partitionBy("anchor", "whole").orderBy("doc", "place")
     first = F.first(F.struct("doc", "place")).over(alike)
@@ -413,8 +456,11 @@ def without_repeats(docs: DataFrame, length: int = 100, limit: int = 2_000_000,
         F.collect_set(F.struct("place", "anchor", "again")).alias("found"))
     told = (plain.join(by_doc, ["doc", "check"]).select("doc", "check", "text", "found").mapInArrow(
         partial(_told, length=length), "anchor long, doc long, place long, context binary, end long"))
-    ranges = (told.repartition("anchor").sortWithinPartitions("anchor", "doc", "place")
-              .mapInArrow(partial(_marked, length=length, limit=limit), "doc long, check long, start long, end long"))
+    marked = cut(told.repartition("anchor").sortWithinPartitions("anchor", "doc", "place")
+                 .mapInArrow(partial(_marked, length=length, limit=limit), f"{_CONTEXT}, end long"))
+    ranges = marked.where("end is not null").select(_range(F.col("end")))
+    strings = marked.where("end is null").drop("end")
+    ranges = ranges.union(_later(strings, _firsts(strings), length))
     if len(common):
         ranges = ranges.union(_common_ranges(plain, common, length))
     ranges = ranges.groupBy("doc", "check").agg(F.collect_set(F.struct("start", "end")).alias("ranges"))

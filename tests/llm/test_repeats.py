@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 
 from cairn.llm import repeats
@@ -76,6 +77,38 @@ def test_no_task_holds_all_places_of_a_common_passage(spark, monkeypatch):
     assert {r.doc_id: len(r.kept) > 200 for r in rows} == {i: i == 0 for i in range(300)}
 
 
+@pytest.mark.parametrize("told", [0, 3])
+def test_passage_that_the_count_misses_is_not_held(spark, monkeypatch, told):
+    """As when each of very many tasks sees a passage once, or when too many anchors are common."""
+    rng = random.Random(15)
+    make = lambda n: "".join(rng.choices("abcdefgh", k=n))
+    passages, indexed = [make(140), make(140)], repeats.repeated_starts
+
+    def bounded(contexts, length):
+        assert sum(map(len, contexts)) <= 10_000
+        return indexed(contexts, length)
+
+    monkeypatch.setattr(repeats, "repeated_starts", bounded)
+    monkeypatch.setattr(repeats, "_COMMON", told)
+    docs = [(i, make(80) + passages[i % 2] + make(80)) for i in range(400)] + [(-1, make(150))]
+    rows = repeats.without_repeats(spark.createDataFrame(docs, "doc_id long, text string"), limit=10_000).collect()
+    want = {k[1]: bytes(b for b, g in zip(text, gone) if not g) for k, (text, gone) in _expected(docs).items()}
+    assert {r.doc_id: bytes(r.kept) for r in rows} == want
+
+
+@pytest.mark.parametrize("size", [1, 7, 1000])
+def test_lots_hold_whole_anchors_or_parts_of_one(size):
+    rng = random.Random(16)
+    rows = sorted((rng.choice([1, 2, 3, 5, 8, 8, 8, 8, 9]), i, bytes(rng.randint(3, 9))) for i in range(300))
+    table = pa.table({"anchor": [r[0] for r in rows], "doc": [r[1] for r in rows], "context": [r[2] for r in rows]})
+    lots = [(task, held) for task, held in repeats._lots(table.to_batches(max_chunksize=size), 400) if held.num_rows]
+    assert [d for _, held in lots for d in held["doc"].to_pylist()] == [r[1] for r in rows]
+    spelled = {a for task, held in lots if task == "spell" for a in held["anchor"].to_pylist()}
+    assert spelled == {8}
+    whole = [set(held["anchor"].to_pylist()) for task, held in lots if task == "index"]
+    assert sum(map(len, whole)) == len(set().union(*whole)) == 5
+
+
 def test_repeated_rows_and_long_texts(spark):
     rng = random.Random(12)
     long = "".join(rng.choices("abcdefgh", k=3_000_000))
