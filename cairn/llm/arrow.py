@@ -56,7 +56,11 @@ def _append(batches: Iterator[pa.RecordBatch], at: int, make: Callable[[list[str
 
 def with_made(df: DataFrame, text: str, name: str, kind: DataType,
               make: Callable[[list[str]], pa.Array]) -> DataFrame:
-    """All columns and one more, which ``make`` computes from the texts of a slice."""
-    names = [*df.columns, name]
-    return df.mapInArrow(partial(_append, at=df.columns.index(text), make=make, names=names),
-                         StructType([*df.schema.fields, StructField(name, kind)]))
+    """All columns and one more, which ``make`` computes from the texts of a slice.
+
+    It takes the place of a column that has the same name.
+    """
+    new = fresh(df, name)
+    made = df.mapInArrow(partial(_append, at=df.columns.index(text), make=make, names=[*df.columns, new]),
+                         StructType([*df.schema.fields, StructField(new, kind)]))
+    return made if new == name else made.drop(name).withColumnRenamed(new, name)

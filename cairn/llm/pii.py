@@ -177,5 +177,5 @@ def _masked(texts: list[str]) -> pa.Array:
 
 
 def with_masked(docs: DataFrame, name: str, text: str = "text") -> DataFrame:
-    """All columns and the masked text; null becomes empty."""
+    """All columns and the masked text; null becomes empty.  A column that is already called ``name`` is replaced."""
     return with_made(docs, text, name, StringType(), _masked)

@@ -130,7 +130,8 @@ def with_score(docs: DataFrame, labels: DataFrame, name: str = "score", how: Lea
     """All columns and the toxicity, between 0 and 1, of every document's whole text.
 
     Empty and null texts get the score of a text without any known feature;
-    without labels all scores are 0.5.  Repeated rows stay.
+    without labels all scores are 0.5.  Repeated rows stay, and each counts when
+    the model is fitted.  A column that is already called ``name`` is replaced.
     """
     plain = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     model = docs.sparkSession.sparkContext.broadcast(fit(plain, labels, how))

@@ -40,6 +40,12 @@ def test_same_ids_and_text_as_the_library(spark, texts):
         assert rows[i].decoded == library.decode(ids, skip_special_tokens=False)
 
 
+def test_repeated_rows_stay(spark):
+    docs = spark.createDataFrame([(1, "one two")] * 3 + [(1, "three"), (None, None), (None, None)], "doc_id long, text string")
+    rows = bpe.encode(docs, bpe.load(spark, PATH)).collect()
+    assert sorted((r.doc_id or 0, len(r.ids)) for r in rows) == [(0, 0), (0, 0), (1, 1), (1, 2), (1, 2), (1, 2)]
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert bpe.encode(docs, bpe.load(spark, PATH)).count() == 0

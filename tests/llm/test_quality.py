@@ -24,6 +24,28 @@ def _expected(text):
     return (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), lines, len(covered), failed)
 
 
+def _expected_shares(text):
+    """Shares of characters in later copies of lines, and of n-grams of each length."""
+    text = text or ""
+    split = lambda t: re.findall(r"[^\x20\x09-\x0D]+", t)
+    words = split(text)
+    chars = max(1, sum(map(len, words)))
+    seen, lines = set(), 0
+    for line in text.split("\n"):
+        lines += sum(map(len, split(line))) * (line in seen)
+        seen.add(line)
+    shares = []
+    for n in quality.Rules().max_covered:
+        seen, covered = set(), set()
+        for i in range(len(words) - n + 1):
+            gram = tuple(words[i:i + n])
+            if gram in seen:
+                covered.update(range(i, i + n))
+            seen.add(gram)
+        shares.append(sum(len(words[i]) for i in covered) / chars)
+    return lines / chars, shares
+
+
 def _texts():
     rng = random.Random(2)
     some = ["a", "bé", "c|", "#dd", "e f", "一", "x\x1cy"]
@@ -41,6 +63,30 @@ def test_counts_match_brute_force(spark):
     assert {i: tuple(rows[i])[1:7] for i in rows} == {i: _expected(t) for i, t in enumerate(texts)}
 
 
+def test_shares_and_verdict_match_brute_force(spark):
+    rng = random.Random(4)
+    texts = _texts()
+    for _ in range(150):  # around the limits
+        words = [f"w{rng.randrange(10_000)}" for _ in range(rng.randint(60, 200))]
+        for _ in range(rng.randint(1, 5)):
+            n, a, b = rng.randint(4, 12), rng.randrange(len(words)), rng.randrange(len(words))
+            words[b:b] = words[a:a + n]
+        lines = [" ".join(words[i:i + 9]) for i in range(0, len(words), 9)]
+        texts.append("\n".join(lines + rng.choices(lines, k=rng.randint(0, 3))))
+    rows = [(i, t) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows + rows[-40:], "doc_id long, text string")  # repeated rows
+    got = quality.repetition_coverage(docs.repartition(3)).collect()
+    assert len(got) == len(rows) + 40
+    rules, verdicts = quality.Rules(), []
+    for r in got:
+        line, shares = _expected_shares(texts[r.doc_id])
+        assert (r.line_share, r.ngram_shares) == (line, shares), texts[r.doc_id]
+        fine = line <= rules.max_line_chars and all(s <= m for s, m in zip(shares, rules.max_covered.values()))
+        assert r.kept == (fine and not _expected(texts[r.doc_id])[-1])
+        verdicts.append((r.kept, r.base_failed))
+    assert min(verdicts.count(v) for v in [(True, False), (False, False), (False, True)]) > 10
+
+
 def test_verdict(spark):
     distinct = " ".join(f"w{i}" for i in range(100))
     half = " ".join(f"v{i}" for i in range(7))

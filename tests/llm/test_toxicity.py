@@ -1,8 +1,13 @@
-"""Held-out accuracy of toxicity scores."""
+"""Toxicity scores: held-out accuracy, and equality with a plain loop over features by name."""
 
+import math
 import random
+import re
+from collections import defaultdict
 from zlib import crc32
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from cairn.llm import toxicity
@@ -34,6 +39,58 @@ def test_held_out_accuracy(spark):
     assert got[9001] == got[9002] < 0.5
 
 
+def _named_features(text):
+    words = re.sub(r"[^a-z0-9\x80-\U0010FFFF]", " ", (text or "").lower()).split(" ")
+    words = [w for w in words if w]
+    found = {("word", w) for w in words} | {("begin", w.encode()[:5]) for w in words}
+    return found | {(gap, *pair) for gap in (1, 2) for pair in zip(words, words[gap:])} | {"bias"}
+
+
+def _plain_scores(learned, texts, how):
+    """Scores by a loop over single features, which keeps no buckets."""
+    z, n = defaultdict(float), defaultdict(float)
+
+    def weight(f):
+        l1 = 0 if f == "bias" else how.l1
+        if abs(z[f]) <= l1:
+            return 0.0
+        return -(z[f] - math.copysign(l1, z[f])) / ((how.beta + math.sqrt(n[f])) / how.alpha + how.l2)
+
+    def score(found):
+        return 1 / (1 + math.exp(-sum(map(weight, found))))
+
+    for _ in range(how.passes):
+        for text, toxic in learned:
+            found = _named_features(text)
+            old, slope = {f: weight(f) for f in found}, score(found) - toxic
+            for f in found:
+                step = (math.sqrt(n[f] + slope**2) - math.sqrt(n[f])) / how.alpha
+                z[f] += slope - step * old[f]
+                n[f] += slope**2
+    return [score(_named_features(t)) for t in texts]
+
+
+def test_scores_equal_a_plain_loop(spark):
+    rng = random.Random(3)
+    some = ["tara", "Lomin", "snarfy", "snarfyest", "é", "x9"]
+    texts = [rng.choice([" ", ", ", "\n"]).join(rng.choices(some, k=rng.randint(1, 9))) for _ in range(250)]
+    texts += [None, "", "!?", "tara " * 200_000 + "snarfy"]
+    rows = [(i, t, "old") for i, t in enumerate(texts)]
+    rows += rows[:20]  # repeated rows
+    docs = spark.createDataFrame(rows, "doc_id long, text string, Score string")
+    labels = docs.selectExpr("doc_id", "int(coalesce(text ilike '%snarfy%', false) = (doc_id % 7 > 0)) toxic").where("doc_id % 3 > 0")
+    order = (docs.join(labels.distinct(), "doc_id").orderBy(F.xxhash64("doc_id"), "text").collect())
+    how = toxicity.Learning(l1=0.5)
+    got = toxicity.with_score(docs, labels, how=how)
+    assert got.columns == ["doc_id", "text", "score"]
+    got = sorted(((r.doc_id, r.score) for r in got.collect()))
+    want = _plain_scores([(r.text, r.toxic) for r in order], [t for _, t, _ in rows], how)
+    want = sorted((i, s) for (i, *_), s in zip(rows, want))
+    assert [i for i, _ in got] == [i for i, _ in want]
+    assert [s for _, s in got] == pytest.approx([s for _, s in want], abs=1e-9)
+    assert len({round(s, 3) for _, s in got}) > 20
+
+
 def test_weights_are_few(spark):
     rows = list(_rows(1500, 2))
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
