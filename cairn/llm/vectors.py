@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from cairn.llm.arrow import cut
 from cairn.llm.components import connected_components, spanning_links
+from cairn.operators.sequence import assign_sequence
 
 
 def _unit(column: pa.ListArray) -> np.ndarray:
@@ -60,10 +61,17 @@ def _compare(group: pa.Table, cosine: float, tile: int) -> pa.Table:
         (s["node"].to_numpy(), _unit(s["vector"].combine_chunks()) if s.num_rows else np.empty((0, 1)),
          s["copies"].to_numpy().astype(np.float64), s["home"].to_numpy()) for s in sides)
     na, nb, links = np.zeros(len(a)), np.zeros(len(b)), []
+    short_u, short_v = u.astype(np.float32), v.astype(np.float32)
+    slack = (u.shape[1] + 4) * 2.0**-23  # more than single precision can be wrong by
     for i in range(0, len(a), tile):
         for j in range(i if same else 0, len(b), tile):
             p, q = slice(i, i + tile), slice(j, j + tile)
-            near = u[p] @ v[q].T >= cosine
+            rough = short_u[p] @ short_v[q].T
+            near = rough >= np.float32(cosine - slack)
+            if not near.any():
+                continue
+            x, y = np.nonzero(near & (rough <= np.float32(cosine + slack)))
+            near[x, y] = np.einsum("ij,ij->i", u[p][x], v[q][y]) >= cosine
             near &= ha[p, None] | hb[None, q]
             if same and i == j:
                 near &= np.triu(np.ones(near.shape, bool), 1)
@@ -109,8 +117,8 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.93, pivots: int = 256,
     links reach and kept says whether it is the vector's own.  Equal vectors
     are compared once, with their number as weight.  A vector that is null,
     empty, zero or holds a null, NaN or infinite component, or that has no
-    label or id, is linked with nothing.  Rows that share an id share their
-    links.  At most ``pivots`` vectors are brought together and broadcast; a
+    label or id, is linked with nothing.  Rows that share an id are vectors of
+    their own.  At most ``pivots`` vectors are brought together and broadcast; a
     task compares two blocks of about ``block`` vectors in tiles of ``tile``.
     Other columns are ignored.
     """
@@ -121,8 +129,10 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.93, pivots: int = 256,
               & F.exists(values, lambda x: x != 0))
     rows = vectors.select(F.col(vec_id).cast("long").alias("vec_id"), F.col(label).cast("long").alias("label"),
                           F.col(embedding).alias("vector")).withColumn("usable", F.coalesce(usable, F.lit(False)))
-    nodes = cut(rows.where("usable").groupBy("label", "vector")
-                .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")).withColumn("size", F.size("vector")))
+    different = (rows.where("usable").groupBy("label", "vector")
+                 .agg(F.min("vec_id").alias("least"), F.count("*").alias("copies")).withColumn("size", F.size("vector")))
+    # numbers rise with the smallest id, so the smallest number in reach leads to the smallest id
+    nodes = cut(assign_sequence(different, [F.col("least"), F.col("label"), F.xxhash64("vector")], "node"))
     reach = float(np.arccos(cosine))
 
     def compare(group: pa.Table) -> pa.Table:
@@ -143,9 +153,10 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.93, pivots: int = 256,
         compare, "node long, n long, root long"))
     linked = connected_components(found.where("root is not null").select("node", "root"))
     counts = found.groupBy("node").agg(F.sum("n").alias("n"))
-    told = (nodes.join(counts, "node", "left").join(linked, "node", "left")
+    named = linked.join(nodes.select(F.col("node").alias("component"), F.col("least").alias("first")), "component")
+    told = (nodes.join(counts, "node", "left").join(named, "node", "left")
             .select("label", "vector", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-                    F.coalesce("component", "node").alias("component_id")))
+                    F.coalesce("first", "least").alias("component_id")))
     same = (rows.where("usable").join(told, ["label", "vector"])
             .select("vec_id", "n_links", "component_id"))
     alone = rows.where("not usable").select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))

@@ -45,5 +45,23 @@ def test_links_match_all_pairs(spark, cosine, block, tile):
     assert {tuple(r) for r in got} == _expected(rows, cosine)
 
 
+def test_rows_that_share_an_id_are_vectors_of_their_own(spark):
+    rng = np.random.default_rng(9)
+    a, b, c = np.eye(3, 8)
+    rows = [(1, a, 0), (1, b, 0), (2, b + 0.1 * c, 0), (0, c, 0), (1, c, 0), (3, c + 0.1 * a, 0), (1, a, 1), (1, b, 1), (0, a + 0.1 * b, 1)]
+    rows += [(int(i), rng.choice([a, b, c]) + rng.normal(size=8) * 0.15, 2) for i in rng.integers(0, 12, 60)]
+    rows = [(i, np.float32(v).tolist(), k, 1, None) for i, v, k in rows]
+    got = vectors.near_duplicates(spark.createDataFrame(rows, SCHEMA), pivots=4).collect()
+    assert len(got) == len(rows) and {tuple(r) for r in got} == _expected(rows, 0.93)
+
+
+def test_cosines_next_to_the_limit_are_told_apart(spark):
+    turned = [(i, [1.0, 0.0], [np.cos(x), np.sin(x)]) for i, x in enumerate(np.arccos(0.93) + np.linspace(-1, 1, 41) * 1e-7)]
+    rows = [(2 * i + at, list(map(float, v)), i, 1, None) for i, *pair in turned for at, v in enumerate(pair)]
+    table = spark.createDataFrame(rows, SCHEMA.replace("float", "double"))
+    got = {r.vec_id: r.n_links for r in vectors.near_duplicates(table).collect()}
+    assert [got[2 * i] for i in range(41) if i != 20] == [1] * 20 + [0] * 20
+
+
 def test_empty_table(spark):
     assert vectors.near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
