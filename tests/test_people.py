@@ -3,8 +3,10 @@
 import datetime as dt
 import random
 from itertools import permutations
+from pathlib import Path
 
 from cairn.operators import behaviour, codes, matching, recommend
+from cairn.session import shared_dir
 from tests.helpers import rows_of
 
 PEOPLE = "cst_id int, cst_firstname string, cst_lastname string, cst_create_date date"
@@ -109,6 +111,17 @@ def test_frequent_paths_match_a_plain_search(spark):
     assert behaviour.frequent_paths(purchases.limit(0)).count() == 0
 
 
+def test_frequent_paths_store_no_row_for_each_path(spark):
+    """What is kept between rounds grows with the purchases, not with the many paths that each customer follows."""
+    kept = lambda: sum(f.stat().st_size for f in Path(shared_dir(spark)).rglob("*") if f.is_file())
+    purchases = spark.range(6000).selectExpr("id % 200 as customer_key", "date_add(date'2024-01-01', int(id div 200)) as date",
+                                             "string((id div 200 * 7 + id % 3) % 10) as category")
+    before = kept()
+    found = behaviour.frequent_paths(purchases.where("date < '2024-01-11'"), 0.2).cache()
+    assert found.where("length > 5").count() > 50
+    assert kept() - before < 200 * 10 * 20 + 20_000
+
+
 def test_recommendations_follow_taste(spark):
     """Two groups of made-up customers buy from two ranges of products; what they buy later is hidden from the model."""
     rng = random.Random(3)
