@@ -124,3 +124,14 @@ def test_reports_sum_the_fact_before_they_join(spark):
         plan = job(spark, feeds)._jdf.queryExecution().optimizedPlan().toString()
         assert "Join" not in plan or plan.rindex("Aggregate") > plan.index("Join"), job.__name__
     assert "Expand" not in jobs.monthly_sales(spark, feeds)._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_large_dimensions_are_hashed_not_sorted(spark):
+    """Sorting holds a task's fact rows in memory; hashing holds its part of the dimension only."""
+    fact = spark.createDataFrame([(1, 5), (1, 6), (2, 7), (3, 8)], "customer_key long, sls_sales int")
+    customers = spark.createDataFrame([(1, "DE"), (2, None)], "customer_key long, country string")
+    plan = lambda df: df._jdf.queryExecution().sparkPlan().toString()
+    large, small = (analytics.with_dimension(fact, customers, "customer_key", rows) for rows in (10_000_000, 2))
+    assert "ShuffledHashJoin" in plan(large) and "BroadcastHashJoin" in plan(small)
+    assert sorted(map(tuple, large.collect()), key=str) == sorted(map(tuple, small.collect()), key=str) == [
+        (1, 5, "DE"), (1, 6, "DE"), (2, 7, None)]
