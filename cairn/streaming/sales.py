@@ -160,7 +160,7 @@ def _upsert_daily(store: TableStore):
     def apply(batch: DataFrame, batch_id: int) -> None:
         if _newest_meta(store, "daily_on_time")["batch_id"] >= batch_id:
             return
-        updated = batch.select("order_date", "revenue", "lines").persist()  # read twice below
+        updated = batch.where("order_date is not null and lines > 0").select("order_date", "revenue", "lines").persist()
         if store.has("daily_on_time"):
             kept = store.table("daily_on_time").join(updated, "order_date", "left_anti")
             merged = kept.unionByName(updated)
@@ -186,14 +186,15 @@ def stream_daily_revenue(spark: SparkSession, landing_dir: str, state_dir: str,
     """
     lines = clean_lines(read_landing(spark, landing_dir, max_files_per_trigger),
                         "stream_daily_revenue")
-    dated = (lines.filter(F.col("sls_order_dt").isNotNull())
-             .withColumn("late", F.col("landed_at") > F.col("sls_order_dt").cast("timestamp_ntz")
-                         + F.expr(f"interval {lateness_days} days")))
-    on_time = (dated.filter(~F.col("late")).withColumn("landed", event_time(F.col("landed_at")))
+    dated = lines.withColumn("late", F.col("landed_at") > F.col("sls_order_dt").cast("timestamp_ntz")
+                             + F.expr(f"interval {lateness_days} days"))
+    # Spark would parse the dates anew for each filter on them, so late and undated lines are left out of the
+    # sums here, and dates without a line on time when the totals are stored.
+    on_time = (dated.withColumn("landed", event_time(F.col("landed_at")))
                .withWatermark("landed", f"{lateness_days} days")
                .groupBy(F.col("sls_order_dt").alias("order_date"))
-               .agg(F.coalesce(F.sum("sls_sales"), F.lit(0)).cast("long").alias("revenue"),
-                    F.count(F.lit(1)).alias("lines")))
+               .agg(F.coalesce(F.sum(F.when(~F.col("late"), F.col("sls_sales"))), F.lit(0)).cast("long").alias("revenue"),
+                    F.count_if(~F.col("late")).alias("lines")))
     store = TableStore(spark, f"{state_dir}/on_time")
     counted = _run(on_time.writeStream.outputMode("update").foreachBatch(_upsert_daily(store)),
                    trigger_interval, f"{state_dir}/_checkpoint_on_time", timeout)
