@@ -96,7 +96,7 @@ def _append_new(store: TableStore):
     def apply(batch: DataFrame, batch_id: int) -> None:
         if _newest_meta(store, "lines")["batch_id"] >= batch_id:
             return
-        batch = batch.dropDuplicates(["line_id"]).persist()
+        batch = batch.distinct().persist()      # lines with one id are equal; whole rows are hashed, not sorted
         low, high = map(str, batch.agg(F.min("landed_at"), F.max("landed_at")).first())
         reach = ((r["path"], json.loads(r["meta"])) for r in store.history("lines"))
         near = [path for path, meta in reach if meta["low"] <= high and low <= meta["high"]]
