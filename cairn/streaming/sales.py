@@ -20,7 +20,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.operators.joins import broadcast_if_bounded, equals_ignoring_case
+from cairn.operators.joins import broadcast_or_hash, equals_ignoring_case
 from cairn.plans.bronze import bronze_table
 from cairn.plans.gold import FACT_COLUMNS
 from cairn.plans.silver import clean_sales_columns
@@ -145,8 +145,8 @@ def stream_fact_sales(spark: SparkSession, landing_dir: str, dim_customers: Data
                       timeout: float | None = None) -> DataFrame:
     """Clean landing lines, look up surrogate keys in fixed dimensions, append to the fact."""
     lines = clean_lines(read_landing(spark, landing_dir, max_files_per_trigger), "stream_fact_sales")
-    p = broadcast_if_bounded(dim_products.select("product_key", "product_number"), product_rows)
-    c = broadcast_if_bounded(dim_customers.select("customer_key", "customer_id"), customer_rows)
+    p = broadcast_or_hash(dim_products.select("product_key", "product_number"), product_rows)
+    c = broadcast_or_hash(dim_customers.select("customer_key", "customer_id"), customer_rows)
     joined = (lines.join(p, equals_ignoring_case(lines["sls_prd_key"], p["product_number"]))
               .join(c, F.col("sls_cust_id") == c["customer_id"]))
     out = joined.select(*FACT_COLUMNS)

@@ -16,3 +16,12 @@ def test_a_value_is_computed_once_to_be_checked_and_kept(spark):
     numbers = spark.range(20240229, 20240230)
     assert plan_of(numbers.select(parse_number_date(F.col("id"))), "optimizedPlan").count("gettimestamp") == 1
     assert numbers.select(parse_number_date(F.col("id")).cast("string")).first()[0] == "2024-02-29"
+
+
+def test_fact_lines_are_not_sorted_for_large_dimensions(spark):
+    sales = spark.createDataFrame([("ab", 1), ("AB", 2), ("x", 1)], "sls_prd_key string, sls_cust_id int")
+    products = spark.createDataFrame([(7, "AB")], "product_key long, product_number string")
+    customers = spark.createDataFrame([(8, 1)], "customer_key long, customer_id int")
+    found = lookup_dimension_keys(sales, products, customers, product_rows=10**8, customer_rows=10**8)
+    assert plan_of(found).count("ShuffledHashJoin") == 2
+    assert [tuple(r) for r in found.select("product_key", "customer_key").collect()] == [(7, 8)]
