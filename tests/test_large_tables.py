@@ -25,3 +25,16 @@ def test_fact_lines_are_not_sorted_for_large_dimensions(spark):
     found = lookup_dimension_keys(sales, products, customers, product_rows=10**8, customer_rows=10**8)
     assert plan_of(found).count("ShuffledHashJoin") == 2
     assert [tuple(r) for r in found.select("product_key", "customer_key").collect()] == [(7, 8)]
+
+
+def test_lines_of_an_extract_are_not_shuffled_to_leave_out_headers(spark, scratch):
+    (spark.createDataFrame([("a,b",), ("AC_BR,Bikes",)], "value string").coalesce(1)
+     .selectExpr("concat(value, if(value = 'a,b', '', ',Road,Yes')) as value").write.option("lineSep", "\r\n").text(f"{scratch}/erp_px_cat_g1v2.csv"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        feed = read_feed(spark, scratch, "erp_px_cat_g1v2", "csv")
+        assert "SortMergeJoin" not in plan_of(feed)
+        assert [tuple(r) for r in feed.collect()] == [("AC_BR", "Bikes", "Road", "Yes")]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
