@@ -38,3 +38,11 @@ def test_lines_of_an_extract_are_not_shuffled_to_leave_out_headers(spark, scratc
         assert [tuple(r) for r in feed.collect()] == [("AC_BR", "Bikes", "Road", "Yes")]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_orders_of_a_large_fact_are_counted_in_more_tasks(spark):
+    star = spark.createDataFrame([("Germany", "Road", "SO1", 5, 1), ("germany", "Road", "SO1", 7, 2), ("Germany", "Road", "SO2", None, 1)],
+                                 "country string, product_line string, sls_ord_num string, sls_sales int, sls_quant int")
+    report = revenue_by_country_product_line(star, rows=9_000_000)
+    assert "9), REPARTITION_BY_NUM" in plan_of(report)
+    assert [tuple(r) for r in report.collect()] == [("Germany", "Road", 12, 4, 2, 3)]
