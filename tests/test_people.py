@@ -49,6 +49,29 @@ def test_one_of_several_equal_people_is_not_guessed(spark):
     assert matching.match_people(entries, spark.createDataFrame([], PEOPLE)).where("cst_id is null").count() == 2
 
 
+def test_near_people_match_a_full_comparison_and_are_sent_once(spark):
+    rng = random.Random(3)
+    names = ["", "a", "b", "ab", "ba", "abc", "acb", "bcx", "é"]
+    people = [[(i, rng.choice(names), rng.choice(names), rng.choice([None, "x", "y"])) for i in range(n)] for n in (70, 90)]
+    cut = lambda s: {s, *(s[:i] + s[i + 1:] for i in range(len(s)))}
+    expected = {}
+    for i, *a, day in people[0]:
+        groups = {}
+        for k, *b, other in people[1]:
+            near = any(a[p] == b[q] and cut(a[1 - p]) & cut(b[1 - q]) for p in (0, 1) for q in (0, 1))
+            if near and (day is None or other in (None, day)):
+                groups.setdefault((tuple(b), day and other), []).append(k)
+        for (b, same_day), found in groups.items():
+            kind = i, sorted(a) != sorted(b), a[0] != b[0] and a[1] != b[1], same_day is not None
+            least, n = expected.get(kind, ((999, 0), 0))
+            expected[kind] = min(least, (len(found), min(found))), n + len(found)
+    found = matching.near_people(*(spark.createDataFrame(p, "id int, first string, last string, day string") for p in people))
+    assert {(r.id, r.typo, r.exchanged, r.same_day): (tuple(r.least), r.n) for r in found.collect()} == expected
+    # one exchange deals the people out, one gathers what was found; none carries names with a letter left out
+    assert found._jdf.queryExecution().sparkPlan().toString().count("RepartitionByExpression") <= 1
+    assert found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].count("Exchange hashpartitioning") == 2
+
+
 def _edits(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
