@@ -3,8 +3,9 @@
 Sets of columns are tried from small to large.  Two rows that agree in a set but
 not in another column refute a rule for good, wherever they are found; a bounded
 sample, rich in rows that agree in some column, refutes most rules at once.
-What is left is proved or refuted over the whole table, all sets of one size in
-a single job.
+What is left is tried on a part of the table that holds whole groups of rows that
+agree, and what stands there is proved or refuted over all rows; all sets of one
+size go in a single job.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from pyspark.sql import functions as F
 
 #: Rows sampled for each column.
 SAMPLE_ROWS = 5000
+#: What is left is tried on one of so many parts of the table, then on a larger one, last on all rows.
+_SHARES = (64, 8, 1)
 Rule = tuple[frozenset[str], str]
 
 
@@ -38,7 +41,14 @@ def _refuted(sample: dict[str, np.ndarray], columns: frozenset[str], other: str)
 
 
 def _hold(table: DataFrame, rules: Iterable[Rule]) -> set[Rule]:
-    """The rules that no two rows of the table break."""
+    """The rules that no two rows of the table break; all but a few false ones go before all rows are grouped."""
+    for share in _SHARES:
+        rules = _hold_in(table, rules, share)
+    return set(rules)
+
+
+def _hold_in(table: DataFrame, rules: Iterable[Rule], share: int) -> set[Rule]:
+    """The rules that hold in one of ``share`` parts, each with all rows that agree in the set, or in all rows if that is 1."""
     by_set: dict[frozenset[str], list[str]] = {}
     for columns, other in rules:
         by_set.setdefault(columns, []).append(other)
@@ -48,7 +58,8 @@ def _hold(table: DataFrame, rules: Iterable[Rule]) -> set[Rule]:
     checks = []
     for number, (columns, others) in enumerate(by_set.items()):
         single = [F.min(value(c)).eqNullSafe(F.max(value(c))).alias(f"_{i}") for i, c in enumerate(others)]
-        each = table.groupBy(*sorted(columns)).agg(*single)
+        rows = table.where(F.xxhash64(*sorted(columns)) % share == 0) if columns and share > 1 else table
+        each = rows.groupBy(*sorted(columns)).agg(*single)
         checks.append(each.agg(F.array(*(F.coalesce(F.bool_and(f"_{i}"), F.lit(True)) for i in range(len(others)))).alias("ok"))
                       .select(F.lit(number).alias("number"), "ok"))
     sets = list(by_set.items())
@@ -69,10 +80,14 @@ def minimal_rules(table: DataFrame, max_columns: int = 3) -> list[tuple[list[str
     def determines(columns: frozenset[str], other: str) -> bool:
         return any(part <= columns for part, c in found if c == other)
 
+    def idle(columns: frozenset[str]) -> bool:
+        """Whether one of the columns follows from the others, so that the set determines no more than they do."""
+        return any(determines(columns - {c}, c) for c in columns)
+
     sizes = range(min(max_columns, len(table.columns)) + 1)
     sets = {n: [frozenset(s) for s in combinations(table.columns, n)] for n in sizes}
     for n in sizes:
-        found |= _hold(table, [(s, c) for s in sets[n] for c in table.columns
+        found |= _hold(table, [(s, c) for s in sets[n] if not idle(s) for c in table.columns
                                if c not in s and not determines(s, c) and not _refuted(sample, s, c)])
     keys: list[frozenset[str]] = []
     for s in (s for n in sizes for s in sets[n]):

@@ -38,3 +38,13 @@ def test_empty_and_narrow_tables(spark):
     assert sorted(map(str, dependencies.minimal_rules(table))) == sorted(map(str, [([], "a"), ([], "b"), ([], None)]))
     pairs = spark.createDataFrame([(1, 1), (1, 2), (2, 1), (2, 1)], "a int, b int")
     assert dependencies.discover_dependencies({"t": pairs}).collect() == [("t", ["a", "b"], None)]
+
+
+def test_rules_broken_all_over_a_table_go_before_all_rows_are_grouped(spark, monkeypatch):
+    monkeypatch.setattr(dependencies, "SAMPLE_ROWS", 1)     # refutes nothing
+    tried, hold_in = [], dependencies._hold_in
+    monkeypatch.setattr(dependencies, "_hold_in", lambda table, rules, share: tried.append((share, set(rules))) or hold_in(table, rules, share))
+    table = spark.range(6000).selectExpr("id div 2 as pair", "id % 2 as side", "id div 4 as four")
+    found = {(tuple(d), c) for d, c in dependencies.minimal_rules(table)}
+    assert found == {(("pair",), "four"), (("pair", "side"), None)}
+    assert {r for share, rules in tried if share == 1 for r in rules if r[0]} == {(frozenset(["pair"]), "four")}
