@@ -245,3 +245,11 @@ def test_failed_load_keeps_previous_tables(spark, scratch):
         raised = True
     assert raised
     assert TableStore(spark, root).current()["bronze_crm_customers"]["path"] == before
+
+
+def test_tables_are_stored_well_compressed(spark, scratch):
+    store = TableStore(spark, scratch)
+    store.write({"numbers": spark.range(5)})
+    files = [f for f in os.listdir(store.current()["numbers"]["path"]) if f.endswith(".parquet")]
+    assert files and all(f.endswith(".zstd.parquet") for f in files)
+    assert store.table("numbers").count() == 5
